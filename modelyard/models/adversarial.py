@@ -11,15 +11,37 @@ from modelyard.functions.images import MAX_INK, PIXEL_DEVIATION, PIXEL_MEAN, PIX
 from modelyard.functions.matrices import to_matrix
 from modelyard.functions.randomness import DEFAULT_SEED
 from modelyard.models.networks import DenseNetwork, sigmoid, split_weights
-from modelyard.models.training import Adam, TrainingSet, minibatches
+from modelyard.models.training import Adam, TrainingSet, minibatches, product_sums
 
 NOISE_SIZE = 100
-GENERATOR_SIZES = (NOISE_SIZE, 128, 256, PIXELS)
+GENERATOR_SIZES = (NOISE_SIZE, 2 * NOISE_SIZE, PIXELS)
 DISCRIMINATOR_SIZES = (PIXELS, 128, 50, 1)
 
 EPOCHS = 10
 BATCH_SIZE = 128
 LEARNING_RATE = 0.002
+# The discriminator sees all images through this much noise, so that it cannot win by their sharpness alone
+# (Sønderby et al., 2017).
+INSTANCE_NOISE = 0.5
+# The log-odds of ink that lie between paper and a full stroke in a new generator.
+START_CONTRAST = 10.0
+
+
+def _starting_generator(images: TrainingSet) -> DenseNetwork:
+    """A generator that spreads its noise around the mean image along the images' principal components.
+
+    From random weights, a few epochs end in one blurred shape for all noise.
+    """
+
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        return product_sums(to_matrix(batch["pixels"]) / MAX_INK, np.empty((len(batch), 0)))
+
+    moments = images.sum_batches(measure) / images.row_count
+    mean = moments[-1, :-1]
+    variances, directions = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean))
+    components = START_CONTRAST * (directions * np.sqrt(variances.clip(min=0))).T[-NOISE_SIZE:]
+    both_signs = np.hstack([np.eye(NOISE_SIZE), -np.eye(NOISE_SIZE)])
+    return DenseNetwork.from_layers([(both_signs, 0.0), (both_signs.T @ components, START_CONTRAST * (mean - 0.5))])
 
 
 @dataclass(frozen=True)
@@ -35,11 +57,7 @@ class AdversarialPair:
     ) -> Iterator[tuple["AdversarialPair", list[float]]]:
         """Train on raw ``pixels``. After each epoch, yield the pair and its generator and discriminator loss."""
         shards = TrainingSet.dealt(images.select(key, "pixels"), [key], min_rows=8 * BATCH_SIZE, max_rows=32768)
-        rng = np.random.default_rng(seed)
-        start = cls(DenseNetwork.random(GENERATOR_SIZES, rng), DenseNetwork.random(DISCRIMINATOR_SIZES, rng))
-        # The generator starts out near the mean image, so that the first epochs are not spent on blank paper.
-        ink = shards.sum_batches(lambda batch: to_matrix(batch["pixels"]).sum(axis=0) / MAX_INK)
-        start.generator.layers[-1][1][:] = np.log((ink + 1) / (shards.row_count - ink + 1))
+        start = cls(_starting_generator(shards), DenseNetwork.random(DISCRIMINATOR_SIZES, np.random.default_rng(seed)))
 
         def train_shard(shard: pa.Table, weights: np.ndarray, rng: np.random.Generator) -> tuple[int, np.ndarray]:
             pair = cls(*split_weights(weights, GENERATOR_SIZES, DISCRIMINATOR_SIZES))
@@ -56,9 +74,10 @@ class AdversarialPair:
         loss_sums = np.zeros(2)
         for batch in minibatches(len(real), BATCH_SIZE, rng):
             noise = rng.standard_normal((len(batch), NOISE_SIZE), dtype=np.float32)
-            generator_loss, gradient = self.generator_loss(noise)
+            haze = INSTANCE_NOISE * rng.standard_normal((len(batch), PIXELS), dtype=np.float32)
+            generator_loss, gradient = self.generator_loss(noise, haze)
             forger.step(gradient)
-            discriminator_loss, gradient = self.discriminator_loss(real[batch], self.draw(noise))
+            discriminator_loss, gradient = self.discriminator_loss(real[batch] + haze, self.draw(noise) + haze)
             judge.step(gradient)
             loss_sums += len(batch) * np.array([generator_loss, discriminator_loss])
         return loss_sums / len(real)
@@ -74,11 +93,11 @@ class AdversarialPair:
         gradient, slope = self.discriminator.backward(values, (sigmoid(values[-1]) - is_real) / len(images))
         return float(loss), gradient, slope / PIXEL_DEVIATION
 
-    def generator_loss(self, noise: np.ndarray) -> tuple[float, np.ndarray]:
+    def generator_loss(self, noise: np.ndarray, haze: np.ndarray | float = 0.0) -> tuple[float, np.ndarray]:
         """How far generated images are from passing as real, and the gradient at the generator's weights."""
         values = self.generator.forward(noise)
         images = sigmoid(values[-1])
-        loss, _, slope = self._judge(images, np.ones((len(images), 1), dtype=bool))
+        loss, _, slope = self._judge(images + haze, np.ones((len(images), 1), dtype=bool))
         return loss, self.generator.backward(values, slope * images * (1 - images))[0]
 
     def discriminator_loss(self, real: np.ndarray, fake: np.ndarray) -> tuple[float, np.ndarray]:
