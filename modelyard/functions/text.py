@@ -58,9 +58,9 @@ def count_characters(text: Column | str, characters: str) -> Column:
     return F.octet_length(or_empty(text)) - F.octet_length(rest)
 
 
-def count_listed(word_list: Column, lexicon: Sequence[str]) -> Column:
-    """How many of the words are in ``lexicon``, repeats included."""
-    return F.size(F.filter(word_list, lambda word: word.isin(*lexicon)))
+def only_listed(word_list: Column, lexicon: Sequence[str]) -> Column:
+    """The words that are in ``lexicon``, repeats included."""
+    return F.filter(word_list, lambda word: word.isin(*lexicon))
 
 
 def mean_length(word_list: Column) -> Column:

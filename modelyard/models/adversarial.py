@@ -70,15 +70,16 @@ class AdversarialPair:
 
     def _compete(self, real: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """Update both networks in turn on each batch of real images, and return their mean losses."""
-        forger, judge = Adam(self.generator.weights, LEARNING_RATE), Adam(self.discriminator.weights, LEARNING_RATE)
+        generator_optimizer = Adam(self.generator.weights, LEARNING_RATE)
+        discriminator_optimizer = Adam(self.discriminator.weights, LEARNING_RATE)
         loss_sums = np.zeros(2)
         for batch in minibatches(len(real), BATCH_SIZE, rng):
             noise = rng.standard_normal((len(batch), NOISE_SIZE), dtype=np.float32)
             haze = INSTANCE_NOISE * rng.standard_normal((len(batch), PIXELS), dtype=np.float32)
             generator_loss, gradient = self.generator_loss(noise, haze)
-            forger.step(gradient)
+            generator_optimizer.step(gradient)
             discriminator_loss, gradient = self.discriminator_loss(real[batch] + haze, self.draw(noise) + haze)
-            judge.step(gradient)
+            discriminator_optimizer.step(gradient)
             loss_sums += len(batch) * np.array([generator_loss, discriminator_loss])
         return loss_sums / len(real)
 
@@ -86,7 +87,7 @@ class AdversarialPair:
         """One image per row of noise, with pixels from 0 to 1."""
         return sigmoid(self.generator(noise))
 
-    def _judge(self, images: np.ndarray, is_real: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    def _cross_entropy(self, images: np.ndarray, is_real: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """The cross-entropy against ``is_real``, and its gradients at the discriminator and at the images."""
         values = self.discriminator.forward((images - PIXEL_MEAN) / PIXEL_DEVIATION)
         loss = np.mean(np.logaddexp(0, np.where(is_real, -values[-1], values[-1])))
@@ -97,10 +98,10 @@ class AdversarialPair:
         """How far generated images are from passing as real, and the gradient at the generator's weights."""
         values = self.generator.forward(noise)
         images = sigmoid(values[-1])
-        loss, _, slope = self._judge(images + haze, np.ones((len(images), 1), dtype=bool))
+        loss, _, slope = self._cross_entropy(images + haze, np.ones((len(images), 1), dtype=bool))
         return loss, self.generator.backward(values, slope * images * (1 - images))[0]
 
     def discriminator_loss(self, real: np.ndarray, fake: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean loss on real and generated images, and the gradient at the discriminator's weights."""
         is_real = np.arange(len(real) + len(fake))[:, None] < len(real)
-        return self._judge(np.vstack([real, fake]), is_real)[:2]
+        return self._cross_entropy(np.vstack([real, fake]), is_real)[:2]

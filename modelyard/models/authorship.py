@@ -11,9 +11,9 @@ from modelyard.models.forest import Forest
 from modelyard.models.scaling import Standardizer
 from modelyard.models.sentiment import SentimentModel
 from modelyard.models.tfidf import TfidfModel
-from modelyard.operators.sampling import random_split
+from modelyard.operators.sampling import split_name
 from modelyard.operators.text_features import STYLE_FEATURES, with_style_features
-from modelyard.runtime import materialize_columns
+from modelyard.runtime import materialize
 from modelyard.sources.releases import Release
 
 HUMAN, MACHINE = 0, 1
@@ -47,7 +47,7 @@ class EssayFeaturizer:
     ) -> tuple["EssayFeaturizer", DataFrame]:
         """Fit on all the essays given, and return their features too, so that no text is encoded twice."""
         sentiment, tfidf = SentimentModel.fit(reviews), TfidfModel.fit(essays)
-        raw = materialize_columns(_raw_features(essays, sentiment, tfidf, encoder))
+        raw = materialize(_raw_features(essays, sentiment, tfidf, encoder))
         standardizer = Standardizer.fit(raw, "features")
         return cls(sentiment, tfidf, standardizer, encoder), raw.withColumn("features", standardizer.scale("features"))
 
@@ -80,7 +80,7 @@ class AuthorshipClassifier:
         text but no label; only the forest sees labels, and only those of the training rows.
         """
         featurizer, features = EssayFeaturizer.fit_transform(essays, reviews, encoder)
-        examples = random_split(labelled(features), "essay_id")
+        examples = labelled(features).withColumn("split", split_name(labelled(essays), "essay_id"))
         return cls(featurizer, Forest.fit(examples.where(F.col("split") == "train"))), examples
 
     def transform(self, essays: DataFrame) -> DataFrame:

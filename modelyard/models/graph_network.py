@@ -16,7 +16,9 @@ EPOCHS = 50
 LEARNING_RATE = 0.01
 
 
-def convolve(nodes: DataFrame, edges: DataFrame, graph: str, node: str, features: str, network: DenseNetwork) -> DataFrame:
+def convolve(
+    nodes: DataFrame, edges: DataFrame, graph: str, node: str, features: str, network: DenseNetwork
+) -> DataFrame:
     """Each node's ``degree`` and ``output`` after two layers, over symmetric edges with self-loops.
 
     Summing over neighbours commutes with a matrix product. The first matrix is therefore applied before

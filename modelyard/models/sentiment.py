@@ -32,13 +32,11 @@ def fit_sentiment_table(reviews: DataFrame, vocabulary_size: int = VOCABULARY_SI
     sizes = reviews.agg(*[F.count_if(test).alias(name) for name, test in in_category.items()]).first().asDict()
     vocabulary = top_terms(term_statistics(reviews, text_tokens("text"), in_category), vocabulary_size)
 
-    per_category = [
-        F.struct(F.lit(name).alias("category"), F.lit(size).cast("long").alias("n_reviews"), F.col(name).alias("n_with"))
-        for name, size in sizes.items()
-    ]
+    categories = F.array(*[F.struct(F.lit(name), F.lit(size), F.col(name).alias("n")) for name, size in sizes.items()])
+    per_category = F.inline(categories.cast("array<struct<category: string, n_reviews: bigint, n_with: bigint>>"))
     # Smoothing covers the outcomes that were seen, and a term in every review was never seen absent.
     outcomes = F.when(F.col(POSITIVE) + F.col(NEGATIVE) == sum(sizes.values()), 1).otherwise(2)
-    counts = vocabulary.select("term", outcomes.alias("outcomes"), F.inline(F.array(*per_category)))
+    counts = vocabulary.select("term", outcomes.alias("outcomes"), per_category)
     size, holding = F.col("n_reviews"), F.col("n_with")
     denominator = size + SMOOTHING * F.col("outcomes")
     return counts.where(size > 0).select(

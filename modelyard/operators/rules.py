@@ -1,16 +1,15 @@
 """Backward chaining as joins: which rules conclude a statement, and which subgoals they leave."""
 
-from collections.abc import Iterable
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import ordered_list
+from modelyard.functions.arrays import evaluated_once, ordered_list
 from modelyard.functions.text import words
 from modelyard.operators.joins import LookupTable
-from modelyard.runtime import materialize
+from modelyard.runtime import materialize, task_count
 
 MAX_DEPTH = 10
 
@@ -38,51 +37,56 @@ class RuleBase:
     """
 
     def __init__(self, rules: DataFrame):
-        variables = F.array_distinct(F.filter("_words", _is_variable))
-        indexed = (
-            rules.select("rule_id", "connective", "consequent", "antecedents", words("consequent").alias("_words"))
-            .withColumns({"_length": F.size("_words"), "_shape": F.transform("_words", _is_variable), "_variables": variables})
-            .withColumn("_fixed", _fixed_words())
-            # Counted from the end, because a repeated variable keeps its last word.
-            .withColumn("_slots", F.transform("_variables", lambda name: -F.array_position(F.reverse("_words"), name)))
+        described = rules.withColumn("_words", words("consequent")).withColumns(
+            {
+                "antecedents": F.array_compact("antecedents"),
+                "_length": F.size("_words"),
+                "_shape": F.transform("_words", _is_variable),
+                "_variables": F.array_distinct(F.filter("_words", _is_variable)),
+            }
         )
-        self.shapes = LookupTable(indexed.select("_length", "_shape").distinct(), ["_length"])
-        self.rules = LookupTable(indexed.drop("_words", "_shape"), ["_length", "_fixed"])
+        # Slots count from the end, because a repeated variable keeps its last word.
+        slots = F.transform("_variables", lambda name: -F.array_position(F.reverse("_words"), name).cast("int"))
+        self._fixed = _fixed_words()
+        self._rules = LookupTable(
+            described.withColumns({"_fixed": self._fixed, "_slots": slots}).drop("_words"), ["_length", "_fixed"]
+        )
+        self._shapes = LookupTable(described.select("_length", "_shape").distinct(), ["_length"])
+
+        # A consequent that is the statement itself matches without binding anything.
+        bound = F.when(F.col("consequent") == F.col("statement"), 0).otherwise(F.size("_variables"))
+        variables = F.slice("_variables", 1, bound)
+        values = F.transform(F.slice("_slots", 1, bound), lambda slot: F.element_at("_words", slot))
+        subgoals = F.transform("antecedents", lambda pattern: substitute(pattern, variables, values))
+        self._results = [variables.alias("variables"), values.alias("bound_words"), subgoals.alias("subgoals")]
 
     def match(self, statements: DataFrame) -> DataFrame:
         """One row per input row and rule that concludes its ``statement``.
 
         Adds ``rule_id``, ``connective``, the ``variables`` with their ``bound_words``, and the ``subgoals``.
         """
-        shaped = self.shapes.join(statements.withColumn("_words", words("statement")).withColumn("_length", F.size("_words")))
-        matched = self.rules.join(shaped.withColumn("_fixed", _fixed_words()))
-        # A consequent that is the statement itself matches without binding anything.
-        bound = F.when(F.col("consequent") == F.col("statement"), 0).otherwise(F.size("_variables"))
-        bindings = {
-            "variables": F.slice("_variables", 1, bound),
-            "bound_words": F.transform(F.slice("_slots", 1, bound), lambda at: F.element_at("_words", at.cast("int"))),
-        }
-        subgoals = F.transform(
-            F.array_compact("antecedents"), lambda pattern: substitute(pattern, F.col("variables"), F.col("bound_words"))
-        )
-        return matched.withColumns(bindings).select(
-            *statements.columns, "rule_id", "connective", *bindings, subgoals.alias("subgoals")
-        )
+        split = statements.select("*", evaluated_once(_words=words("statement")))
+        shaped = self._shapes.join(split.withColumn("_length", F.size("_words")))
+        masked = shaped.withColumn("_fixed", self._fixed).drop("_shape")
+        return self._rules.join(masked).select(*statements.columns, "rule_id", "connective", *self._results)
 
     def reachable(self, goals: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
         """For each distinct ``goal``: every ``statement`` it leads to, its least ``depth`` and whether it ``is_leaf``.
 
-        A breadth-first search that expands all goals together, one level per step.
+        A breadth-first search over all goals together. Each level is matched once and shuffled once, and the
+        search ends when it is empty.
         """
-        levels = [materialize(goals.select("goal", F.col("goal").alias("statement"), F.lit(0).alias("depth")).distinct())]
-        for depth in range(1, max_depth + 1):
-            found = self.match(levels[-1]).select("goal", F.explode("subgoals"), F.col("depth") + 1)
-            seen = reduce(DataFrame.union, [*levels, found]).groupBy("goal", "statement").agg(F.min("depth").alias("depth"))
-            frontier = materialize(seen.where(F.col("depth") == depth))
-            if frontier.isEmpty():
+        frontier = _distinct_goals(goals).select("goal", F.col("goal").alias("statement"), F.lit(0).alias("depth"))
+        key = ("goal", "statement")
+        levels = []
+        for depth in range(max_depth + 1):
+            levels.append(materialize(frontier))
+            if depth == max_depth or levels[-1].isEmpty():
                 break
-            levels.append(frontier)
-        reached = reduce(DataFrame.union, levels)
+            found = self.match(levels[-1]).select("goal", F.explode("subgoals"), F.col("depth") + 1)
+            seen = reduce(DataFrame.union, [*levels, found]).groupBy(*key).agg(F.min("depth").alias("depth"))
+            frontier = seen.where(F.col("depth") > depth)
+        reached = reduce(DataFrame.union, levels).coalesce(task_count(goals.sparkSession))
         concluded = self.match(reached).select(*reached.columns, F.lit(False))
         verdicts = reached.withColumn("is_leaf", F.lit(True)).union(concluded)
         return verdicts.groupBy(*reached.columns).agg(F.bool_and("is_leaf").alias("is_leaf"))
@@ -94,22 +98,22 @@ class RuleBase:
         gives reading order. A statement at ``max_depth``, or equal to one above it, ``is_cut``: it is not
         expanded. A rule without antecedents leaves a row whose statement is null.
         """
-        steps = "array<struct<rule_id: bigint, subgoal_no: int, is_and: boolean>>"
-        roots = goals.select("goal").distinct().select(
+        roots = _distinct_goals(goals).select(
             "goal",
-            F.array().cast(steps).alias("path"),
+            F.array().cast("array<struct<rule_id: bigint, subgoal_no: int, is_and: boolean>>").alias("path"),
             F.col("goal").alias("statement"),
             F.lit(False).alias("is_cut"),
             F.array("goal").alias("trail"),
         )
+        subgoal = F.col("subgoal")
         step = F.struct("rule_id", "subgoal_no", (F.col("connective") == "AND").alias("is_and"))
-        too_deep = F.size("trail") >= max_depth
+        is_cut = subgoal.isNotNull() & ((F.size("trail") >= max_depth) | F.array_contains("trail", subgoal))
         children = [
             "goal",
             F.array_append("path", step).alias("path"),
-            F.col("subgoal").alias("statement"),
-            (F.col("subgoal").isNotNull() & (too_deep | F.array_contains("trail", F.col("subgoal")))).alias("is_cut"),
-            F.array_append("trail", F.col("subgoal")).alias("trail"),
+            subgoal.alias("statement"),
+            is_cut.alias("is_cut"),
+            F.array_append("trail", subgoal).alias("trail"),
         ]
         is_open = F.col("statement").isNotNull() & ~F.col("is_cut")
         levels = [materialize(roots)]
@@ -119,40 +123,50 @@ class RuleBase:
         return reduce(DataFrame.union, levels).drop("trail")
 
 
-def _print_tree(nodes: Iterable[dict]) -> str:
-    """Print one goal's nodes, given in reading order, keeping the first of siblings that print alike."""
-    nested = [("goal", {})]
-
-    def close_down_to(depth: int) -> None:
-        while len(nested) > depth:
-            kind = "OR" if len(nested) % 2 else "AND"
-            _, children = nested.pop()
-            nested[-1][1].setdefault(f"{kind}({', '.join(children)})")
-
-    for node in nodes:
-        # Steps under OR are spliced into their parent. A step under AND opens that AND and an OR inside it.
-        path, enclosing = node["path"], ["goal"]
-        for at, step in enumerate(path):
-            if step["is_and"]:
-                enclosing.append((path[:at], step["rule_id"]))
-                enclosing += [] if step["subgoal_no"] is None else [path[: at + 1]]
-        shared = sum(opened == wanted for (opened, _), wanted in zip(nested, enclosing))
-        close_down_to(shared)
-        nested += [(wanted, {}) for wanted in enclosing[shared:]]
-        if node["statement"] is not None:
-            nested[-1][1].setdefault(node["statement"])
-    close_down_to(1)
-    return f"OR({', '.join(nested[0][1])})"
+def _distinct_goals(goals: DataFrame) -> DataFrame:
+    """Each goal once, in as many partitions as the work of expanding it deserves."""
+    return goals.select("goal").distinct().repartition(task_count(goals.sparkSession), "goal")
+
+
+def _print_tree(statements: list[str | None], kept: list[int], depths: list[int]) -> str:
+    """Print one goal's statements, given in reading order, keeping the first of siblings that print alike.
+
+    Brackets alternate between OR and AND. Before each statement, all but the ``kept`` outermost ones are
+    closed, and then new ones are opened until there are ``depth``.
+    """
+    brackets = [{}]
+    for statement, keep, depth in [*zip(statements, kept, depths), (None, 0, 0)]:
+        while len(brackets) > keep + 1:
+            children = ", ".join(brackets.pop())
+            brackets[-1].setdefault(f"OR({children})" if len(brackets) % 2 else f"AND({children})")
+        brackets += [{} for _ in range(depth - keep)]
+        if statement is not None:
+            brackets[-1].setdefault(statement)
+    return next(iter(brackets[0]))
 
 
 def simplified_trees(nodes: DataFrame) -> DataFrame:
-    """Fold the rows of :meth:`RuleBase.expand` into one printed ``goal_tree`` per goal, and say if it ``was_cut``."""
+    """Fold the rows of :meth:`RuleBase.expand` into one printed ``goal_tree`` per goal, and say if it ``was_cut``.
 
-    @F.arrow_udf("string")
-    def print_trees(trees: pa.Array) -> pa.Array:
-        return pa.array([_print_tree(tree.as_py()) for tree in trees], pa.string())
+    A step under OR is spliced into the OR around it. A step under AND opens an OR of its own, and the first
+    such step of a rule opens the AND as well.
+    """
 
-    gathered = nodes.groupBy("goal").agg(
-        ordered_list(F.struct("path", "statement"), "path").alias("nodes"), F.bool_or("is_cut").alias("was_cut")
+    @F.arrow_udf("string")
+    def print_trees(statements: pa.Array, kept: pa.Array, depths: pa.Array) -> pa.Array:
+        return pa.array(map(_print_tree, statements.to_pylist(), kept.to_pylist(), depths.to_pylist()), pa.string())
+
+    step = F.try_element_at("path", F.lit(-1))
+    nesting = 1 + 2 * F.size(F.array_remove("path.is_and", False))
+    opens_or = F.coalesce(step["is_and"], F.lit(True))
+    opens_and = step["is_and"] & (F.coalesce(step["subgoal_no"], F.lit(0)) == 0)
+    kept = F.when(opens_and, nesting - 2).when(opens_or, nesting - 1).otherwise(nesting)
+    depth = F.when(opens_and & F.col("statement").isNull(), nesting - 1).otherwise(nesting)
+    entry = F.struct("statement", kept.alias("kept"), depth.alias("depth"))
+    gathered = (
+        nodes.repartition(task_count(nodes.sparkSession), "goal")
+        .groupBy("goal")
+        .agg(ordered_list(entry, "path").alias("nodes"), F.bool_or("is_cut").alias("was_cut"))
     )
-    return gathered.select("goal", print_trees("nodes").alias("goal_tree"), "was_cut")
+    tree = print_trees("nodes.statement", "nodes.kept", "nodes.depth")
+    return gathered.select("goal", tree.alias("goal_tree"), "was_cut")

@@ -48,10 +48,15 @@ def sample_exact(df: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -
     return df.where(choose_exactly(df, key, lambda _: size, seed))
 
 
-def random_split(df: DataFrame, key: str, test_share: Fraction = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``split``: 'test' for exactly ``ceil(test_share × n)`` random rows and 'train' for the rest."""
+def split_name(df: DataFrame, key: str, test_share: Fraction = TEST_SHARE, seed: int = DEFAULT_SEED) -> Column:
+    """'test' for exactly ``ceil(test_share × n)`` random rows and 'train' for the rest, as a function of ``key``."""
     is_test = choose_exactly(df, key, lambda rows: math.ceil(test_share * rows), seed)
-    return df.withColumn("split", F.when(is_test, "test").otherwise("train"))
+    return F.when(is_test, "test").otherwise("train")
+
+
+def random_split(df: DataFrame, key: str, test_share: Fraction = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add the :func:`split_name` of every row as ``split``."""
+    return df.withColumn("split", split_name(df, key, test_share, seed))
 
 
 def sample_per_group(

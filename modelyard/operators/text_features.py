@@ -38,9 +38,13 @@ def with_style_features(df: DataFrame, sentiment: SentimentModel, text: str = "t
 
     Sentences and punctuation are measured on the raw text, everything else on the cleaned text.
     """
-    cleaned, words = F.col("_cleaned"), F.col("_words")
-    prepared = df.withColumn("_cleaned", T.clean(text)).withColumn("_words", T.words(cleaned))
-    return sentiment.transform(prepared, T.letter_runs(cleaned)).select(
+    cleaned, words, listed = F.col("_cleaned"), F.col("_words"), F.col("_listed")
+    prepared = (
+        sentiment.transform(df.withColumn("_cleaned", T.clean(text)), T.letter_runs(cleaned))
+        .withColumn("_words", T.words(cleaned))
+        .withColumn("_listed", T.only_listed(words, DISCOURSE_MARKERS + AUTHORIAL_VOICE + EQUIVOCAL))
+    )
+    return prepared.select(
         *df.columns,
         F.length(cleaned).alias("char_count"),
         F.size(words).alias("word_count"),
@@ -49,10 +53,10 @@ def with_style_features(df: DataFrame, sentiment: SentimentModel, text: str = "t
         T.count_characters(text, "?").alias("question_marks"),
         T.count_characters(text, "()").alias("parentheses"),
         T.count_characters(text, ";").alias("semicolons"),
-        T.count_listed(words, DISCOURSE_MARKERS).alias("discourse_markers"),
+        F.size(T.only_listed(listed, DISCOURSE_MARKERS)).alias("discourse_markers"),
         "sentiment",
-        T.count_listed(words, AUTHORIAL_VOICE).alias("authorial_voice"),
-        T.count_listed(words, EQUIVOCAL).alias("equivocal"),
+        F.size(T.only_listed(listed, AUTHORIAL_VOICE)).alias("authorial_voice"),
+        F.size(T.only_listed(listed, EQUIVOCAL)).alias("equivocal"),
     )
 
 

@@ -1,7 +1,6 @@
 """Essays and reviews: samples, text features, and profiles of how human and machine writing differ."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from modelyard.functions.text import clean, letter_runs, or_empty, strip_punctuation, tokens
 from modelyard.models.authorship import EssayFeaturizer, labelled
@@ -34,7 +33,7 @@ def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated(read_table(spark, data_dir, "reviews", spread=True))
 
 
-def style_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_styles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id, label and writing-style features of every essay."""
     sentiment = SentimentModel.fit(read_reviews(spark, data_dir))
     return with_style_features(read_essays(spark, data_dir), sentiment).drop("text")
@@ -62,7 +61,7 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linguistic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven writing-style features of every essay."""
-    return style_table(spark, data_dir).drop("label")
+    return read_styles(spark, data_dir).drop("label")
 
 
 def custom_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,35 +126,35 @@ def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_mean_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The style features, ranked by how far the machine mean lies above the human mean."""
-    styles = labelled(style_table(spark, data_dir))
+    styles = labelled(read_styles(spark, data_dir))
     return profiling.class_mean_diff(styles, STYLE_FEATURES, ("mean_human", "mean_machine"))
 
 
 def class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box-plot numbers of every style feature per class."""
-    return profiling.class_box_stats(labelled(style_table(spark, data_dir)), STYLE_FEATURES)
+    return profiling.class_box_stats(labelled(read_styles(spark, data_dir)), STYLE_FEATURES)
 
 
 def class_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of every style feature per class, from a single pass."""
-    return profiling.class_quartiles_approx(labelled(style_table(spark, data_dir)), STYLE_FEATURES)
+    return profiling.class_quartiles_approx(labelled(read_styles(spark, data_dir)), STYLE_FEATURES)
 
 
 def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of four style features per class."""
-    return profiling.class_histograms(labelled(style_table(spark, data_dir)), PLOTTED_FEATURES)
+    return profiling.class_histograms(labelled(read_styles(spark, data_dir)), PLOTTED_FEATURES)
 
 
 def class_pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-dimensional histograms of every pair of four style features per class."""
-    return profiling.class_pair_density(labelled(style_table(spark, data_dir)), PLOTTED_FEATURES)
+    return profiling.class_pair_density(labelled(read_styles(spark, data_dir)), PLOTTED_FEATURES)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of the style features over all essays."""
-    return profiling.correlation_matrix(style_table(spark, data_dir), STYLE_FEATURES)
+    return profiling.correlation_matrix(read_styles(spark, data_dir), STYLE_FEATURES)
 
 
 def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The style features, ranked by their correlation with machine authorship."""
-    return profiling.label_correlation(labelled(style_table(spark, data_dir)), STYLE_FEATURES)
+    return profiling.label_correlation(labelled(read_styles(spark, data_dir)), STYLE_FEATURES)

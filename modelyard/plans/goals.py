@@ -40,6 +40,13 @@ def rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return RuleBase(rules).match(_goals_of(requests).withColumnRenamed("goal", "statement")).drop("statement")
 
 
+def expand_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every goal's tree before it is simplified, as one row per statement with the path that leads to it."""
+    requests, rules = _inputs(spark, data_dir)
+    goals = _goals_of(requests)
+    return lookup(goals, RuleBase(rules).expand(goals), ["goal"]).drop("goal")
+
+
 def reachable_subgoals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every statement that a goal leads to within ten steps, with its distance and whether it is a basic fact."""
     requests, rules = _inputs(spark, data_dir)

@@ -33,3 +33,8 @@ class Inbox:
     def acknowledge(self, tasks: DataFrame) -> None:
         """Record the messages of stored tasks as done. Extend this to tell the mail service as well."""
         self.done.append(tasks)
+
+
+def poll_inbox(messages: DataFrame, state_dir: str, run_no: int = 1, database_id: str = TASK_DATABASE) -> DataFrame:
+    """Make a task of every unread message that is waiting in a stream and has none yet, and return all tasks."""
+    return Inbox(messages.sparkSession, state_dir, database_id).poll(messages, run_no)

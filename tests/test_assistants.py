@@ -28,7 +28,7 @@ REQUESTS = [
     (7, "dev", None, None, None, None, None),
     (8, "dev", None, None, None, None, "1\n" * 12),
 ]
-TURNS = [(1, 5, "b", "y"), (1, -2, "a", "x"), (1, 5, "b", "z"), (1, 9, "a", None), (1, 9, None, "w"), (2, None, "a", "x")]
+TURNS = [(1, 5, "b", "y"), (1, -2, "a", "x"), (1, 5, "b", "z"), (1, 9, "a", None), (1, 9, None, "w"), (2, None)]
 LONG_TALK = [(3, number, "ab"[number % 2], f"turn {number % 5}") for number in range(200)]
 
 
@@ -54,7 +54,8 @@ def test_each_distinct_prompt_is_asked_once_and_failures_are_recorded(spark, wit
     prompts = [("a", "bc")] * 40 + [("ab", "c"), ("a", "bc "), ("a", ""), ("a", None), (None, "a")]
     requests = raw_table(spark, "tool_requests", [(n, tool, None, text) for n, (tool, text) in enumerate(prompts)])
     answered = complete(requests.repartition(3), F.col("tool"), F.col("text"), service)
-    assert [row.completion for row in sorted(answered.collect())][39:] == ["a|BC", "ab|C", "a|BC ", "a|", None, "None|A"]
+    completions = [row.completion for row in sorted(answered.collect())]
+    assert completions[39:] == ["a|BC", "ab|C", "a|BC ", "a|", None, "None|A"]
     assert answered.where("error LIKE 'AttributeError%'").count() == 1 and calls.value == 6
 
 
@@ -66,7 +67,8 @@ def test_no_call_is_made_without_hits(spark, tmp_path):
         return user
 
     requests = raw_table(spark, "tool_requests", REQUESTS[:4])
-    answers = [row.answer for row in sorted(assistants.run_research_summary(requests, str(tmp_path), service).collect())]
+    summaries = assistants.run_research_summary(requests, str(tmp_path), service)
+    answers = [row.answer for row in sorted(summaries.collect())]
     assert answers[0].startswith("Here are some results I found for: tides\n\nMoon:  pulls\n (a.example)\n:  ()\n\nCan")
     assert answers[2:] == ["No relevant results found."] * 2 and calls.value == 2
 
@@ -75,13 +77,15 @@ def test_plan_files_lie_in_one_folder_per_kind_and_replace_earlier_ones(spark, t
     assistants.run_dev_plan(raw_table(spark, "tool_requests", REQUESTS[7:]), str(tmp_path))
     files = assistants.run_dev_plan(raw_table(spark, "tool_requests", REQUESTS[4:5]), str(tmp_path), lambda *_: "é\r\n")
     contents = dict(files.select("file_name", "content").collect())
-    assert contents == {"PLAN.txt": REQUESTS[4][-1], **dict.fromkeys(["step_1.py", "test_step_1.py", "SUMMARY.txt"], "é\r\n")}
+    assert contents.pop("PLAN.txt") == REQUESTS[4][-1]
+    assert contents == dict.fromkeys(["step_1.py", "test_step_1.py", "SUMMARY.txt"], "é\r\n")
     folders = {folder.name for folder in tmp_path.glob("release-000002/files/kind=*")}
     assert folders == {"kind=plan", "kind=code", "kind=test", "kind=summary"}
 
 
 def test_dialogue_prompts_take_the_callers_objectives(spark, odd_dir, tmp_path):
-    prompts = dialogues.run_agent_dialogues(read_table(spark, odd_dir, "conversations"), str(tmp_path), {"b": "Listen."})
+    logged = read_table(spark, odd_dir, "conversations")
+    prompts = dialogues.run_agent_dialogues(logged, str(tmp_path), {"b": "Listen."})
     first = sorted(prompts.where("conv_id = 1").collect())
     assert [row.context for row in first] == ["", "\na: x", "\na: x\nb: y"]
     assert first[1].system_prompt == "You are agent b. Your objective is: Listen."

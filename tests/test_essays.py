@@ -113,12 +113,14 @@ def test_a_failing_rule_gets_its_fallback(spark):
         FeatureRule("letters", list, "array<string>", []),
     ]
     features = with_custom_features(raw_table(spark, "essays", enumerate(["12", "x", None])), "text", rules)
-    assert rows_of(features.drop("text", "label")) == [(0, 12, None, ["1", "2"]), (1, -1, None, ["x"]), (2, -1, None, [])]
+    expected = [(0, 12, None, ["1", "2"]), (1, -1, None, ["x"]), (2, -1, None, [])]
+    assert rows_of(features.drop("text", "label")) == expected
 
 
 def test_feature_matrix_is_the_three_blocks_standardized(spark, data_dir, sql):
     styles = sql(f"{essays_sql.STYLE_FEATURES_SQL} ORDER BY essay_id").to_pandas().set_index("essay_id")
-    weights = sql(essays_sql.TFIDF_WEIGHTS_SQL).to_pandas().pivot(index="essay_id", columns="term_index", values="weight")
+    weights = sql(essays_sql.TFIDF_WEIGHTS_SQL).to_pandas()
+    weights = weights.pivot(index="essay_id", columns="term_index", values="weight")
     embeddings = to_matrix(sql(f"{essays_sql.HASHED_EMBEDDINGS_SQL} ORDER BY essay_id")["embedding"])
     raw = np.hstack([styles.to_numpy(float), weights.reindex(styles.index).fillna(0), embeddings])
     deviations = np.nanstd(raw, axis=0)

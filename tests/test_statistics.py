@@ -97,13 +97,14 @@ def test_histograms_of_constant_and_missing_features(odd_features):
 
 
 def test_standardizing_uses_the_population_deviation(spark):
-    rows = small_table(spark, [(1, [1, 0.1, None]), (2, [3, 0.1, None]), (3, [None, 0.1, None])], "n int, v array<double>")
+    vectors = [(1, [1, 0.1, None]), (2, [3, 0.1, None]), (3, [None, 0.1, None])]
+    rows = small_table(spark, vectors, "n int, v array<double>")
     scaled = rows.select("n", Standardizer.fit(rows, "v").scale("v"))
     assert rows_of(scaled) == [(1, [-1, 0, 0]), (2, [1, 0, 0]), (3, [0, 0, 0])]
 
 
 def test_codes_follow_sorted_order_and_indexes_first_appearance(spark, without_broadcasts):
-    rows = small_table(spark, enumerate(["b", "a", "b", None, "", "𝒳", "￿", "B"]), "n int, v string")
+    rows = small_table(spark, enumerate(["b", "a", "b", None, "", "𝒳", "\uffff", "B"]), "n int, v string")
     codes = tabular.with_category_codes(rows, {"v": "code"})
     assert [row.code for row in sorted(codes.collect())] == [3, 2, 3, -1, 0, 5, 4, 1]
     assert rows_of(tabular.first_seen_index(rows.limit(3), "v", "n", "index")) == [("a", 1), ("b", 0)]
