@@ -1,16 +1,17 @@
 """Q-learning (Watkins, 1989) from logged steps of ``state``, ``action``, ``reward`` and ``next_state``."""
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, chain, groupby
-from operator import itemgetter
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.operators.joins import LookupTable, lookup
-from modelyard.runtime import materialize, materialize_columns, task_count
+from modelyard.operators.ordering import fold_in_order, number_rows
+from modelyard.runtime import materialize, materialize_columns
 
 # The number of actions, how far a value moves toward its target, and how much the next state counts.
 ACTIONS = 4
@@ -21,6 +22,8 @@ SWEEPS = 30
 MAX_MOVES = 100
 # Values this close to the largest tie with it, and the lowest action wins.
 TIE_WIDTH = 1e-9
+# A run with more steps than this is replayed in blocks of this size, by many tasks at once.
+STEPS_PER_TASK = 20_000_000
 # A map with more distinct moves than this is swept by joins instead of in one task's memory.
 MOVES_PER_TASK = 1_000_000
 
@@ -32,36 +35,86 @@ def _distinct_steps(log: DataFrame, *columns: str) -> DataFrame:
     return log.select(*STEP_KEY, "state", "action", reward, "next_state", *columns).distinct()
 
 
-def _replay(steps: Iterable[tuple], rate: float, discount: float) -> dict[int, list[float]]:
-    values, untried = {}, [0.0] * ACTIONS
-    for _, state, action, reward, next_state in steps:
-        if (row := values.get(state)) is None:
-            row = values[state] = untried.copy()
-        if 0 <= action < ACTIONS:
-            row[action] += rate * (reward + discount * max(values.get(next_state, untried)) - row[action])
-    return values
+def _by_group_size(
+    rows: DataFrame,
+    sizes: DataFrame,
+    limit: int,
+    small: Callable[[DataFrame], DataFrame],
+    large: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply ``large`` to the groups whose ``count`` in ``sizes`` exceeds ``limit``, and ``small`` to all others."""
+    too_large = sizes.where(F.col("count") > limit).drop("count")
+    if too_large.isEmpty():
+        return small(rows)
+    groups = LookupTable(too_large, too_large.columns)
+    return small(groups.join(rows, "left_anti")).unionByName(large(materialize(groups.join(rows, "left_semi"))))
 
 
-def replay_runs(log: DataFrame, rate: float = LEARNING_RATE, discount: float = DISCOUNT) -> DataFrame:
-    """Each run's final ``q_values`` per ``state`` after applying its steps in order, and its ``best_action``.
+def _replay_blocks(steps: DataFrame, rate: float, discount: float) -> DataFrame:
+    """Apply each ``block`` of a run's steps in order. Rows without an episode come first and set a value outright.
 
-    Every update reads the ones before it, so runs are parallel and the steps of a run are not. Spark sorts
-    them, spilling as needed, and they stream past a task that holds nothing but one run's values.
+    Every state that a block meets gets a row: whether it was ``visited``, and the final ``q_values`` of the
+    actions that the block took in it, with null for the others.
     """
 
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"run_id": pa.int64(), "state": pa.int32(), "q_values": pa.list_(pa.float64())})
-        steps = chain.from_iterable(zip(*[column.to_numpy().tolist() for column in batch.columns]) for batch in batches)
-        rows = (
-            (run, state, values)
-            for run, its_steps in groupby(steps, itemgetter(0))
-            for state, values in _replay(its_steps, rate, discount).items()
-        )
-        for some in batched(rows, 4096):
-            yield pa.record_batch(list(zip(*some)), schema=schema)
+    def replay(rows: Iterator[tuple]) -> Iterator[tuple]:
+        values, taken = defaultdict(lambda: [0.0] * ACTIONS), defaultdict(set)
+        for is_given, state, action, reward, next_state in rows:
+            own = values[state]
+            if is_given:
+                own[action] = reward
+                continue
+            taken[state].add(action)
+            if 0 <= action < ACTIONS:
+                own[action] += rate * (reward + discount * max(values[next_state]) - own[action])
+        for state, own in values.items():
+            yield state, state in taken, [q if action in taken[state] else None for action, q in enumerate(own)]
+
+    return fold_in_order(
+        steps.withColumn("is_given", F.col("episode").isNull()),
+        ["run_id", "block"],
+        ["episode", "step"],
+        ["is_given", "state", "action", "reward", "next_state"],
+        replay,
+        "state int, visited boolean, q_values array<double>",
+    )
+
+
+def _per_action(pick: Callable[[Column], Column]) -> Column:
+    picks = [F.coalesce(pick(F.col("q_values")[action]), F.lit(0.0)) for action in range(ACTIONS)]
+    return F.array(*picks).alias("q_values")
+
 
-    in_order = _distinct_steps(log).repartition(task_count(log.sparkSession), "run_id").sortWithinPartitions(*STEP_KEY)
-    values = in_order.drop("episode", "step").mapInArrow(replay, "run_id bigint, state int, q_values array<double>")
+def _replay_whole(steps: DataFrame, rate: float, discount: float) -> DataFrame:
+    results = _replay_blocks(steps.withColumn("block", F.lit(0)), rate, discount)
+    return results.where("visited").select("run_id", "state", _per_action(lambda value: value))
+
+
+def _replay_in_parallel(steps: DataFrame, rate: float, discount: float) -> DataFrame:
+    """Replay all blocks at once, each from what the earlier blocks left in the last pass, until nothing changes.
+
+    That fixed point is exactly the sequential result. Every pass settles at least one more block, and since
+    each update forgets most of the old value, long runs need far fewer passes than they have blocks.
+    """
+    placed = number_rows(steps, ["episode", "step"], "block", ["run_id"])
+    blocks = materialize_columns(placed.withColumn("block", F.floor(F.col("block") / STEPS_PER_TASK)))
+    earlier = Window.partitionBy("run_id", "state").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = _per_action(lambda value: F.last(value, ignorenulls=True).over(earlier))
+    given = blocks.limit(0).select("run_id", "block", "state", "next_state", "action", "reward")
+    while True:
+        rows = blocks.unionByName(given, allowMissingColumns=True)
+        results = materialize_columns(_replay_blocks(rows, rate, discount))
+        starts = results.select("run_id", "block", "state", F.col("state").alias("next_state"), inherited)
+        previous, given = given, starts.select("*", F.posexplode("q_values").alias("action", "reward")).drop("q_values")
+        if given.exceptAll(previous).isEmpty():
+            latest = _per_action(lambda value: F.max_by(value, F.when(value.isNotNull(), F.col("block"))))
+            return results.where("visited").groupBy("run_id", "state").agg(latest)
+
+
+def replay_runs(log: DataFrame, rate: float = LEARNING_RATE, discount: float = DISCOUNT) -> DataFrame:
+    """Each run's final ``q_values`` per ``state`` after applying its steps in order, and its ``best_action``."""
+    methods = (partial(method, rate=rate, discount=discount) for method in (_replay_whole, _replay_in_parallel))
+    values = _by_group_size(_distinct_steps(log), log.groupBy("run_id").count(), STEPS_PER_TASK, *methods)
     return values.withColumn("best_action", greedy_action(F.col("q_values")))
 
 
@@ -145,12 +198,9 @@ def pooled_values(
         .groupBy("map_id", "state", "action", "next_state")
         .agg(F.count("*").alias("steps"), F.sum("reward").alias("rewards"))
     )
-    large_maps = moves.groupBy("map_id").count().where(F.col("count") > MOVES_PER_TASK).select("map_id")
-    if large_maps.isEmpty():
-        return _sweep_in_memory(moves, sweeps, rate, discount)
-    large = LookupTable(large_maps, ["map_id"])
-    in_memory = _sweep_in_memory(large.join(moves, "left_anti"), sweeps, rate, discount)
-    return in_memory.unionByName(_sweep_by_joins(materialize(large.join(moves, "left_semi")), sweeps, rate, discount))
+    settings = {"sweeps": sweeps, "rate": rate, "discount": discount}
+    methods = (partial(method, **settings) for method in (_sweep_in_memory, _sweep_by_joins))
+    return _by_group_size(moves, moves.groupBy("map_id").count(), MOVES_PER_TASK, *methods)
 
 
 def win_rates(endings: DataFrame, group: str, count_name: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Positions and running totals over sorted rows, without giving a table or a group to one task."""
 
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate, batched, chain, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from modelyard.functions.arrays import indexes, literal_array, ordered_list
 from modelyard.functions.randomness import DEFAULT_SEED, random_uniform
@@ -13,6 +17,7 @@ from modelyard.runtime import materialize, task_count
 Order = Sequence[Column | str]
 
 ROWS_PER_PREFIX_BLOCK = 64
+ROWS_PER_BATCH = 4096
 
 
 def _table_offsets(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -110,3 +115,32 @@ def running_lists(df: DataFrame, groups: Sequence[str], order: str, value: str,
     rows = spread.select("*", F.posexplode("_own").alias("_at", "_row"))
     so_far = F.slice("_values", 1, F.col("_start") + F.col("_at") + 1)
     return rows.select(*groups, "_row.*", so_far.alias(name)).select(*df.columns, name)
+
+
+def fold_in_order(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Order,
+    values: Sequence[str],
+    fold: Callable[[Iterator[tuple]], Iterable[tuple]],
+    fields: str,
+) -> DataFrame:
+    """Stream each group's ``values`` past ``fold`` in order, and return the ``fields`` that it yields.
+
+    This is for recurrences that no aggregate can express. Spark does the sorting, and no group is held in
+    memory. A group does take one task's time, so callers must bound its size. No column may hold nulls.
+    """
+    schema = StructType([*df.select(*groups).schema, *StructType.fromDDL(fields)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def tuples(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
+        return zip(*[batch[name].to_numpy(zero_copy_only=False).tolist() for name in names])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(tuples(batch, groups), tuples(batch, values)) for batch in batches)
+        results = ((*key, *row) for key, own in groupby(rows, itemgetter(0)) for row in fold(map(itemgetter(1), own)))
+        for some in batched(results, ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
+
+    in_order = df.repartition(task_count(df.sparkSession), *groups).sortWithinPartitions(*groups, *order)
+    return in_order.select(*groups, *values).mapInArrow(run, schema)

@@ -63,7 +63,7 @@ def bm25_search(
     weakest_first = Window.partitionBy("query").orderBy("most", "term")
     known_score = F.max("reach").over(weakest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     from_weaker = F.sum("most").over(weakest_first) - F.col("most")
-    needs = query_terms.join(_term_bounds(postings, document_count, k), "term").select(
+    needs = lookup(query_terms, _term_bounds(postings, document_count, k), ["term"]).select(
         "query", "term", "idf", "most", (known_score - from_weaker - 2 * 10.0**-DECIMALS).alias("needed")
     )
     plan = LookupTable(needs, ["query"])
