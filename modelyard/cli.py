@@ -86,8 +86,8 @@ def _option_for(parameter: inspect.Parameter) -> dict[str, Any] | None:
     kind = parameter.annotation
     if kind is bool:
         return {"action": argparse.BooleanOptionalAction}
-    if kind in (str, int):
-        return {"type": kind}
+    if kind in (str, int, int | None):
+        return {"type": str if kind is str else int}
     if kind is DataFrame:
         return {"metavar": "PARQUET", "help": "a Parquet file or folder"}
     if kind in SAVED_MODELS:

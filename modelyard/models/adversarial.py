@@ -11,7 +11,7 @@ from modelyard.functions.images import MAX_INK, PIXEL_DEVIATION, PIXEL_MEAN, PIX
 from modelyard.functions.matrices import to_matrix
 from modelyard.functions.randomness import DEFAULT_SEED
 from modelyard.models.networks import DenseNetwork, sigmoid, split_weights
-from modelyard.models.training import Adam, TrainingSet, minibatches, product_sums
+from modelyard.models.training import Adam, Shards, minibatches, product_sums
 
 NOISE_SIZE = 100
 GENERATOR_SIZES = (NOISE_SIZE, 2 * NOISE_SIZE, PIXELS)
@@ -27,7 +27,7 @@ INSTANCE_NOISE = 0.5
 START_CONTRAST = 10.0
 
 
-def _starting_generator(images: TrainingSet) -> DenseNetwork:
+def _starting_generator(images: Shards) -> DenseNetwork:
     """A generator that spreads its noise around the mean image along the images' principal components.
 
     From random weights, a few epochs end in one blurred shape for all noise.
@@ -56,7 +56,7 @@ class AdversarialPair:
         cls, images: DataFrame, key: str, epochs: int = EPOCHS, seed: int = DEFAULT_SEED
     ) -> Iterator[tuple["AdversarialPair", list[float]]]:
         """Train on raw ``pixels``. After each epoch, yield the pair and its generator and discriminator loss."""
-        shards = TrainingSet.dealt(images.select(key, "pixels"), [key], min_rows=8 * BATCH_SIZE, max_rows=32768)
+        shards = Shards(images.select(key, "pixels"), [key], min_rows=8 * BATCH_SIZE, load_rows=32768)
         start = cls(_starting_generator(shards), DenseNetwork.random(DISCRIMINATOR_SIZES, np.random.default_rng(seed)))
 
         def train_shard(shard: pa.Table, weights: np.ndarray, rng: np.random.Generator) -> tuple[int, np.ndarray]:

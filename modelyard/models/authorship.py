@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.text import strip_punctuation
 from modelyard.models.encoders import TextEncoder, embed, hashing_encoder
-from modelyard.models.forest import Forest
+from modelyard.models.forest import MAX_DEPTH, Forest
 from modelyard.models.scaling import Standardizer
 from modelyard.models.sentiment import SentimentModel
 from modelyard.models.tfidf import TfidfModel
@@ -72,7 +72,7 @@ class AuthorshipClassifier:
 
     @classmethod
     def train(
-        cls, essays: DataFrame, reviews: DataFrame, encoder: TextEncoder = hashing_encoder
+        cls, essays: DataFrame, reviews: DataFrame, encoder: TextEncoder = hashing_encoder, max_depth: int = MAX_DEPTH
     ) -> tuple["AuthorshipClassifier", DataFrame]:
         """Train on a random four fifths of the labelled essays.
 
@@ -81,7 +81,7 @@ class AuthorshipClassifier:
         """
         featurizer, features = EssayFeaturizer.fit_transform(essays, reviews, encoder)
         examples = labelled(features).withColumn("split", split_name(labelled(essays), "essay_id"))
-        return cls(featurizer, Forest.fit(examples.where(F.col("split") == "train"))), examples
+        return cls(featurizer, Forest.fit(examples.where(F.col("split") == "train"), max_depth=max_depth)), examples
 
     def transform(self, essays: DataFrame) -> DataFrame:
         """Replace ``text`` by ``probability`` and ``prediction``. Works on streams too."""

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from modelyard.models.networks import DenseNetwork
-from modelyard.models.training import Adam, TrainingSet, minibatches
+from modelyard.models.training import Adam, Shards, minibatches
 from modelyard.operators.timeseries import WINDOW_LENGTH, LagWindows, unpack_windows
 
 UNITS = 50
@@ -49,7 +49,7 @@ class SpikingForecaster:
         """Train one network on the training windows of all series. Also returns the loss of each pass."""
         length, start = windows.length, cls.level_detector(windows.length).network
         runs = windows.runs().drop("test").where(F.size("train") > length)
-        shards = TrainingSet.dealt(runs, [windows.key, "first_window"], min_rows=4, max_rows=256)
+        shards = Shards(runs, [windows.key, "first_window"], min_rows=4, load_rows=256)
 
         def train(shard: pa.Table, weights: np.ndarray, rng: np.random.Generator) -> tuple[int, float]:
             examples = np.concatenate(list(unpack_windows(shard["train"], length)))

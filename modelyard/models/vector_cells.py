@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.matrices import ROWS_PER_CALL, apply_to_vectors, score_vectors, to_matrix
-from modelyard.functions.randomness import random_bits
 from modelyard.models.training import TrainingSet
+from modelyard.operators.sampling import sample_exact
 
 # Bounds the centres that every task receives. A larger table gets larger cells, which are searched in tiles.
 MAX_CELLS = 16_384
@@ -56,8 +56,8 @@ class Cells:
     @classmethod
     def fit(cls, df: DataFrame, key: str, count: int) -> "Cells":
         """Start from ``count`` random rows of ``vector`` and move them by a few passes of Lloyd's algorithm."""
-        seeds = df.orderBy(random_bits(F.lit("centre"), key)).limit(min(count, MAX_CELLS))
-        centres, rows = to_matrix(seeds.toArrow()["vector"]), TrainingSet(df.select("vector"))
+        seeds = sample_exact(df, key, min(count, MAX_CELLS)).toArrow().sort_by(key)
+        centres, rows = to_matrix(seeds["vector"]), TrainingSet(df.select("vector"))
         for _ in range(REFINEMENTS):
             sums = _member_sums(rows, centres)
             sums = sums[sums[:, -1] > 0]

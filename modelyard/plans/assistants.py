@@ -112,6 +112,15 @@ def run_dev_plan(requests: DataFrame, output_dir: str, service: CompletionServic
     return spark.read.schema(files.schema).json(release.path("files")).select(*files.columns)
 
 
+def run_batch_completion(
+    requests: DataFrame, output_dir: str, service: CompletionService = conversation_digest
+) -> DataFrame:
+    """Publish the ``completions`` of all requests, with ``tool`` as the system message and ``text`` as the user's."""
+    completed = complete(requests.select("request_id", "tool", "text"), F.col("tool"), F.col("text"), service)
+    with new_release(requests.sparkSession, output_dir) as release:
+        return release.write("completions", completed.drop("tool", "text"))
+
+
 def research_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digest, prompt and dry-run answer for every search request."""
     return run_research_summary(read_requests(spark, data_dir, "search"), scratch_path(spark, "research")).drop("error")
@@ -119,7 +128,8 @@ def research_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dev_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored files of every build request, with dry-run contents."""
-    return run_dev_plan(read_requests(spark, data_dir, "dev"), scratch_path(spark, "dev-plans")).drop("error")
+    requests = read_requests(spark, data_dir, "dev", spread=True)
+    return run_dev_plan(requests, scratch_path(spark, "dev-plans")).drop("error")
 
 
 def numbered_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +141,5 @@ def numbered_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry-run completion for every request of any tool, and whether its call failed."""
-    requests = read_table(spark, data_dir, "tool_requests").select("request_id", "tool", "text")
-    completed = complete(requests, F.col("tool"), F.col("text"), conversation_digest)
+    completed = run_batch_completion(read_table(spark, data_dir, "tool_requests"), scratch_path(spark, "completions"))
     return completed.select("request_id", "completion", F.col("error").isNotNull().alias("failed"))

@@ -10,9 +10,9 @@ from modelyard.sources.tables import read_table
 DIMENSIONS = 64
 
 
-def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_embeddings(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The stored vectors that have all their values, every one of them finite."""
-    return read_table(spark, data_dir, "embeddings").where(is_finite_vector(F.col("embedding"), DIMENSIONS))
+    return read_table(spark, data_dir, "embeddings", spread).where(is_finite_vector(F.col("embedding"), DIMENSIONS))
 
 
 def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,5 +54,8 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage that is bound by CPU, which Spark would merge if it went by size alone."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Partitions for a stage that is bound by CPU, which Spark would merge if it went by size alone.
+
+    That is one per core, or the number of shuffle partitions if the session sets a higher one.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))

@@ -13,6 +13,9 @@ from modelyard.sources.releases import Release, find_release, new_release
 # For each partition, the numbers of the releases that hold its current rows.
 Layout = dict[str, list[int]]
 
+# A partition that appends have spread over this many releases is gathered into the next one.
+MAX_APPENDS = 32
+
 
 def by_period(time: str, unit: str = "month") -> Column:
     """Partition by 'day', 'week', 'month', 'quarter' or 'year', so that new rows touch only the latest ones."""
@@ -47,8 +50,11 @@ class StoredTable:
         return self._rows(layout if near is None else self._touched(layout, near))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without rewriting any."""
-        self._commit(self._layout(), rows)
+        """Add rows. Stored ones are rewritten only now and then, to keep the number of files down."""
+        layout = self._layout()
+        scattered = {name: numbers for name, numbers in layout.items() if len(numbers) >= MAX_APPENDS}
+        stored = self._rows(scattered)
+        self._commit(layout, scattered, stored.union(rows.select(stored.columns)))
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose ``keys`` are not stored yet. Doing it again changes nothing."""
@@ -58,8 +64,7 @@ class StoredTable:
         """Replace the rows of the partitions that ``near`` falls into by ``update`` of them."""
         layout = self._layout()
         touched = self._touched(layout, near)
-        untouched = {name: numbers for name, numbers in layout.items() if name not in touched}
-        self._commit(untouched, update(self._rows(touched)))
+        self._commit(layout, touched, update(self._rows(touched)))
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert: let ``resolve`` pick one row per key from the stored rows and the new ones."""
@@ -87,7 +92,8 @@ class StoredTable:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _commit(self, kept: Layout, rows: DataFrame) -> None:
+    def _commit(self, layout: Layout, replaced: Layout, rows: DataFrame) -> None:
+        kept = {name: numbers for name, numbers in layout.items() if name not in replaced}
         placed = rows.select(*StructType.fromDDL(self.schema).names, self.partition.alias("part"))
         with new_release(self.spark, self.root) as release:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.

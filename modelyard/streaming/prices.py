@@ -37,10 +37,12 @@ def track_latest_windows(
 
     def advance(batch: DataFrame) -> None:
         def with_batch(stored: DataFrame) -> DataFrame:
-            known = current_bars(stored.select("ticker", F.inline("bars")).unionByName(batch))
-            latest = top_per_group(known, ["ticker"], [F.desc("bar_time")], length)
+            quoted = batch.select("ticker").distinct()
+            earlier = stored.join(quoted, "ticker", "left_semi").select("ticker", F.inline("bars"))
+            latest = top_per_group(current_bars(earlier.unionByName(batch)), ["ticker"], [F.desc("bar_time")], length)
             bar = F.struct("bar_time", "close_price", "loaded_at")
-            return latest.groupBy("ticker").agg(ordered_list(bar, "bar_time").alias("bars"))
+            updated = latest.groupBy("ticker").agg(ordered_list(bar, "bar_time").alias("bars"))
+            return stored.join(quoted, "ticker", "left_anti").unionByName(updated)
 
         windows.rewrite(batch, with_batch)
 
