@@ -1 +1 @@
-"""Readers and writers. Every path may be on any file system that the Spark session can reach."""
+"""Readers and writers. Paths may be local or on a shared file system or object store."""

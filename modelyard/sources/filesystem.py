@@ -1,5 +1,9 @@
 """Listing folders and handling small control files through the session's Hadoop file systems."""
 
+import re
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +39,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def for_tasks(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """An Arrow file system and the path within it, for Python tasks, which cannot reach Hadoop's."""
+    return FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", qualified(spark, path)), safe="/:@"))
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     system, location = _locate(spark, path)
