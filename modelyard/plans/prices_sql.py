@@ -1,8 +1,8 @@
 """What the queries of :mod:`modelyard.plans.prices` return, in DuckDB SQL."""
 
 CURRENT_BARS_SQL = r"""
-SELECT ticker, try_strptime(bar_date, ['%Y-%m-%d', '%m/%d/%Y', '%Y-%m-%d %H:%M:%S']) AS bar_time, close_price, loaded_at
-FROM price_bars
+SELECT ticker, bar_time, close_price, loaded_at
+FROM (SELECT *, try_strptime(bar_date, ['%Y-%m-%d', '%m/%d/%Y', '%Y-%m-%d %H:%M:%S']) AS bar_time FROM price_bars)
 WHERE regexp_full_match(bar_date, '\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?|\d\d?/\d\d?/\d{4}')
   AND bar_time IS NOT NULL AND isfinite(close_price)
 QUALIFY row_number() OVER (PARTITION BY ticker, bar_time ORDER BY loaded_at DESC, close_price DESC) = 1

@@ -10,7 +10,8 @@ from tests.helpers import sql_over
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = local_session(cores=4, settings={"spark.master": "local[4,2]"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
