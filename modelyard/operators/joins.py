@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from modelyard.functions.arrays import indexes
-from modelyard.runtime import materialize
+from modelyard.runtime import materialize, small_table
 
 ROWS_PER_SALT = 100_000
 # Only the most frequent keys are salted. Any other key holds less than 1/10,000 of the rows.
@@ -42,39 +42,48 @@ class LookupTable:
 
     Its uncompressed size is measured, not estimated. Within the session's broadcast limit it is
     broadcast. Beyond that, frequent keys of the other side are salted over as many tasks as they need.
+    A table with one row per key may name in ``rows_per_key`` a column that already counts the other side's
+    rows, which saves the pass that finds the frequent keys.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], rows_per_key: str | None = None):
         self.keys = list(keys)
+        self.rows_per_key = rows_per_key
         self.table = materialize(table)
         row_size = sum(_size_in_bytes(F.col(field.name), field.dataType) for field in table.schema)
         [(self.row_count, size)] = self.table.agg(F.count("*"), F.sum(row_size)).collect()
         self.size_in_bytes = size or 0
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+    def join(self, rows: DataFrame, how: str = "inner", costly: bool = False) -> DataFrame:
+        """Join ``rows`` to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+        Rows that are ``costly`` to compute are stored if they must be counted first, and not computed twice.
+        """
         if self.size_in_bytes <= broadcast_limit(rows.sparkSession):
             return rows.join(F.broadcast(self.table), self.keys, how)
 
         key_hash = F.xxhash64(*self.keys)
-        hot_keys = materialize(
-            rows.groupBy(key_hash.alias("_key"))
-            .agg(F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_salts"))
-            .where(F.col("_salts") > 1)
-            .orderBy(F.desc("_salts"), "_key")
-            .limit(MAX_HOT_KEYS)
-        )
+        if self.rows_per_key:
+            counts = self.table.select(key_hash.alias("_key"), F.col(self.rows_per_key).alias("count"))
+        else:
+            rows = materialize(rows) if costly else rows
+            counts = rows.groupBy(key_hash.alias("_key")).count()
+        needs = counts.select("_key", F.ceil(F.col("count") / ROWS_PER_SALT).cast("int").alias("_salts"))
+        hottest = needs.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), "_key").limit(MAX_HOT_KEYS).collect()
+        hot_keys = small_table(rows.sparkSession, hottest, "_key bigint, _salts int")
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
             marked = side.withColumn("_key", key_hash).join(F.broadcast(hot_keys), "_key", "left")
             return marked.select(*side.columns, salt.alias("_salt"))
 
-        salts = F.coalesce("_salts", F.lit(1))
-        scattered = salted(rows, F.pmod(F.hash(*rows.columns), salts))
-        copied = salted(self.table, F.explode(indexes(salts)))
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        scattered = salted(rows, F.coalesce(F.pmod(F.hash(*hashable), "_salts"), F.lit(0)))
+        copied = salted(self.table, F.explode(indexes(F.coalesce("_salts", F.lit(1)))))
         return scattered.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", costly: bool = False
+) -> DataFrame:
     """Join ``rows`` to a :class:`LookupTable` that is used only once."""
-    return LookupTable(table, keys).join(rows, how)
+    return LookupTable(table, keys).join(rows, how, costly)

@@ -45,21 +45,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a raw table with its declared schema.
+def spread_over_cores(table: DataFrame, path: str) -> DataFrame:
+    """Prepare the table read from ``path`` for work that is heavy per row.
 
-    Ask for ``spread`` before work that is heavy per row. A table with too few row groups to occupy all
-    cores is then dealt out over them; any larger table is read as it is, without a shuffle.
+    A table with too few row groups to occupy all cores is dealt out over them. Any larger table is left as
+    it is, without a shuffle.
     """
-    path = table_path(data_dir, name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    few_files = spread and len(table.inputFiles()) < cores
-    if few_files and filesystem.total_bytes(spark, path) < cores * ROW_GROUP_BYTES:
+    if len(table.inputFiles()) < cores and filesystem.total_bytes(spark, path) < cores * ROW_GROUP_BYTES:
         return table.repartition(cores)
     return table
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a raw table with its declared schema. For ``spread``, see :func:`spread_over_cores`."""
+    path = table_path(data_dir, name)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spread_over_cores(table, path) if spread else table
+
+
 def read_requests(spark: SparkSession, data_dir: str, tool: str, spread: bool = False) -> DataFrame:
     """The requests that users made of one tool."""
     return read_table(spark, data_dir, "tool_requests", spread).where(F.col("tool") == tool)
