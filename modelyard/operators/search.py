@@ -27,7 +27,8 @@ def _postings(documents: DataFrame, keys: Sequence[str], terms: DataFrame) -> tu
     occurrences = documents.select(*keys, evaluated_once(tokens=tokens("text"))).select(
         *keys, F.size("tokens").alias("length"), F.explode(F.array_append("tokens", EVERY_DOCUMENT)).alias("term")
     )
-    counts = materialize(lookup(occurrences, wanted, ["term"], "left_semi").groupBy(*keys, "length", "term").count())
+    relevant = lookup(occurrences, wanted, ["term"], "left_semi", costly=True)
+    counts = materialize(relevant.groupBy(*keys, "length", "term").count())
     is_document = F.col("term") == EVERY_DOCUMENT
     document_count, mean_length = counts.where(is_document).agg(F.count("*"), F.avg("length")).first()
     damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / (mean_length or 1.0))

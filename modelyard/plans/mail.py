@@ -5,19 +5,23 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.mail import NEW_TASK_STATUS, NO_SUBJECT, header_value, is_unread, task_json, without_unread
 from modelyard.runtime import scratch_path
-from modelyard.sources.stored_table import StoredTable, by_period
+from modelyard.sources.stored_table import StoredTable, by_both, by_hash, by_period
 from modelyard.sources.tables import SCHEMAS, read_table
 
 TASK_DATABASE = "tasks"
+ID_BUCKETS = 2
 TASK_SCHEMA = (
     "msg_id string, mailbox string, received_at timestamp_ntz, subject string, status string, "
     "task_json string, run_no int"
 )
 
 
-def mail_table(spark: SparkSession, root: str, schema: str) -> StoredTable:
-    """A stored table of messages. A redelivery repeats ``received_at``, so it is looked for in that month alone."""
-    return StoredTable(spark, root, schema, by_period("received_at"))
+def mail_table(spark: SparkSession, root: str, schema: str, id_buckets: int = ID_BUCKETS) -> StoredTable:
+    """A stored table of messages, partitioned by month and by a hash of the id. A large one needs more buckets.
+
+    A redelivery repeats ``received_at``, so it is looked for in one bucket of that month alone.
+    """
+    return StoredTable(spark, root, schema, by_both(by_period("received_at"), by_hash("msg_id", id_buckets)))
 
 
 def tasks_for(messages: DataFrame, run_no: int, database_id: str = TASK_DATABASE) -> DataFrame:
@@ -32,9 +36,10 @@ def tasks_for(messages: DataFrame, run_no: int, database_id: str = TASK_DATABASE
 class Mailbox:
     """Stored ``messages``, one per id, and the ``tasks`` that polls have made of them."""
 
-    def __init__(self, spark: SparkSession, state_dir: str):
-        self.messages = mail_table(spark, f"{state_dir}/messages", f"{SCHEMAS['mail_messages']}, has_task boolean")
-        self.tasks = mail_table(spark, f"{state_dir}/tasks", TASK_SCHEMA)
+    def __init__(self, spark: SparkSession, state_dir: str, id_buckets: int = ID_BUCKETS):
+        schema = f"{SCHEMAS['mail_messages']}, has_task boolean"
+        self.messages = mail_table(spark, f"{state_dir}/messages", schema, id_buckets)
+        self.tasks = mail_table(spark, f"{state_dir}/tasks", TASK_SCHEMA, id_buckets)
 
     def receive(self, deliveries: DataFrame) -> None:
         """Store the messages that are new. A redelivery does not make a message unread again."""
@@ -55,9 +60,9 @@ class Mailbox:
         return found
 
 
-def run_mailbox_poll(deliveries: DataFrame, state_dir: str) -> DataFrame:
+def run_mailbox_poll(deliveries: DataFrame, state_dir: str, id_buckets: int = ID_BUCKETS) -> DataFrame:
     """Merge deliveries into the stored :class:`Mailbox`, poll it, and return its messages."""
-    mailbox = Mailbox(deliveries.sparkSession, state_dir)
+    mailbox = Mailbox(deliveries.sparkSession, state_dir, id_buckets)
     mailbox.receive(deliveries)
     mailbox.poll()
     return mailbox.messages.read()

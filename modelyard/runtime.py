@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,16 @@ def materialize_columns(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table at hand for the length of a block. Its lineage stays, so a lost executor costs only time."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A table of a few rows that the session holds, such as a training log. It needs no Python task."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

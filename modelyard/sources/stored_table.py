@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from modelyard.runtime import small_table
+from modelyard.runtime import materialize, small_table
 from modelyard.sources import filesystem
 from modelyard.sources.releases import Release, find_release, new_release
 
@@ -15,6 +15,8 @@ Layout = dict[str, list[int]]
 
 # A partition that appends have spread over this many releases is gathered into the next one.
 MAX_APPENDS = 32
+# Only partitions with rows exist, so a small table pays nothing for this many.
+HASH_PARTITIONS = 1024
 
 
 def by_period(time: str, unit: str = "month") -> Column:
@@ -28,6 +30,11 @@ def by_hash(key: str, partitions: int) -> Column:
     return F.pmod(F.xxhash64(key), partitions)
 
 
+def by_both(first: Column, second: Column) -> Column:
+    """Partition by two expressions at once."""
+    return F.concat_ws("-", first, second)
+
+
 def by_id_range(key: str, ids_per_range: int, partitions: int = 4096) -> Column:
     """Partition by ranges of an id, so that ids given out at about the same time lie together."""
     return F.pmod(F.floor(F.col(key) / ids_per_range), partitions)
@@ -66,9 +73,19 @@ class StoredTable:
         touched = self._touched(layout, near)
         self._commit(layout, touched, update(self._rows(touched)))
 
-    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert: let ``resolve`` pick one row per key from the stored rows and the new ones."""
-        self.rewrite(rows, lambda stored: resolve(stored.unionByName(rows)))
+    def changes(self, rows: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``resolve``, which picks one row per key, would take from ``rows`` in place of what is stored."""
+        rivals = self.read(near=rows).join(rows.select(*keys).distinct(), list(keys), "left_semi")
+        return materialize(resolve(rivals.unionByName(rows)).select(rivals.columns).subtract(rivals))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put ``rows`` in place of the stored rows with their ``keys``. Without rows, nothing is written."""
+        if not rows.isEmpty():
+            self.replace(rows.select(*keys), rows)
+
+    def merge(self, rows: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Store the :meth:`changes`. Partitions in which the rows change nothing are left as they are."""
+        self.upsert(self.changes(rows, keys, resolve), keys)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows that match a row of ``keys``."""

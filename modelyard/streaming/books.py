@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from modelyard.functions.text import or_empty
 from modelyard.models.encoders import TextEncoder, hashing_encoder
 from modelyard.plans.books import CHUNK_SCHEMA, PAGE_KEY, current_pages, index_pages
+from modelyard.runtime import cached
 from modelyard.sources.stored_table import StoredTable, by_id_range
 from modelyard.sources.tables import SCHEMAS
-from modelyard.streaming.feeds import cached, catch_up
+from modelyard.streaming.feeds import catch_up
 
 
 def _changed_books(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def _changed_books(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def maintain_book_index(
-    extractions: DataFrame, state_dir: str, encoder: TextEncoder = hashing_encoder, books_per_range: int = 256
+    extractions: DataFrame, state_dir: str, encoder: TextEncoder = hashing_encoder, books_per_range: int = 32
 ) -> DataFrame:
     """Upsert a stream of extractions into ``pages``, rebuild the ``chunks`` of changed books, and return them all."""
     spark, partition = extractions.sparkSession, by_id_range("book_id", books_per_range)
@@ -33,7 +34,7 @@ def maintain_book_index(
         with cached(_changed_books(stored, batch)) as changed:
             whole_books = current_pages(stored.unionByName(batch).join(changed, "book_id", "left_semi"))
             chunks.replace(changed, index_pages(whole_books, encoder))
-        pages.merge(batch, current_pages)
+        pages.merge(batch, PAGE_KEY, current_pages)
 
     catch_up(extractions, state_dir, update)
     return chunks.read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.mail import is_unread
 from modelyard.operators.action_values import STEP_KEY, win_rates
-from modelyard.sources.stored_table import StoredTable, by_hash
+from modelyard.sources.stored_table import HASH_PARTITIONS, StoredTable, by_hash
 from modelyard.streaming.feeds import catch_up
 
 
@@ -20,14 +20,14 @@ def _keep_current(counts: DataFrame, key: str, state_dir: str, partitions: int)
     return stored.read()
 
 
-def count_unread(messages: DataFrame, state_dir: str, partitions: int = 8) -> DataFrame:
+def count_unread(messages: DataFrame, state_dir: str, partitions: int = HASH_PARTITIONS) -> DataFrame:
     """Update and return each mailbox's ``n_messages`` and ``n_unread`` from a stream of deliveries."""
     distinct = messages.select("msg_id", "mailbox", is_unread("label_ids").alias("unread")).dropDuplicates(["msg_id"])
     counts = distinct.groupBy("mailbox").agg(F.count("*").alias("n_messages"), F.count_if("unread").alias("n_unread"))
     return _keep_current(counts, "mailbox", state_dir, partitions)
 
 
-def track_win_rates(steps: DataFrame, state_dir: str, partitions: int = 8) -> DataFrame:
+def track_win_rates(steps: DataFrame, state_dir: str, partitions: int = HASH_PARTITIONS) -> DataFrame:
     """Update and return each map's finished episodes and win rate. Only steps that end an episode are remembered."""
     finishes = steps.where(F.col("is_terminal") | F.col("is_truncated")).select(*STEP_KEY, "map_id", "reward")
     counts = win_rates(finishes.dropDuplicates(list(STEP_KEY)), "map_id", "n_finished")

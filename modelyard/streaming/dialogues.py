@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from modelyard.plans.dialogues import kept_turns, transcripts
+from modelyard.plans.dialogues import TURN_KEY, kept_turns, transcripts
 from modelyard.sources.stored_table import StoredTable, by_id_range
 from modelyard.sources.tables import SCHEMAS
 from modelyard.streaming.feeds import catch_up
@@ -10,16 +10,19 @@ from modelyard.streaming.feeds import catch_up
 TRANSCRIPT_SCHEMA = "conv_id bigint, n_turns bigint, transcript string"
 
 
-def maintain_transcripts(logged: DataFrame, state_dir: str, conversations_per_range: int = 65_536) -> DataFrame:
+def maintain_transcripts(logged: DataFrame, state_dir: str, conversations_per_range: int = 1024) -> DataFrame:
     """Upsert a stream of turns into ``turns``, rewrite the ``transcripts`` they belong to, and return them all."""
     spark, partition = logged.sparkSession, by_id_range("conv_id", conversations_per_range)
     turns = StoredTable(spark, f"{state_dir}/turns", SCHEMAS["conversations"], partition)
     written = StoredTable(spark, f"{state_dir}/transcripts", TRANSCRIPT_SCHEMA, partition)
 
     def update(batch: DataFrame) -> None:
-        turns.merge(batch, kept_turns)
-        active = batch.select("conv_id").distinct()
-        written.replace(active, transcripts(turns.read(near=batch).join(active, "conv_id", "left_semi")))
+        changes = turns.changes(batch, TURN_KEY, kept_turns)
+        active = changes.select("conv_id").distinct()
+        earlier = turns.read(near=changes).join(active, "conv_id", "left_semi")
+        # Transcripts go first: until the turns are stored too, a repeated batch finds the same changes.
+        written.replace(active, transcripts(kept_turns(earlier.unionByName(changes))))
+        turns.upsert(changes, TURN_KEY)
 
     catch_up(logged, state_dir, update)
     return written.read()

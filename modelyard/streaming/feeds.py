@@ -1,10 +1,10 @@
 """Reading a folder of arriving files as a stream, and running a stream until it has caught up."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from modelyard.runtime import cached
 from modelyard.sources.tables import SCHEMAS
 
 
@@ -16,16 +16,6 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return reader.parquet(folder)
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a table at hand for the length of one batch. Its lineage stays, so a lost executor costs only time."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def catch_up(stream: DataFrame, state_dir: str, handle: Callable[[DataFrame], None], mode: str = "append") -> None:
     """Pass everything that is waiting to ``handle``, batch by batch, and stop.
 

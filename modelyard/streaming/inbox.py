@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.plans.mail import TASK_DATABASE, TASK_SCHEMA, mail_table, tasks_for
-from modelyard.streaming.feeds import cached, catch_up
+from modelyard.functions.mail import is_unread
+from modelyard.plans.mail import ID_BUCKETS, TASK_DATABASE, TASK_SCHEMA, mail_table, tasks_for
+from modelyard.runtime import cached
+from modelyard.streaming.feeds import catch_up
 
 
 class Inbox:
@@ -13,17 +15,20 @@ class Inbox:
     messages that have a task already, so the restart doubles nothing, and neither does a late redelivery.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, database_id: str = TASK_DATABASE):
+    def __init__(
+        self, spark: SparkSession, state_dir: str, database_id: str = TASK_DATABASE, id_buckets: int = ID_BUCKETS
+    ):
         self.state_dir, self.database_id = state_dir, database_id
-        self.tasks = mail_table(spark, f"{state_dir}/tasks", TASK_SCHEMA)
-        self.done = mail_table(spark, f"{state_dir}/done", "msg_id string, received_at timestamp_ntz")
+        self.tasks = mail_table(spark, f"{state_dir}/tasks", TASK_SCHEMA, id_buckets)
+        self.done = mail_table(spark, f"{state_dir}/done", "msg_id string, received_at timestamp_ntz", id_buckets)
 
     def poll(self, messages: DataFrame, run_no: int = 1) -> DataFrame:
         """Handle all waiting mail of a stream, stop, and return the task table."""
 
         def handle(batch: DataFrame) -> None:
             tasks = tasks_for(batch, run_no, self.database_id)
-            with cached(tasks.join(self.done.read(near=batch), "msg_id", "left_anti")) as pending:
+            done = self.done.read(near=batch.where(is_unread("label_ids")))
+            with cached(tasks.join(done, "msg_id", "left_anti")) as pending:
                 self.tasks.insert_missing(pending, ["msg_id"])
                 self.acknowledge(pending)
 
@@ -35,6 +40,8 @@ class Inbox:
         self.done.append(tasks)
 
 
-def poll_inbox(messages: DataFrame, state_dir: str, run_no: int = 1, database_id: str = TASK_DATABASE) -> DataFrame:
+def poll_inbox(
+    messages: DataFrame, state_dir: str, run_no: int = 1, database_id: str = TASK_DATABASE, id_buckets: int = ID_BUCKETS
+) -> DataFrame:
     """Make a task of every unread message that is waiting in a stream and has none yet, and return all tasks."""
-    return Inbox(messages.sparkSession, state_dir, database_id).poll(messages, run_no)
+    return Inbox(messages.sparkSession, state_dir, database_id, id_buckets).poll(messages, run_no)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import ordered_list
 from modelyard.operators.ordering import top_per_group
-from modelyard.operators.prices import BAR_SCHEMA, current_bars, valid_bars
+from modelyard.operators.prices import BAR_KEY, BAR_SCHEMA, current_bars, valid_bars
 from modelyard.operators.timeseries import WINDOW_LENGTH
-from modelyard.sources.stored_table import StoredTable, by_hash, by_period
+from modelyard.runtime import materialize
+from modelyard.sources.stored_table import HASH_PARTITIONS, StoredTable, by_both, by_hash, by_period
 from modelyard.streaming.feeds import catch_up
 
 WINDOW_SCHEMA = (
@@ -15,19 +16,21 @@ WINDOW_SCHEMA = (
 )
 
 
-def upsert_prices(bars: DataFrame, state_dir: str, period: str = "month") -> DataFrame:
+def upsert_prices(bars: DataFrame, state_dir: str, period: str = "month", ticker_buckets: int = 8) -> DataFrame:
     """Merge a stream of raw bars into the stored table ``prices``, and return that table.
 
     The version issued last wins whenever it arrives, so no bar is too late and a replay changes nothing.
-    A batch rewrites only the periods that it has bars for; a dense feed should use 'day'.
+    The table is partitioned by period and by a hash of the ticker, and a batch rewrites only the partitions in
+    which it changes a bar. A large feed should start out with 'day' and more buckets.
     """
-    prices = StoredTable(bars.sparkSession, f"{state_dir}/prices", BAR_SCHEMA, by_period("bar_time", period))
-    catch_up(valid_bars(bars), state_dir, lambda batch: prices.merge(batch, current_bars))
+    partition = by_both(by_period("bar_time", period), by_hash("ticker", ticker_buckets))
+    prices = StoredTable(bars.sparkSession, f"{state_dir}/prices", BAR_SCHEMA, partition)
+    catch_up(valid_bars(bars), state_dir, lambda batch: prices.merge(batch, BAR_KEY, current_bars))
     return prices.read()
 
 
 def track_latest_windows(
-    bars: DataFrame, state_dir: str, length: int = WINDOW_LENGTH, partitions: int = 8
+    bars: DataFrame, state_dir: str, length: int = WINDOW_LENGTH, partitions: int = HASH_PARTITIONS
 ) -> DataFrame:
     """Keep each ticker's latest ``length`` closes, and return them with their first and last time.
 
@@ -36,15 +39,12 @@ def track_latest_windows(
     windows = StoredTable(bars.sparkSession, f"{state_dir}/windows", WINDOW_SCHEMA, by_hash("ticker", partitions))
 
     def advance(batch: DataFrame) -> None:
-        def with_batch(stored: DataFrame) -> DataFrame:
-            quoted = batch.select("ticker").distinct()
-            earlier = stored.join(quoted, "ticker", "left_semi").select("ticker", F.inline("bars"))
-            latest = top_per_group(current_bars(earlier.unionByName(batch)), ["ticker"], [F.desc("bar_time")], length)
-            bar = F.struct("bar_time", "close_price", "loaded_at")
-            updated = latest.groupBy("ticker").agg(ordered_list(bar, "bar_time").alias("bars"))
-            return stored.join(quoted, "ticker", "left_anti").unionByName(updated)
-
-        windows.rewrite(batch, with_batch)
+        stored = windows.read(near=batch).join(batch.select("ticker").distinct(), "ticker", "left_semi")
+        versions = stored.select("ticker", F.inline("bars")).unionByName(batch)
+        latest = top_per_group(current_bars(versions), ["ticker"], [F.desc("bar_time")], length)
+        bar = F.struct("bar_time", "close_price", "loaded_at")
+        updated = latest.groupBy("ticker").agg(ordered_list(bar, "bar_time").alias("bars"))
+        windows.upsert(materialize(updated.subtract(stored)), ["ticker"])
 
     catch_up(valid_bars(bars), state_dir, advance)
     return windows.read().select(

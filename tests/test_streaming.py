@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -141,3 +142,15 @@ def test_a_second_poll_finds_nothing_even_after_a_redelivery(spark, tmp_path):
         stored = mailbox.messages.read().select("msg_id", "label_ids", "has_task")
         assert rows_of(stored) == [("1", ["A"], True), ("2", None, False)]
         assert mailbox.tasks.read().count() == 1
+
+
+def test_repeats_rewrite_nothing_and_corrections_little(spark, deliver, tmp_path):
+    def rows_written():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("state/prices/*/rows/*/*.parquet"))
+
+    bars = [bar(f"T{n}", f"{month}/{day}/2024", 1.0, FEB) for n in range(24) for month in (1, 2, 3) for day in (1, 2)]
+    stored = deliver(upsert_prices, "price_bars", bars)
+    assert deliver(upsert_prices, "price_bars", [*bars[::2], bar("T1", "1/1/2024", 5.0, JAN)]) == stored
+    assert rows_written() == len(bars)
+    deliver(upsert_prices, "price_bars", [*bars, bar("T1", "1/1/2024", 5.0, DEC)])
+    assert len(bars) < rows_written() < 1.1 * len(bars)
