@@ -6,13 +6,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from modelyard.models.training import TrainingSet, product_sums, solve_least_squares
-from modelyard.operators.timeseries import LagWindows, unpack_windows
+from modelyard.operators.timeseries import WINDOWS_PER_SEGMENT, LagWindows, unpack_windows
 
 RIDGE = 1e-3
 # Directions of the inputs that are this much weaker than the strongest are rounding noise.
 RANK_TOLERANCE = 1e-11
+FACTORS_PER_FOLD = 256
+SPLITS = ("train", "test")
 
 
 @dataclass(frozen=True)
@@ -44,39 +47,59 @@ class Autoregression:
         return {"output": (inputs * self.coefficients).sum(axis=1) + self.intercept}
 
 
+def _fold_factors(batches: Iterator[pa.RecordBatch], width: int) -> dict[str, tuple[int, np.ndarray]]:
+    """Per split: the number of windows behind the given triangular factors, and one factor for all of them."""
+    folded = dict.fromkeys(SPLITS, (0, np.zeros((width, width))))
+    for part in (row for batch in batches for row in batch.to_pylist()):
+        (count, factor), other = folded[part["split"]], np.zeros((width, width))
+        other[np.triu_indices(width)] = np.frombuffer(part["factor"])
+        folded[part["split"]] = count + part["n"], np.linalg.qr(np.vstack([factor, other]), "r") if count else other
+    return folded
+
+
+def _factor_row(key: dict[str, pa.Array], part: int, split: str, count: int, factor: np.ndarray) -> pa.RecordBatch:
+    width = factor.shape[1]
+    triangle = np.pad(factor, ((0, width - len(factor)), (0, 0)))[np.triu_indices(width)]
+    return pa.record_batch({**key, "part": [part], "split": [split], "n": [count], "factor": [triangle.tobytes()]})
+
+
 def fit_per_series(windows: LagWindows) -> DataFrame:
     """A least-squares model for each series with training windows, and its error on both splits.
 
-    Each segment is reduced to the triangular factor of its windows, which preserves all sums of squares.
-    A series' factors are then folded into one, a few at a time, so no task ever holds a whole series.
+    Each segment is reduced to the triangular factor of its windows, which preserves all sums of squares. A series'
+    factors are folded into one in a tree, so no task sees more than a few hundred of them.
     """
-    key, length = windows.key, windows.length
+    key, length, width = windows.key, windows.length, windows.length + 2
     key_field = f"{key} {windows.segments.schema[key].dataType.simpleString()}"
+    factor_fields = f"{key_field}, part bigint, split string, n bigint, factor binary"
 
     def reduce_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(len(batch)):
-                for split in ("train", "test"):
-                    for run in unpack_windows(batch[split][at : at + 1], length):
-                        factor = np.linalg.qr(np.column_stack([np.ones(len(run)), run]), mode="r")
-                        fields = {"split": [split], "n": [len(run)], "factor": [factor.tobytes()]}
-                        yield pa.record_batch({key: batch[key][at : at + 1], **fields})
+        for segment in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+            for split in SPLITS:
+                for run in unpack_windows(segment[split], length):
+                    factor = np.linalg.qr(np.column_stack([np.ones(len(run)), run]), mode="r")
+                    yield _factor_row({key: segment[key]}, segment["part"][0].as_py(), split, len(run), factor)
+
+    def fold(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, (count, factor) in _fold_factors(batches, width).items():
+            if count:
+                yield _factor_row({key: pa.array(group[:1])}, group[1].as_py(), split, count, factor)
 
     def solve(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors = dict.fromkeys(("train", "test"), np.empty((0, length + 2)))
-        counts = dict.fromkeys(factors, 0)
-        for part in (row for batch in batches for row in batch.to_pylist()):
-            stacked = np.vstack([factors[part["split"]], np.frombuffer(part["factor"]).reshape(-1, length + 2)])
-            factors[part["split"]] = np.linalg.qr(stacked, mode="r") if len(stacked) > length + 2 else stacked
-            counts[part["split"]] += part["n"]
-        if counts["train"]:
-            model = np.linalg.lstsq(factors["train"][:, :-1], factors["train"][:, -1], rcond=RANK_TOLERANCE)[0]
-            fields = {"n_train": [counts["train"]], "intercept": model[:1], "coefficients": [model[1:]]}
-            for split, factor in factors.items():
+        folded = _fold_factors(batches, width)
+        train_count, training = folded["train"]
+        if train_count:
+            model = np.linalg.lstsq(training[:, :-1], training[:, -1], rcond=RANK_TOLERANCE)[0]
+            fields = {"n_train": [train_count], "intercept": model[:1], "coefficients": [model[1:]]}
+            for split, (count, factor) in folded.items():
                 squares = np.sum((factor[:, :-1] @ model - factor[:, -1]) ** 2)
-                fields[f"{split}_mse"] = pa.array([squares / counts[split] if counts[split] else None], pa.float64())
+                fields[f"{split}_mse"] = pa.array([squares / count if count else None], pa.float64())
             yield pa.record_batch({key: pa.array(group), **fields})
 
-    factors = windows.runs().mapInArrow(reduce_segments, f"{key_field}, split string, n bigint, factor binary")
+    runs = windows.runs().withColumn("part", F.floor(F.col("first_window") / WINDOWS_PER_SEGMENT))
+    factors, [last_part] = runs.mapInArrow(reduce_segments, factor_fields), runs.agg(F.max("part")).first()
+    while last_part := (last_part or 0) // FACTORS_PER_FOLD:
+        coarser = factors.withColumn("part", F.floor(F.col("part") / FACTORS_PER_FOLD))
+        factors = coarser.groupBy(key, "part").applyInArrow(fold, factor_fields)
     fitted = "n_train bigint, intercept double, coefficients array<double>, train_mse double, test_mse double"
     return factors.groupBy(key).applyInArrow(solve, f"{key_field}, {fitted}")
