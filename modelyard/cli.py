@@ -3,9 +3,10 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pkgutil import resolve_name
-from typing import Any, get_origin
+from types import ModuleType, UnionType
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,16 +70,16 @@ STREAMS = {
 SAVED_MODELS = (AuthorshipClassifier, ShapeGenerator)
 
 
-def commands() -> dict[str, Callable]:
+def commands(subjects: Sequence[ModuleType] = SUBJECTS, streams: Iterable[Callable] = STREAMS) -> dict[str, Callable]:
     """Every job (``run_...``), query (``(spark, data_dir)``) and stream, by the name of its subcommand."""
     batch = [
         function
-        for subject in SUBJECTS
+        for subject in subjects
         for name, function in inspect.getmembers(subject, inspect.isfunction)
         if function.__module__ == subject.__name__ and not name.startswith(("_", "read_"))
         if name.startswith("run_") or "data_dir" in inspect.signature(function).parameters
     ]
-    return {function.__name__.replace("_", "-"): function for function in (*batch, *STREAMS)}
+    return {function.__name__.replace("_", "-"): function for function in (*batch, *streams)}
 
 
 def _option_for(parameter: inspect.Parameter) -> dict[str, Any] | None:
@@ -86,8 +87,10 @@ def _option_for(parameter: inspect.Parameter) -> dict[str, Any] | None:
     kind = parameter.annotation
     if kind is bool:
         return {"action": argparse.BooleanOptionalAction}
-    if kind in (str, int, int | None):
-        return {"type": str if kind is str else int}
+    if get_origin(kind) is UnionType:
+        kind, _ = get_args(kind)
+    if kind in (str, int, float):
+        return {"type": kind}
     if kind is DataFrame:
         return {"metavar": "PARQUET", "help": "a Parquet file or folder"}
     if kind in SAVED_MODELS:
@@ -99,10 +102,10 @@ def _option_for(parameter: inspect.Parameter) -> dict[str, Any] | None:
     return None
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="modelyard", description="Run a Spark job, stream or query.")
     subcommands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for name, function in commands().items():
+    for name, function in available.items():
         description = inspect.getdoc(function)
         command = subcommands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(function=function)
@@ -128,9 +131,9 @@ def _call(spark: SparkSession, function: Callable, options: Mapping[str, Any]) -
     return function(**arguments)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one subcommand, and save its resulting table or show the first rows."""
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the ``available`` subcommands, and save its resulting table or show the first rows."""
+    options = vars(_parser(available or commands()).parse_args(argv))
     function, destination = options.pop("function"), options.pop("save")
     result = _call(build_session(f"modelyard {function.__name__}"), function, options)
     if isinstance(result, DataFrame) and destination:

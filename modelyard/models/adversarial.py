@@ -5,43 +5,42 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.random import default_rng
 from pyspark.sql import DataFrame
 
 from modelyard.functions.images import MAX_INK, PIXEL_DEVIATION, PIXEL_MEAN, PIXELS
 from modelyard.functions.matrices import to_matrix
 from modelyard.functions.randomness import DEFAULT_SEED
 from modelyard.models.networks import DenseNetwork, sigmoid, split_weights
-from modelyard.models.training import Adam, Shards, minibatches, product_sums
+from modelyard.models.training import SHARDS, Adam, Shards, descend
 
 NOISE_SIZE = 100
-GENERATOR_SIZES = (NOISE_SIZE, 2 * NOISE_SIZE, PIXELS)
+GENERATOR_SIZES = (NOISE_SIZE, 128, 256, PIXELS)
 DISCRIMINATOR_SIZES = (PIXELS, 128, 50, 1)
 
 EPOCHS = 10
-BATCH_SIZE = 128
+BATCH_SIZE = 16
+IMAGES_PER_LOAD = 512
 LEARNING_RATE = 0.002
+MOMENTUM = 0.5
 # The discriminator sees all images through this much noise, so that it cannot win by their sharpness alone
 # (Sønderby et al., 2017).
-INSTANCE_NOISE = 0.5
-# The log-odds of ink that lie between paper and a full stroke in a new generator.
-START_CONTRAST = 10.0
+INSTANCE_NOISE = 0.3
+# Each real image also pulls the nearest of so many generated ones towards itself (Li and Malik, 2018). With the
+# discriminator alone, a few hundred steps end in one blurred shape for all noise.
+COVERAGE_DRAWS = 128
+COVERAGE_WEIGHT = 0.15
+# A new generator responds strongly to a few noise values, so that the draws cover all that it can make.
+ACTIVE_NOISE, START_GAIN = 6, 12.0
 
 
-def _starting_generator(images: Shards) -> DenseNetwork:
-    """A generator that spreads its noise around the mean image along the images' principal components.
-
-    From random weights, a few epochs end in one blurred shape for all noise.
-    """
-
-    def measure(batch: pa.RecordBatch) -> np.ndarray:
-        return product_sums(to_matrix(batch["pixels"]) / MAX_INK, np.empty((len(batch), 0)))
-
-    moments = images.sum_batches(measure) / images.row_count
-    mean = moments[-1, :-1]
-    variances, directions = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean))
-    components = START_CONTRAST * (directions * np.sqrt(variances.clip(min=0))).T[-NOISE_SIZE:]
-    both_signs = np.hstack([np.eye(NOISE_SIZE), -np.eye(NOISE_SIZE)])
-    return DenseNetwork.from_layers([(both_signs, 0.0), (both_signs.T @ components, START_CONTRAST * (mean - 0.5))])
+def _starting_generator(images: Shards, rng: np.random.Generator) -> DenseNetwork:
+    """Random weights that vary the mean image."""
+    ink = images.sum_batches(lambda batch: to_matrix(batch["pixels"]).sum(axis=0)) / (MAX_INK * images.row_count)
+    generator, ink = DenseNetwork.random(GENERATOR_SIZES, rng), ink.clip(0.02, 0.98)
+    generator.layers[0][0][:] *= START_GAIN * (np.arange(NOISE_SIZE) < ACTIVE_NOISE)[:, None]
+    generator.layers[-1][1][:] = np.log(ink / (1 - ink))
+    return generator
 
 
 @dataclass(frozen=True)
@@ -53,35 +52,39 @@ class AdversarialPair:
 
     @classmethod
     def train(
-        cls, images: DataFrame, key: str, epochs: int = EPOCHS, seed: int = DEFAULT_SEED
+        cls, images: DataFrame, key: str, epochs: int = EPOCHS, shard_count: int = SHARDS, seed: int = DEFAULT_SEED
     ) -> Iterator[tuple["AdversarialPair", list[float]]]:
         """Train on raw ``pixels``. After each epoch, yield the pair and its generator and discriminator loss."""
-        shards = Shards(images.select(key, "pixels"), [key], min_rows=8 * BATCH_SIZE, load_rows=32768)
-        start = cls(_starting_generator(shards), DenseNetwork.random(DISCRIMINATOR_SIZES, np.random.default_rng(seed)))
+        shards, rng = Shards(images.select(key, "pixels"), [key], IMAGES_PER_LOAD, shard_count), default_rng(seed)
+        starts = (_starting_generator(shards, rng), DenseNetwork.random(DISCRIMINATOR_SIZES, rng))
+        optimizer = Adam(np.concatenate([start.weights for start in starts], dtype=np.float32), LEARNING_RATE, MOMENTUM)
 
-        def train_shard(shard: pa.Table, weights: np.ndarray, rng: np.random.Generator) -> tuple[int, np.ndarray]:
-            pair = cls(*split_weights(weights, GENERATOR_SIZES, DISCRIMINATOR_SIZES))
-            return len(shard), pair._compete(to_matrix(shard["pixels"], np.float32) / MAX_INK, rng)
+        def compete(shard: pa.Table, local: Adam, rng: np.random.Generator) -> tuple[int, np.ndarray]:
+            pair = cls(*split_weights(local.weights, GENERATOR_SIZES, DISCRIMINATOR_SIZES))
+            real = to_matrix(shard["pixels"], np.float32) / MAX_INK
+            return descend(real, lambda batch: pair._losses_and_gradient(batch, rng), local, BATCH_SIZE, rng)
 
-        weights = np.concatenate([start.generator.weights, start.discriminator.weights], dtype=np.float32)
         for epoch in range(epochs):
-            weights, losses = shards.average_epoch(train_shard, weights, epoch, seed)
-            yield cls(*split_weights(weights, GENERATOR_SIZES, DISCRIMINATOR_SIZES)), losses
-
-    def _compete(self, real: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-        """Update both networks in turn on each batch of real images, and return their mean losses."""
-        generator_optimizer = Adam(self.generator.weights, LEARNING_RATE)
-        discriminator_optimizer = Adam(self.discriminator.weights, LEARNING_RATE)
-        loss_sums = np.zeros(2)
-        for batch in minibatches(len(real), BATCH_SIZE, rng):
-            noise = rng.standard_normal((len(batch), NOISE_SIZE), dtype=np.float32)
-            haze = INSTANCE_NOISE * rng.standard_normal((len(batch), PIXELS), dtype=np.float32)
-            generator_loss, gradient = self.generator_loss(noise, haze)
-            generator_optimizer.step(gradient)
-            discriminator_loss, gradient = self.discriminator_loss(real[batch] + haze, self.draw(noise) + haze)
-            discriminator_optimizer.step(gradient)
-            loss_sums += len(batch) * np.array([generator_loss, discriminator_loss])
-        return loss_sums / len(real)
+            losses = shards.train_epoch(compete, optimizer, epoch, seed)
+            yield cls(*split_weights(optimizer.weights.copy(), GENERATOR_SIZES, DISCRIMINATOR_SIZES)), losses
+
+    def _losses_and_gradient(self, real: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """Both adversarial losses on a batch of real images, and what each network should move against."""
+        noise = rng.standard_normal((COVERAGE_DRAWS, NOISE_SIZE), dtype=np.float32)
+        haze = INSTANCE_NOISE * rng.standard_normal(real.shape, dtype=np.float32)
+        generator_loss, fooling = self.generator_loss(noise[: len(real)], haze)
+        discriminator_loss, telling = self.discriminator_loss(real + haze, self.draw(noise[: len(real)]) + haze)
+        covering = COVERAGE_WEIGHT * self.coverage_loss(noise, real)[1]
+        return np.array([generator_loss, discriminator_loss]), np.concatenate([fooling + covering, telling])
+
+    def coverage_loss(self, noise: np.ndarray, real: np.ndarray) -> tuple[float, np.ndarray]:
+        """The cross-entropy of each real image under its nearest draw, and the gradient at the generator's weights."""
+        values = self.generator.forward(noise)
+        drawn = sigmoid(values[-1])
+        nearest = (np.square(drawn).sum(axis=1) - 2 * real @ drawn.T).argmin(axis=1)
+        values = [layer[nearest] for layer in values]
+        loss = np.sum(np.logaddexp(0, values[-1]) - real * values[-1]) / len(real)
+        return float(loss), self.generator.backward(values, (drawn[nearest] - real) / len(real))[0]
 
     def draw(self, noise: np.ndarray) -> np.ndarray:
         """One image per row of noise, with pixels from 0 to 1."""

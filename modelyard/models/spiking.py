@@ -4,10 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from modelyard.models.networks import DenseNetwork
-from modelyard.models.training import Adam, Shards, minibatches
+from modelyard.models.training import SHARDS, Adam, Shards, descend
 from modelyard.operators.timeseries import WINDOW_LENGTH, LagWindows, unpack_windows
 
 UNITS = 50
@@ -17,8 +16,9 @@ LEARNING_RATE = 0.001
 BATCH_SIZE = 128
 # How sharply the smooth step that stands in for firing during training rises at the threshold.
 STEEPNESS = 50.0
-# Training stops after a pass that lowers the loss by less than this share.
-MIN_IMPROVEMENT = 0.05
+SEGMENTS_PER_LOAD = 64
+# Training has converged once so many passes in a row have together lowered the loss by less than this share.
+PATIENCE, TOLERANCE = 5, 0.001
 
 
 @dataclass(frozen=True)
@@ -45,28 +45,23 @@ class SpikingForecaster:
         return cls(DenseNetwork.from_layers([currents, readout]))
 
     @classmethod
-    def fit(cls, windows: LagWindows, max_passes: int = MAX_PASSES) -> tuple["SpikingForecaster", list[float]]:
+    def fit(
+        cls, windows: LagWindows, max_passes: int = MAX_PASSES, tolerance: float = TOLERANCE, shard_count: int = SHARDS
+    ) -> tuple["SpikingForecaster", list[float]]:
         """Train one network on the training windows of all series. Also returns the loss of each pass."""
-        length, start = windows.length, cls.level_detector(windows.length).network
-        runs = windows.runs().drop("test").where(F.size("train") > length)
-        shards = Shards(runs, [windows.key, "first_window"], min_rows=4, load_rows=256)
+        length, model, losses = windows.length, cls.level_detector(windows.length), []
+        shards = Shards(windows.training_runs(), [windows.key, "first_window"], SEGMENTS_PER_LOAD, shard_count)
+        optimizer, sizes = Adam(model.network.weights, LEARNING_RATE), model.network.sizes
 
-        def train(shard: pa.Table, weights: np.ndarray, rng: np.random.Generator) -> tuple[int, float]:
+        def train(shard: pa.Table, local: Adam, rng: np.random.Generator) -> tuple[int, float]:
             examples = np.concatenate(list(unpack_windows(shard["train"], length)))
-            model, optimizer, squares = cls(DenseNetwork(start.sizes, weights)), Adam(weights, LEARNING_RATE), 0.0
-            for batch in minibatches(len(examples), BATCH_SIZE, rng):
-                errors, gradient = model.errors_and_gradient(examples[batch, :-1], examples[batch, -1:])
-                optimizer.step(gradient)
-                squares += np.sum(errors**2)
-            return len(examples), squares / len(examples)
-
-        weights, losses = start.weights, []
+            return descend(examples, cls(DenseNetwork(sizes, local.weights)).loss_and_gradient, local, BATCH_SIZE, rng)
+
         for epoch in range(max_passes if shards.row_count else 0):
-            weights, (loss,) = shards.average_epoch(train, weights, epoch)
-            losses.append(loss)
-            if epoch and loss >= (1 - MIN_IMPROVEMENT) * losses[-2]:
+            losses += shards.train_epoch(train, optimizer, epoch)
+            if epoch >= PATIENCE and min(losses[-PATIENCE:]) >= (1 - tolerance) * min(losses[:-PATIENCE]):
                 break
-        return cls(DenseNetwork(start.sizes, weights)), losses
+        return model, losses
 
     def _run(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         (into_units, unit_bias), (readout, output_bias) = self.network.layers
@@ -74,14 +69,15 @@ class SpikingForecaster:
         spikes = currents > THRESHOLD
         return currents, spikes, spikes @ readout + output_bias
 
-    def errors_and_gradient(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The errors, and the gradient of their mean square with an arctangent's slope in place of the step's."""
+    def loss_and_gradient(self, windows: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean squared error, and its gradient with an arctangent's slope in place of the step's."""
+        inputs, targets = windows[:, :-1], windows[:, -1:]
         currents, spikes, outputs = self._run(inputs)
         slope = 2 * (outputs - targets) / len(inputs)
         firing_slope = STEEPNESS / np.pi / (1 + (STEEPNESS * (currents - THRESHOLD)) ** 2)
         current_slope = slope * self.network.layers[1][0].T * firing_slope
         parts = (inputs.T @ current_slope, current_slope.sum(axis=0), spikes.T @ slope, slope.sum())
-        return outputs - targets, np.concatenate(parts, axis=None)
+        return float(np.mean((outputs - targets) ** 2)), np.concatenate(parts, axis=None)
 
     def __call__(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
         _, spikes, outputs = self._run(inputs)

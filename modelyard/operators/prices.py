@@ -11,7 +11,8 @@ BAR_KEY = ("ticker", "bar_time")
 BAR_SCHEMA = "ticker string, bar_time timestamp_ntz, close_price double, loaded_at timestamp_ntz"
 
 
-def _checked(bars: DataFrame) -> DataFrame:
+def checked_bars(bars: DataFrame) -> DataFrame:
+    """Add the parsed ``bar_time``, and a ``reason`` to every bar that lacks a real date or a finite close."""
     # NaN sorts above infinity, so it fails this test too.
     has_close = F.coalesce(F.abs("close_price") < float("inf"), F.lit(False))
     reason = F.when(F.col("bar_time").isNull(), "bad date").when(~has_close, "bad close")
@@ -20,12 +21,7 @@ def _checked(bars: DataFrame) -> DataFrame:
 
 def valid_bars(bars: DataFrame) -> DataFrame:
     """The bars with a real date and a finite close, in the columns of :data:`BAR_SCHEMA`."""
-    return _checked(bars).where(F.col("reason").isNull()).select(*BAR_KEY, "close_price", "loaded_at")
-
-
-def rejected_bars(bars: DataFrame) -> DataFrame:
-    """All other bars as they came, with a ``reason``."""
-    return _checked(bars).where(F.col("reason").isNotNull()).drop("bar_time")
+    return checked_bars(bars).where(F.col("reason").isNull()).select(*BAR_KEY, "close_price", "loaded_at")
 
 
 def current_bars(versions: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from modelyard.functions.arrays import one_hot, reshape
 from modelyard.functions.images import DIGITS, MAX_INK, SIDE, is_intact, normalize_pixels
 from modelyard.functions.matrices import MatrixModel, score_vectors
 from modelyard.functions.randomness import DEFAULT_SEED, normal_vector, random_bits, uniform_vector
-from modelyard.models.adversarial import BATCH_SIZE, EPOCHS, NOISE_SIZE, AdversarialPair
+from modelyard.models.adversarial import EPOCHS, NOISE_SIZE, AdversarialPair
 from modelyard.models.discriminator import ConvolutionalDiscriminator
+from modelyard.models.training import SHARDS
 from modelyard.operators import sampling
 from modelyard.operators.ordering import number_rows
 from modelyard.runtime import materialize, scratch_path, small_table
@@ -19,6 +20,7 @@ from modelyard.sources.tables import read_table
 
 # One training image in this many is held out for validation.
 IMAGES_PER_VALIDATION_IMAGE = 12
+BATCH_SIZE = 128
 SAMPLES_PER_EPOCH = 6
 UNIFORM_VALUES = 50
 # The schedule that epoch_batches exports.
@@ -60,17 +62,17 @@ def run_digit_dataset(images: DataFrame, output_dir: str, batch_size: int = BATC
         return release.write("images", dataset, ["split"])
 
 
-def run_digit_generator(images: DataFrame, output_dir: str, epochs: int = EPOCHS) -> DataFrame:
+def run_digit_generator(images: DataFrame, output_dir: str, epochs: int = EPOCHS, shards: int = SHARDS) -> DataFrame:
     """Train a ``generator`` against a ``discriminator`` on the training split, and publish both.
 
     Also publishes a ``training_log``: per epoch both losses and six ``samples``, drawn from the same noise
-    every time so that progress shows.
+    every time so that progress shows. ``shards`` is the number of tasks that train side by side.
     """
     spark = images.sparkSession
     training = images.join(assign_splits(images).where(F.col("split") == "train"), "image_id")
     noise = np.random.default_rng(DEFAULT_SEED).standard_normal((SAMPLES_PER_EPOCH, NOISE_SIZE))
     log = []
-    for epoch, (pair, losses) in enumerate(AdversarialPair.train(training, "image_id", epochs)):
+    for epoch, (pair, losses) in enumerate(AdversarialPair.train(training, "image_id", epochs, shards)):
         log.append((epoch, *losses, np.rint(MAX_INK * pair.draw(noise)).astype(int).tolist()))
     schema = "epoch int, generator_loss double, discriminator_loss double, samples array<array<int>>"
     with new_release(spark, output_dir) as release:
