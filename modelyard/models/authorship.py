@@ -5,13 +5,14 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.randomness import DEFAULT_SEED
 from modelyard.functions.text import strip_punctuation
 from modelyard.models.encoders import TextEncoder, embed, hashing_encoder
 from modelyard.models.forest import MAX_DEPTH, Forest
 from modelyard.models.scaling import Standardizer
 from modelyard.models.sentiment import SentimentModel
 from modelyard.models.tfidf import TfidfModel
-from modelyard.operators.sampling import split_name
+from modelyard.operators.sampling import choose_exactly, split_name
 from modelyard.operators.text_features import STYLE_FEATURES, with_style_features
 from modelyard.runtime import materialize
 from modelyard.sources.releases import Release
@@ -72,16 +73,26 @@ class AuthorshipClassifier:
 
     @classmethod
     def train(
-        cls, essays: DataFrame, reviews: DataFrame, encoder: TextEncoder = hashing_encoder, max_depth: int = MAX_DEPTH
+        cls,
+        essays: DataFrame,
+        reviews: DataFrame,
+        encoder: TextEncoder = hashing_encoder,
+        max_depth: int = MAX_DEPTH,
+        sample_size: int | None = None,
     ) -> tuple["AuthorshipClassifier", DataFrame]:
-        """Train on a random four fifths of the labelled essays.
+        """Train on a random four fifths of the labelled essays, or on ``sample_size`` random ones among those.
 
         Also returns all labelled essays with their ``features`` and ``split``. The featurizer sees every
         text but no label; only the forest sees labels, and only those of the training rows.
         """
         featurizer, features = EssayFeaturizer.fit_transform(essays, reviews, encoder)
-        examples = labelled(features).withColumn("split", split_name(labelled(essays), "essay_id"))
-        return cls(featurizer, Forest.fit(examples.where(F.col("split") == "train"), max_depth=max_depth)), examples
+        split = split_name(labelled(essays), "essay_id")
+        is_learned = split == "train"
+        if sample_size is not None:
+            candidates = labelled(essays).where(is_learned)
+            is_learned &= choose_exactly(candidates, "essay_id", lambda _: sample_size, seed=DEFAULT_SEED + 1)
+        examples = labelled(features).withColumn("split", split)
+        return cls(featurizer, Forest.fit(examples.where(is_learned), max_depth=max_depth)), examples
 
     def transform(self, essays: DataFrame) -> DataFrame:
         """Replace ``text`` by ``probability`` and ``prediction``. Works on streams too."""
