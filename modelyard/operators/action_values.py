@@ -23,9 +23,11 @@ MAX_MOVES = 100
 # Values this close to the largest tie with it, and the lowest action wins.
 TIE_WIDTH = 1e-9
 # A run with more steps than this is replayed in blocks of this size, by many tasks at once.
-STEPS_PER_TASK = 20_000_000
+STEPS_PER_TASK = 500_000
 # A map with more distinct moves than this is swept by joins instead of in one task's memory.
 MOVES_PER_TASK = 1_000_000
+# A policy with more states than this is walked by joins instead of within one row.
+STATES_PER_ROW = 10_000
 
 STEP_KEY = ("run_id", "episode", "step")
 
@@ -94,21 +96,27 @@ def _replay_in_parallel(steps: DataFrame, rate: float, discount: float) -> DataF
     """Replay all blocks at once, each from what the earlier blocks left in the last pass, until nothing changes.
 
     That fixed point is exactly the sequential result. Every pass settles at least one more block, and since
-    each update forgets most of the old value, long runs need far fewer passes than they have blocks.
+    each update forgets most of the old value, long runs need far fewer passes than they have blocks. A pass
+    replays only the blocks whose starting values have changed.
     """
     placed = number_rows(steps, ["episode", "step"], "block", ["run_id"])
     blocks = materialize_columns(placed.withColumn("block", F.floor(F.col("block") / STEPS_PER_TASK)))
     earlier = Window.partitionBy("run_id", "state").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     inherited = _per_action(lambda value: F.last(value, ignorenulls=True).over(earlier))
     given = blocks.limit(0).select("run_id", "block", "state", "next_state", "action", "reward")
+    results = materialize_columns(_replay_blocks(blocks, rate, discount))
     while True:
-        rows = blocks.unionByName(given, allowMissingColumns=True)
-        results = materialize_columns(_replay_blocks(rows, rate, discount))
         starts = results.select("run_id", "block", "state", F.col("state").alias("next_state"), inherited)
-        previous, given = given, starts.select("*", F.posexplode("q_values").alias("action", "reward")).drop("q_values")
-        if given.exceptAll(previous).isEmpty():
+        values = starts.select("*", F.posexplode("q_values").alias("action", "reward")).drop("q_values")
+        previous, given = given, materialize_columns(values.where(F.col("reward") != 0))
+        differences = given.exceptAll(previous).union(previous.exceptAll(given))
+        stale = LookupTable(differences.select("run_id", "block").distinct(), ["run_id", "block"])
+        if not stale.row_count:
             latest = _per_action(lambda value: F.max_by(value, F.when(value.isNotNull(), F.col("block"))))
             return results.where("visited").groupBy("run_id", "state").agg(latest)
+        rows = stale.join(blocks.unionByName(given, allowMissingColumns=True), "left_semi")
+        settled = stale.join(results, "left_anti")
+        results = materialize_columns(settled.unionByName(_replay_blocks(rows, rate, discount)))
 
 
 def replay_runs(log: DataFrame, rate: float = LEARNING_RATE, discount: float = DISCOUNT) -> DataFrame:
@@ -124,32 +132,61 @@ def greedy_action(values: Column) -> Column:
     return (F.array_position(is_best, True) - 1).cast("int")
 
 
+def _position(outcome: Column, moves: Column, state: Column) -> Column:
+    return F.struct(outcome.alias("outcome"), moves.alias("n_moves"), state.alias("final_state"))
+
+
+def _continued(walk: Column, further: Column) -> Column:
+    """A walk that has not ended, followed by the ``further`` one that starts where it stands."""
+    return (
+        F.when(walk["outcome"] != "timeout", walk)
+        .when(further.isNull(), _position(F.lit("unknown"), walk["n_moves"], walk["final_state"]))
+        .otherwise(_position(further["outcome"], walk["n_moves"] + further["n_moves"], further["final_state"]))
+    )
+
+
+def _at_start() -> Column:
+    return _position(F.lit("timeout"), F.lit(0), F.lit(0))
+
+
+def _walk_in_a_row(moves: DataFrame, max_moves: int) -> DataFrame:
+    runs = moves.groupBy("run_id").agg(F.map_from_entries(F.collect_list(F.struct("state", "walk"))).alias("moves"))
+    turns = F.array_repeat(F.lit(0), max_moves)
+    walk = F.aggregate(turns, _at_start(), lambda walk, _: _continued(walk, F.col("moves")[walk["final_state"]]))
+    return runs.select("run_id", F.inline(F.array(walk)))
+
+
+def _walk_by_joins(moves: DataFrame, max_moves: int) -> DataFrame:
+    """Double the walks from all states again and again, and chain those that add up to ``max_moves``."""
+
+    def chained(walks: DataFrame, further: DataFrame) -> DataFrame:
+        standing = walks.dropna(subset="walk").withColumn("at", F.col("walk.final_state"))
+        met = lookup(standing, further.toDF("run_id", "at", "further"), ["run_id", "at"], "left")
+        longer = _continued(F.col("walk"), F.col("further"))
+        return materialize_columns(met.select("run_id", "state", longer.alias("walk")))
+
+    walks = moves.select("run_id").distinct().withColumns({"state": F.lit(0), "walk": _at_start()})
+    for bit in range(max_moves.bit_length()):
+        moves = chained(moves, moves) if bit else moves
+        walks = chained(walks, moves) if max_moves >> bit & 1 else walks
+    return walks.select("run_id", "walk.*")
+
+
 def follow_policies(policy: DataFrame, log: DataFrame, max_moves: int = MAX_MOVES) -> DataFrame:
     """Walk each run's ``best_action`` from state 0, moving as the run's latest such step did.
 
     The ``outcome`` is 'won' or 'lost' at a terminal step, 'unknown' where no such step was logged, and
-    'timeout' after ``max_moves``. Only one move per state is gathered, never the run's log.
+    'timeout' after ``max_moves``. Policies of checked size are walked within a row, and any others by joins.
     """
-    verdict = F.when(~F.col("is_terminal"), "timeout").when(F.col("reward") == 1, "won").otherwise("lost")
+    outcome = F.when(~F.col("is_terminal"), "timeout").when(F.col("reward") == 1, "won").otherwise("lost")
+    move = _position(outcome, F.lit(1), F.col("next_state")).alias("move")
     latest = log.groupBy("run_id", "state", F.col("action").alias("best_action")).agg(
-        F.max(F.struct("episode", "step", "next_state", verdict.alias("outcome"))).alias("move")
+        F.max(F.struct("episode", "step", move))["move"].alias("walk")
     )
     chosen = policy.join(latest, ["run_id", "state", "best_action"], "left")
-    runs = chosen.groupBy("run_id").agg(F.map_from_entries(F.collect_list(F.struct("state", "move"))).alias("moves"))
-
-    def position(outcome: Column, moves: Column, state: Column) -> Column:
-        return F.struct(outcome.alias("outcome"), moves.alias("n_moves"), state.alias("final_state"))
-
-    def advance(walk: Column, _: Column) -> Column:
-        move = F.col("moves")[walk["final_state"]]
-        return (
-            F.when(walk["outcome"] != "timeout", walk)
-            .when(move.isNull(), position(F.lit("unknown"), walk["n_moves"], walk["final_state"]))
-            .otherwise(position(move["outcome"], walk["n_moves"] + 1, move["next_state"]))
-        )
-
-    walk = F.aggregate(F.array_repeat(F.lit(0), max_moves), position(F.lit("timeout"), F.lit(0), F.lit(0)), advance)
-    return runs.select("run_id", F.inline(F.array(walk)))
+    moves = materialize(chosen.select("run_id", "state", "walk"))
+    methods = (partial(method, max_moves=max_moves) for method in (_walk_in_a_row, _walk_by_joins))
+    return _by_group_size(moves, moves.groupBy("run_id").count(), STATES_PER_ROW, *methods)
 
 
 def _sweep_in_memory(moves: DataFrame, sweeps: int, rate: float, discount: float) -> DataFrame:

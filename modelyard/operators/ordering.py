@@ -98,23 +98,26 @@ def top_per_group(df: DataFrame, groups: Sequence[str], order: Order, k: int, na
 def running_lists(df: DataFrame, groups: Sequence[str], order: str, value: str, name: str) -> DataFrame:
     """Add ``name``: the group's values up to and including this row, sorted by ``order``.
 
-    A group's last row holds all its values, so gathering them once costs no more than that row. The
-    result grows with the square of a group's size, and that part is spread over the cluster in blocks.
+    Rows are numbered across tasks and packed into blocks. Every block sends its values to the later ones of its
+    group, so each builds the lists of its own rows, in any task, from no more than the last of them holds.
     """
-    members = [column for column in df.columns if column not in groups]
-    gathered = df.groupBy(*groups).agg(ordered_list(F.struct(*members), order).alias("_rows"))
-    block_count = F.ceil(F.size("_rows") / ROWS_PER_PREFIX_BLOCK).cast("int")
-    start = F.col("_block") * ROWS_PER_PREFIX_BLOCK
-    blocks = gathered.withColumn("_block", F.explode(indexes(block_count))).select(
-        *groups,
-        start.alias("_start"),
-        F.slice("_rows", start + 1, ROWS_PER_PREFIX_BLOCK).alias("_own"),
-        F.slice(F.col("_rows")[value], 1, start + ROWS_PER_PREFIX_BLOCK).alias("_values"),
+    # Counted from the group's end, the later blocks are those with smaller numbers. A struct may hold null keys.
+    numbered = number_rows(df.withColumn("_group", F.struct(*groups)), [F.desc(order)], "_back", ["_group"])
+    block = F.floor(F.col("_back") / ROWS_PER_PREFIX_BLOCK).alias("_block")
+    blocks = numbered.groupBy("_group", block).agg(ordered_list(F.struct(*df.columns), order).alias("_rows"))
+    is_own = F.col("_reader") == F.col("_block")
+    part = F.struct(F.col("_rows")[value].alias("values"), F.when(is_own, F.col("_rows")).alias("rows"))
+    received = (
+        blocks.withColumn("_reader", F.explode(F.sequence(F.lit(0), "_block")))
+        .select("_group", "_reader", "_block", part.alias("_part"))
+        .repartition(task_count(df.sparkSession), "_group", "_reader")
+        .groupBy("_group", "_reader")
+        .agg(ordered_list("_part", -F.col("_block")).alias("_parts"))
+        .select(F.flatten("_parts.values").alias("_values"), F.element_at("_parts.rows", -1).alias("_own"))
     )
-    spread = blocks.repartition(task_count(df.sparkSession), *groups, "_start")
-    rows = spread.select("*", F.posexplode("_own").alias("_at", "_row"))
-    so_far = F.slice("_values", 1, F.col("_start") + F.col("_at") + 1)
-    return rows.select(*groups, "_row.*", so_far.alias(name)).select(*df.columns, name)
+    start = (F.size("_values") - F.size("_own")).alias("_start")
+    rows = received.select("_values", start, F.posexplode("_own").alias("_at", "_row"))
+    return rows.select("_row.*", F.slice("_values", 1, F.col("_start") + F.col("_at") + 1).alias(name))
 
 
 def fold_in_order(

@@ -1,12 +1,12 @@
 """Backward chaining as joins: which rules conclude a statement, and which subgoals they leave."""
 
+from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import evaluated_once, ordered_list
+from modelyard.functions.arrays import evaluated_once, ordered_list, with_value
 from modelyard.functions.text import words
 from modelyard.operators.joins import LookupTable
 from modelyard.runtime import materialize, task_count
@@ -92,7 +92,11 @@ class RuleBase:
         return verdicts.groupBy(*reached.columns).agg(F.bool_and("is_leaf").alias("is_leaf"))
 
     def expand(self, goals: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
-        """One row per ``statement`` in the tree of each distinct ``goal``.
+        """All :meth:`levels` in one table."""
+        return reduce(DataFrame.union, self.levels(goals, max_depth))
+
+    def levels(self, goals: DataFrame, max_depth: int = MAX_DEPTH) -> list[DataFrame]:
+        """For each depth: one row per ``statement`` in the tree of each distinct ``goal``.
 
         ``path`` lists the rule and the subgoal number of every step down from the goal, so sorting by it
         gives reading order. A statement at ``max_depth``, or equal to one above it, ``is_cut``: it is not
@@ -120,7 +124,7 @@ class RuleBase:
         while not (frontier := levels[-1].where(is_open)).isEmpty():
             branches = self.match(frontier).select("*", F.posexplode_outer("subgoals").alias("subgoal_no", "subgoal"))
             levels.append(materialize(branches.select(*children)))
-        return reduce(DataFrame.union, levels).drop("trail")
+        return [level.drop("trail") for level in levels]
 
 
 def _distinct_goals(goals: DataFrame) -> DataFrame:
@@ -128,45 +132,43 @@ def _distinct_goals(goals: DataFrame) -> DataFrame:
     return goals.select("goal").distinct().repartition(task_count(goals.sparkSession), "goal")
 
 
-def _print_tree(statements: list[str | None], kept: list[int], depths: list[int]) -> str:
-    """Print one goal's statements, given in reading order, keeping the first of siblings that print alike.
+def _printed(connective: str, items: Column) -> Column:
+    return F.concat(F.lit(f"{connective}("), F.array_join(F.array_distinct(items), ", "), F.lit(")"))
 
-    Brackets alternate between OR and AND. Before each statement, all but the ``kept`` outermost ones are
-    closed, and then new ones are opened until there are ``depth``.
-    """
-    brackets = [{}]
-    for statement, keep, depth in [*zip(statements, kept, depths), (None, 0, 0)]:
-        while len(brackets) > keep + 1:
-            children = ", ".join(brackets.pop())
-            brackets[-1].setdefault(f"OR({children})" if len(brackets) % 2 else f"AND({children})")
-        brackets += [{} for _ in range(depth - keep)]
-        if statement is not None:
-            brackets[-1].setdefault(statement)
-    return next(iter(brackets[0]))
-
-
-def simplified_trees(nodes: DataFrame) -> DataFrame:
-    """Fold the rows of :meth:`RuleBase.expand` into one printed ``goal_tree`` per goal, and say if it ``was_cut``.
-
-    A step under OR is spliced into the OR around it. A step under AND opens an OR of its own, and the first
-    such step of a rule opens the AND as well.
-    """
 
-    @F.arrow_udf("string")
-    def print_trees(statements: pa.Array, kept: pa.Array, depths: pa.Array) -> pa.Array:
-        return pa.array(map(_print_tree, statements.to_pylist(), kept.to_pylist(), depths.to_pylist()), pa.string())
-
-    step = F.try_element_at("path", F.lit(-1))
-    nesting = 1 + 2 * F.size(F.array_remove("path.is_and", False))
-    opens_or = F.coalesce(step["is_and"], F.lit(True))
-    opens_and = step["is_and"] & (F.coalesce(step["subgoal_no"], F.lit(0)) == 0)
-    kept = F.when(opens_and, nesting - 2).when(opens_or, nesting - 1).otherwise(nesting)
-    depth = F.when(opens_and & F.col("statement").isNull(), nesting - 1).otherwise(nesting)
-    entry = F.struct("statement", kept.alias("kept"), depth.alias("depth"))
-    gathered = (
-        nodes.repartition(task_count(nodes.sparkSession), "goal")
-        .groupBy("goal")
-        .agg(ordered_list(entry, "path").alias("nodes"), F.bool_or("is_cut").alias("was_cut"))
-    )
-    tree = print_trees("nodes.statement", "nodes.kept", "nodes.depth")
-    return gathered.select("goal", tree.alias("goal_tree"), "was_cut")
+def _alternatives(parts: Column) -> Column:
+    """What stands under a statement's OR: the items of its parts in order, those of an AND rule as one."""
+
+    def of_rule(own: Column) -> Column:
+        items = F.flatten(own["items"])
+        return F.when(own[0]["is_and"], F.array(_printed("AND", items))).otherwise(items)
+
+    def branch(rule_id: Column) -> Column:
+        return with_value(F.filter(parts, lambda part: part["rule_id"].eqNullSafe(rule_id)), of_rule)
+
+    return F.array_distinct(F.flatten(F.transform(F.array_distinct(parts["rule_id"]), branch)))
+
+
+def simplified_trees(levels: Sequence[DataFrame]) -> DataFrame:
+    """Fold :meth:`RuleBase.levels` into one printed ``goal_tree`` per goal, and say if it ``was_cut``.
+
+    Trees are simplified from the deepest level up. A statement gathers only its own children, which are simplified
+    already: under OR their items are spliced in, and under AND each is printed as an OR. Of items that print alike,
+    the first stays.
+    """
+    step, items = F.try_element_at("path", F.lit(-1)), F.col("items")
+    handed_up = [
+        "goal",
+        F.slice("path", 1, F.size("path") - 1).alias("path"),
+        "is_cut",
+        F.when(step["is_and"] & (F.size(items) > 0), F.array(_printed("OR", items))).otherwise(items).alias("items"),
+        step.alias("step"),
+    ]
+    part = F.struct("step.rule_id", "step.is_and", items)
+    folded = levels[0].limit(0).withColumn("items", F.array("statement"))
+    for level in reversed(levels):
+        own = level.select("goal", "path", "is_cut", F.array_compact(F.array("statement")).alias("items"))
+        nodes = own.unionByName(folded.select(*handed_up), allowMissingColumns=True).groupBy("goal", "path")
+        gathered = nodes.agg(F.bool_or("is_cut").alias("is_cut"), ordered_list(part, "step").alias("parts"))
+        folded = gathered.withColumn("items", _alternatives(F.col("parts")))
+    return folded.select("goal", _printed("OR", items).alias("goal_tree"), F.col("is_cut").alias("was_cut"))

@@ -20,7 +20,7 @@ def run_goal_trees(requests: DataFrame, rules: DataFrame, output_dir: str, max_d
     Cyclic and endless rules are cut off, and ``was_cut`` marks the trees where that happened.
     """
     goals = _goals_of(requests)
-    trees = simplified_trees(RuleBase(rules).expand(goals, max_depth))
+    trees = simplified_trees(RuleBase(rules).levels(goals, max_depth))
     with new_release(requests.sparkSession, output_dir) as release:
         return release.write("goal_trees", lookup(goals, trees, ["goal"]).drop("goal"))
 

@@ -76,6 +76,12 @@ def test_running_lists_span_several_blocks(skewed):
     assert all(row.so_far == [n for n in ids_of[row.key] if n <= row.id] for row in lists)
 
 
+def test_the_lists_of_one_long_group_are_built_by_several_tasks(spark):
+    lists = ordering.running_lists(spark.range(1000).withColumn("key", F.lit(1)), ["key"], "id", "id", "so_far")
+    whole = lists.where(F.col("so_far") == F.sequence(F.lit(0), "id")).select(F.spark_partition_id()).collect()
+    assert len(whole) == 1000 and len(set(whole)) == 4
+
+
 @pytest.mark.parametrize("size", [0, 1, 12_345, 29_999, 30_000, 40_000])
 def test_samples_have_the_exact_size_on_any_layout(spark, size):
     picks = [sampling.sample_exact(spark.range(0, 30_000, 1, parts), "id", size) for parts in (1, 7)]
