@@ -83,19 +83,15 @@ class Cells:
 
         return _cell_lists(choose, vector)
 
-    def others_within(self, vector: str, radius: Column) -> Column:
-        """All cells but the vector's own that may hold a point within ``radius`` of it.
+    def others_within(self, vectors: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """Per vector and cell: whether it is not the vector's own and may hold a point within its radius.
 
         A point of another cell lies beyond the plane halfway between the two centres.
         """
-
-        def choose(rows: np.ndarray) -> np.ndarray:
-            squares = _squared_distances(rows[:, :-1], self.centres)
-            home, slack = squares.argmin(axis=1), 1e-9 * (1 + squares.max(axis=1, keepdims=True))
-            spacing = np.sqrt(_squared_distances(self.centres[home], self.centres) + slack)
-            to_border = (squares - squares.min(axis=1, keepdims=True) - slack) / (2 * spacing)
-            chosen = to_border <= rows[:, -1:] + 1e-8
-            chosen[np.arange(len(rows)), home] = False
-            return chosen
-
-        return _cell_lists(choose, F.array_append(F.col(vector).cast("array<double>"), radius))
+        squares = _squared_distances(vectors, self.centres)
+        home, slack = squares.argmin(axis=1), 1e-9 * (1 + squares.max(axis=1, keepdims=True))
+        spacing = np.sqrt(_squared_distances(self.centres[home], self.centres) + slack)
+        to_border = (squares - squares.min(axis=1, keepdims=True) - slack) / (2 * spacing)
+        chosen = to_border <= radii[:, None] + 1e-8
+        chosen[np.arange(len(vectors)), home] = False
+        return chosen
