@@ -68,6 +68,20 @@ def mean_length(word_list: Column) -> Column:
     return F.try_divide(F.length(F.concat_ws("", word_list)), F.size(word_list))
 
 
+def distinct_share(text: Column | str) -> Column:
+    """The number of different words over the number of words; null without words."""
+    return with_value(words(text), lambda found: F.try_divide(F.size(F.array_distinct(found)), F.size(found)))
+
+
+def longest_word(text: Column | str) -> Column:
+    """The first of the words with the most code points; null without words."""
+
+    def longer(best: Column, word: Column) -> Column:
+        return F.when(F.length(word) <= F.length(best), best).otherwise(word)
+
+    return F.aggregate(words(text), F.lit(None).cast("string"), longer)
+
+
 def sentence_length_deviation(text: Column | str) -> Column:
     """The population standard deviation of words per sentence.
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
@@ -60,9 +60,26 @@ def with_style_features(df: DataFrame, sentiment: SentimentModel, text: str = "t
     )
 
 
+@dataclass(frozen=True)
+class ColumnRule:
+    """An expression over the column, the SQL type of its result, and what to use where it gives none.
+
+    It runs inside the JVM. Build it from functions such as ``try_divide``, which give null instead of failing.
+    """
+
+    name: str
+    function: Callable[[Column], Column]
+    data_type: str
+    fallback: Any = None
+
+    def apply(self, value: Column) -> Column:
+        """The rule's result. A result that cannot be cast to the type counts as none."""
+        return F.coalesce(self.function(value).try_cast(self.data_type), F.lit(self.fallback).cast(self.data_type))
+
+
 @dataclass(frozen=True)
 class FeatureRule:
-    """A Python function of one value, the SQL type of its result, and what to use where it fails."""
+    """Like :class:`ColumnRule`, for a Python function of one value, which may raise. It is far slower."""
 
     name: str
     function: Callable[[Any], Any]
@@ -77,8 +94,8 @@ class FeatureRule:
             return pa.scalar(self.fallback, arrow_type)
 
 
-def with_custom_features(df: DataFrame, column: str, rules: Sequence[FeatureRule]) -> DataFrame:
-    """Add one column per rule. The values cross to Python once, in Arrow batches, however many rules run."""
+def _python_results(column: str, rules: Sequence[FeatureRule]) -> Column:
+    """A struct of all results. The values cross to Python once, in Arrow batches, however many rules run."""
     result_type = StructType([StructField(rule.name, DataType.fromDDL(rule.data_type)) for rule in rules])
     fields = list(to_arrow_type(result_type))
 
@@ -90,4 +107,12 @@ def with_custom_features(df: DataFrame, column: str, rules: Sequence[FeatureRule
         ]
         return pa.StructArray.from_arrays(results, fields=fields)
 
-    return df.withColumn("_results", F.arrow_udf(apply_rules, result_type)(column)).select(*df.columns, "_results.*")
+    return F.arrow_udf(apply_rules, result_type)(column)
+
+
+def with_custom_features(df: DataFrame, column: str, rules: Sequence[ColumnRule | FeatureRule]) -> DataFrame:
+    """Add one column per rule. No Python runs on the executors unless a :class:`FeatureRule` needs it."""
+    results = _python_results(column, [rule for rule in rules if isinstance(rule, FeatureRule)])
+    return df.withColumns(
+        {rule.name: rule.apply(F.col(column)) if isinstance(rule, ColumnRule) else results[rule.name] for rule in rules}
+    )

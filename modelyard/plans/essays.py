@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.functions.text import clean, letter_runs, or_empty, strip_punctuation, tokens
+from modelyard.functions.text import clean, distinct_share, letter_runs, longest_word, strip_punctuation, tokens
 from modelyard.models.authorship import EssayFeaturizer, labelled
 from modelyard.models.encoders import embed
 from modelyard.models.sentiment import VOCABULARY_SIZE, SentimentModel, fit_sentiment_table, rated
 from modelyard.models.tfidf import TfidfModel
 from modelyard.operators import profiling, sampling, tabular, terms
-from modelyard.operators.text_features import STYLE_FEATURES, FeatureRule, with_custom_features, with_style_features
+from modelyard.operators.text_features import STYLE_FEATURES, ColumnRule, with_custom_features, with_style_features
 from modelyard.runtime import scratch_path
 from modelyard.sources.releases import new_release
 from modelyard.sources.tables import read_table
@@ -18,8 +18,8 @@ SAMPLE_SIZE = 8000
 PLOTTED_FEATURES = ("char_count", "word_count", "avg_word_len", "sentiment")
 
 VOCABULARY_RULES = (
-    FeatureRule("distinct_share", lambda text: len(set(text.split())) / len(text.split()), "double", 0.0),
-    FeatureRule("longest_word", lambda text: max(text.split(), key=len), "string"),
+    ColumnRule("distinct_share", distinct_share, "double", 0.0),
+    ColumnRule("longest_word", longest_word, "string"),
 )
 
 
@@ -65,8 +65,8 @@ def linguistic_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every essay's share of distinct words and its longest word, computed by plain Python rules."""
-    essays = read_essays(spark, data_dir).select("essay_id", or_empty("text").alias("text"))
+    """Every essay's share of distinct words and its longest word, computed by supplied rules."""
+    essays = read_essays(spark, data_dir).select("essay_id", "text")
     return with_custom_features(essays, "text", VOCABULARY_RULES).drop("text")
 
 

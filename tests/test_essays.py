@@ -16,7 +16,7 @@ from modelyard.models.encoders import TOKEN_PATTERN, embed
 from modelyard.models.sentiment import SentimentModel
 from modelyard.models.tfidf import TfidfModel
 from modelyard.operators.terms import approx_term_counts
-from modelyard.operators.text_features import FeatureRule, with_custom_features, with_style_features
+from modelyard.operators.text_features import ColumnRule, FeatureRule, with_custom_features, with_style_features
 from modelyard.plans import essays, essays_sql
 from modelyard.runtime import small_table
 from tests.helpers import assert_same_rows, physical_plan, raw_table, rows_of, sql_over, write_tables
@@ -109,11 +109,12 @@ def test_any_encoder_can_be_used(spark):
 def test_a_failing_rule_gets_its_fallback(spark):
     rules = [
         FeatureRule("number", int, "int", -1),
+        ColumnRule("native", F.trim, "int", -2),
         FeatureRule("mistyped", lambda text: text, "double"),
         FeatureRule("letters", list, "array<string>", []),
     ]
     features = with_custom_features(raw_table(spark, "essays", enumerate(["12", "x", None])), "text", rules)
-    expected = [(0, 12, None, ["1", "2"]), (1, -1, None, ["x"]), (2, -1, None, [])]
+    expected = [(0, 12, 12, None, ["1", "2"]), (1, -1, -2, None, ["x"]), (2, -1, -2, None, [])]
     assert rows_of(features.drop("text", "label")) == expected
 
 
@@ -162,3 +163,14 @@ def test_samples_and_splits_copy_their_rows(spark, data_dir, sql):
     split = essays.essay_train_test_split(spark, data_dir)
     assert_same_rows(split.drop("split"), sql("SELECT essay_id, label FROM essays"))
     assert split.where("split = 'test'").count() == math.ceil(split.count() / 5)
+
+
+def test_a_larger_table_is_really_sampled(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, essays=[(number, str(number), 0) for number in range(12_000)])
+    rows = essays.essay_sample(spark, folder).collect()
+    assert len(rows) == len(set(rows)) == 8000 and all(row.text == str(row.essay_id) for row in rows)
+    assert abs(np.mean([row.essay_id for row in rows]) - 6000) < 100
+
+
+def test_column_rules_need_no_python(spark, data_dir):
+    assert "Python" not in physical_plan(essays.custom_features(spark, data_dir))
