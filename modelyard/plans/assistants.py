@@ -39,6 +39,7 @@ REPORT_PROMPT = "Plan:\n{plan}\n\nGenerated modules: {modules}\n\nTest files: {t
 # The system message for each kind of answer.
 ROLES = {
     "research": "You condense web search results into their key findings.",
+    "plan": "You are a senior software architect. Break down the user request into numbered implementation steps.",
     "code": "Answer with Python source and nothing else.",
     "test": "Answer with pytest source and nothing else.",
     "summary": "You report briefly on what was planned, built and tested.",
@@ -73,6 +74,27 @@ def run_research_summary(requests: DataFrame, output_dir: str, service: Completi
         return release.write("answers", completed.withColumn("answer", answer).drop("completion"))
 
 
+def two_step_planner(system: str | None, user: str | None) -> str:
+    """A planning service for dry runs. It refuses an empty request."""
+    return f"Plan {conversation_digest(system, user)}:\n1. Design {user}\n2. Implement {user}"
+
+
+def run_dev_planning(requests: DataFrame, output_dir: str, service: CompletionService = two_step_planner) -> DataFrame:
+    """Ask the service for the ``plan_text`` of every request that has none, and publish all ``requests``.
+
+    Each gains a ``status`` of 'given', 'planned' or 'failed', the service's ``error`` and the plan's ``n_steps``.
+    The result can go straight to :func:`run_dev_plan`.
+    """
+    has_plan = F.col("plan_text").isNotNull()
+    asked = complete(requests.where(~has_plan).drop("error"), F.lit(ROLES["plan"]), F.col("text"), service)
+    status = F.when(has_plan, "given").when(F.col("completion").isNotNull(), "planned").otherwise("failed")
+    plan = F.coalesce("plan_text", "completion")
+    answered = asked.unionByName(requests.where(has_plan), allowMissingColumns=True)
+    planned = answered.withColumns({"status": status, "n_steps": F.size(numbered_lines(plan)), "plan_text": plan})
+    with new_release(requests.sparkSession, output_dir) as release:
+        return release.write("requests", planned.drop("completion"))
+
+
 def plan_files(requests: DataFrame) -> DataFrame:
     """The files of each ``plan_text``: the plan with its ``content``, and the ``prompt`` of all the others.
 
@@ -126,6 +148,12 @@ def research_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_research_summary(read_requests(spark, data_dir, "search"), scratch_path(spark, "research")).drop("error")
 
 
+def dev_planning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every build request's plan, from a dry run if it came without one."""
+    planned = run_dev_planning(read_requests(spark, data_dir, "dev"), scratch_path(spark, "dev-planning"))
+    return planned.select("request_id", "status", "plan_text", "n_steps")
+
+
 def dev_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored files of every build request, with dry-run contents."""
     requests = read_requests(spark, data_dir, "dev", spread=True)

@@ -2,7 +2,7 @@
 
 from string import Formatter
 
-from modelyard.plans.assistants import CODE_PROMPT, NO_RESULTS, REPORT_PROMPT, SUMMARY_PROMPT, TEST_PROMPT
+from modelyard.plans.assistants import CODE_PROMPT, NO_RESULTS, REPORT_PROMPT, ROLES, SUMMARY_PROMPT, TEST_PROMPT
 
 
 def _filled(template: str) -> str:
@@ -27,6 +27,18 @@ SELECT request_id, plan_text AS plan,
 FROM tool_requests WHERE tool = 'dev' AND plan_text IS NOT NULL
 """
 
+PLANNED_REQUESTS_SQL = f"""
+WITH planned AS (
+    SELECT request_id, tool, CASE WHEN plan_text NOTNULL THEN 'given' WHEN text <> '' THEN 'planned' ELSE 'failed' END
+               AS status,
+           coalesce(plan_text, 'Plan ' || sha256('{ROLES["plan"]}\n' || nullif(text, ''))
+                               || ':\n1. Design ' || text || '\n2. Implement ' || text) AS plan_text
+    FROM tool_requests WHERE tool = 'dev'
+)
+SELECT request_id, status, plan_text, coalesce(len(steps), 0)::INT AS n_steps
+FROM planned LEFT JOIN ({PLAN_STEPS_SQL.replace("tool_requests", "planned")}) USING (request_id)
+"""
+
 NUMBERED_STEPS_SQL = f"""
 SELECT *, {_filled(CODE_PROMPT)} AS code_prompt
 FROM (SELECT request_id, generate_subscripts(steps, 1)::INT AS step_no, unnest(steps) AS step_text

@@ -47,6 +47,12 @@ def cell_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges.toDF("sample_id", "src_cell", "dst_cell")
 
 
+def cell_contact_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both directions of every contact that either of two different cells of a sample lists."""
+    edges = neighbour_edges(read_table(spark, data_dir, "tumor_cells"), *CELL_KEY, "contacts")
+    return edges.where(F.col("src") != F.col("dst")).toDF("sample_id", "src_cell", "dst_cell")
+
+
 def graph_convolution(spark: SparkSession, data_dir: str, network: DenseNetwork | None = None) -> DataFrame:
     """Gene expression propagated over the contacts between usable cells. Pass trained weights as ``network``."""
     cells = read_table(spark, data_dir, "tumor_cells").where(is_usable())

@@ -11,6 +11,7 @@ from tests.helpers import assert_same_rows, raw_table, rows_of, sql_over, write_
 
 EXACT_QUERIES = {
     assistants.research_summary_job: assistants_sql.RESEARCH_SUMMARIES_SQL,
+    assistants.dev_planning_job: assistants_sql.PLANNED_REQUESTS_SQL,
     assistants.dev_plan_job: assistants_sql.PLAN_FILES_SQL,
     assistants.numbered_steps: assistants_sql.NUMBERED_STEPS_SQL,
     assistants.batch_complete: assistants_sql.REQUEST_COMPLETIONS_SQL,
@@ -27,6 +28,8 @@ REQUESTS = [
     (6, "dev", None, None, None, None, ""),
     (7, "dev", None, None, None, None, None),
     (8, "dev", None, None, None, None, "1\n" * 12),
+    (9, "dev", None, "a lamp\n3 ways", None, None, None),
+    (10, "dev", None, "", None, None, None),
 ]
 TURNS = [(1, 5, "b", "y"), (1, -2, "a", "x"), (1, 5, "b", "z"), (1, 9, "a", None), (1, 9, None, "w"), (2, None)]
 LONG_TALK = [(3, number, "ab"[number % 2], f"turn {number % 5}") for number in range(200)]
@@ -92,3 +95,18 @@ def test_dialogue_prompts_take_the_callers_objectives(spark, odd_dir, tmp_path):
     transcripts = current_release(spark, str(tmp_path)).read("transcripts")
     assert rows_of(transcripts)[0] == (1, 3, "\na: x\nb: y\n: w")
     assert_same_rows(transcripts, sql_over(odd_dir)(dialogues_sql.TRANSCRIPTS_SQL))
+
+
+def test_only_requests_without_a_plan_are_planned_and_all_plans_get_their_files(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    def service(system, user):
+        calls.add(1)
+        return f"1. {user.upper()}"
+
+    rows = [(1, "dev", None, "given", None, None, ""), (2, "dev", None, "new"), (3, "dev", None, "new"), (4, "dev")]
+    planned = assistants.run_dev_planning(raw_table(spark, "tool_requests", rows), f"{tmp_path}/plans", service)
+    expected = [(1, "given", "", 0), (2, "planned", "1. NEW", 1), (3, "planned", "1. NEW", 1), (4, "failed", None, 0)]
+    assert rows_of(planned.select("request_id", "status", "plan_text", "n_steps")) == expected and calls.value == 2
+    files = assistants.run_dev_plan(planned, f"{tmp_path}/files")
+    assert rows_of(files.groupBy("request_id").count()) == [(1, 2), (2, 4), (3, 4)]

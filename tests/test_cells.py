@@ -35,6 +35,12 @@ def test_complete_graph_edges(spark, odd_dir):
     assert_same_rows(cells.cell_graph_edges(spark, odd_dir), sql_over(odd_dir)(cells_sql.COMPLETE_CELL_GRAPH_SQL))
 
 
+@pytest.mark.parametrize("source", ["data_dir", "odd_dir"])
+def test_contact_edges(spark, request, source):
+    folder = request.getfixturevalue(source)
+    assert_same_rows(cells.cell_contact_edges(spark, folder), sql_over(folder)(cells_sql.CONTACT_EDGES_SQL))
+
+
 def dense_convolution(folder):
     for sample_id, members in usable_samples(folder).items():
         lists = np.array([[b["cell_no"] in (a["contacts"] or []) for b in members] for a in members])
