@@ -76,5 +76,5 @@ def test_the_policy_gains_reward_and_its_reasons_add_up(spark, data_dir, tmp_pat
 def test_the_attribution_summary_is_the_mean_size_of_each_value(spark, data_dir, tmp_path):
     sheet = read_table(spark, data_dir, "therapy_targets")
     sizes = therapies.run_catalogue_attribution(sheet, rotating_recommender, str(tmp_path)).toPandas().abs().mean()
-    expected = [(0, "target_code", sizes.phi_target), (1, "status_code", sizes.phi_status)]
+    expected = [(0, "target_protein", sizes.phi_target), (1, "approval_status", sizes.phi_status)]
     assert_same_rows(current_release(spark, str(tmp_path)).read("summary"), expected)
