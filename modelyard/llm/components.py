@@ -4,8 +4,8 @@ In each pass, tasks merge the nodes that their own links connect and name one of
 node that was seen by several tasks links the nodes that they named, and those links are the next, smaller graph.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -15,38 +15,31 @@ from pyspark.sql import functions as F
 from modelyard.operators.joins import lookup
 from modelyard.runtime import materialize
 
-LINKS_PER_MERGE = 1 << 19
+BATCHES_PER_MERGE = 64
 # An odd multiplier permutes the 64-bit integers. This one is the golden ratio's fraction.
 SCRAMBLER = 0x9E3779B97F4A7C15
 
-Links = tuple[np.ndarray, np.ndarray]
 
+class Forest:
+    """Disjoint sets of the numbers below ``size``, each named by its smallest member and merged in bulk."""
 
-def _smallest_reachable(left: np.ndarray, right: np.ndarray) -> Links:
-    """Every node of the links, and the smallest node that they connect it to."""
-    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    one, other = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while len(one):
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(root, further := root[root]):
-            root = further
-        apart = root[one] != root[other]
-        one, other = root[one[apart]], root[other[apart]]
-    return nodes, nodes[root]
+    def __init__(self, size: int):
+        self.parent = np.arange(size)
 
+    def find(self, members: np.ndarray) -> np.ndarray:
+        """The name of each member's set."""
+        names = self.parent[members]
+        while not np.array_equal(names, higher := self.parent[names]):
+            self.parent[members] = names = higher
+        return names
 
-def merge_locally(links: Iterable[Links]) -> Iterator[Links]:
-    """Replace a stream of links by one link per node, which connect the same nodes. Memory stays bounded."""
-    held, size = [], 0
-    for some in links:
-        held.append(some)
-        size += len(some[0])
-        if size >= LINKS_PER_MERGE:
-            yield _smallest_reachable(*map(np.concatenate, zip(*held)))
-            held, size = [], 0
-    if size:
-        yield _smallest_reachable(*map(np.concatenate, zip(*held)))
+    def merge(self, one: np.ndarray, other: np.ndarray) -> None:
+        """Merge the sets of each pair of members."""
+        while len(one):
+            one, other = self.find(one), self.find(other)
+            apart = one != other
+            one, other = np.maximum(one[apart], other[apart]), np.minimum(one[apart], other[apart])
+            np.minimum.at(self.parent, one, other)
 
 
 def _contract(links: DataFrame, level: int) -> DataFrame:
@@ -55,9 +48,12 @@ def _contract(links: DataFrame, level: int) -> DataFrame:
     forth, back = (np.uint64(pow(SCRAMBLER, power, 1 << 64)).astype(np.int64) for power in (level, -level))
 
     def name_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranked = ((batch["a"].to_numpy() * forth, batch["b"].to_numpy() * forth) for batch in batches)
-        for nodes, first in merge_locally(ranked):
-            yield pa.record_batch({"node": nodes * back, "named": first * back, "rank": first})
+        for some in map(pa.Table.from_batches, batched(batches, BATCHES_PER_MERGE)):
+            ranks, ends = np.unique([some[end].to_numpy() * forth for end in "ab"], return_inverse=True)
+            forest = Forest(len(ranks))
+            forest.merge(*ends)
+            first = ranks[forest.find(np.arange(len(ranks)))]
+            yield pa.record_batch({"node": ranks * back, "named": first * back, "rank": first})
 
     both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b")).distinct()
     # Ranges keep a node's links together, unless they are so many that several tasks should share them.

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import literal_array
-from modelyard.llm.components import Links, connected_components, merge_locally
+from modelyard.llm.components import Forest, connected_components
 from modelyard.llm.frames import ROW, map_texts, or_empty, runs, unwrap, wrap
 from modelyard.operators.joins import LookupTable
 from modelyard.operators.ordering import top_per_group
@@ -39,7 +39,8 @@ BITS = (np.uint64(1) << np.arange(64, dtype=np.uint64)).astype(np.int64)
 LOW_BITS = 0x5555555555555555
 
 POINTS_PER_TASK_CELL = 200_000
-POINTS_PER_SMALL_CELL = 96
+# Inside a task, tiny cells are searched all at once and small ones one by one. Larger ones are cut further.
+POINTS_PER_TINY_CELL, POINTS_PER_SMALL_CELL = 24, 768
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -113,38 +114,40 @@ def _task_cells(points: DataFrame, radius: int) -> Iterator[DataFrame]:
         uncut = materialize(crowded.join(cells))
 
 
-def _distances(values: np.ndarray, left: np.ndarray, step: int) -> np.ndarray:
-    return np.bitwise_count((values[left] ^ values[left + step]).view(np.uint64))
+def _within(one: np.ndarray, other: np.ndarray, radius: int) -> np.ndarray:
+    return np.bitwise_count((one ^ other).view(np.uint64)) <= radius
 
 
-def _links_in_cells(
-    cell: np.ndarray, counts: np.ndarray, bits: np.ndarray, radius: int, one_grid: bool = False
-) -> Iterator[Links]:
-    """All near pairs of fingerprints that share a cell. Points come sorted by cell."""
+def _link_cells(cell: np.ndarray, points: np.ndarray, radius: int, forest: Forest) -> None:
+    """Merge all near points that share a cell. They come sorted by cell, as rows of counts, bits and numbers."""
+    counts, bits, numbers = points
+
+    def verify(one: np.ndarray, other: np.ndarray) -> None:
+        near = _within(bits[one], bits[other], radius)
+        forest.merge(numbers[one[near]], numbers[other[near]])
+
     bounds = runs(cell)
-    sizes = np.diff(bounds)
-    large = sizes > max(POINTS_PER_SMALL_CELL, 1 << radius)
-    later = np.repeat(np.where(large, 0, bounds[1:]), sizes) - np.arange(len(cell)) - 1
+    is_tiny = np.diff(bounds) <= POINTS_PER_TINY_CELL
+    later = np.repeat(bounds[1:] * is_tiny, np.diff(bounds)) - np.arange(len(cell)) - 1
     left, step = np.flatnonzero(later > 0), 1
     while len(left):
-        in_range = left[_distances(counts, left, step) <= radius]
-        verified = in_range[_distances(bits, in_range, step) <= radius]
-        if len(verified):
-            yield bits[verified], bits[verified + step]
+        in_range = left[_within(counts[left], counts[left + step], radius)]
+        verify(in_range, in_range + step)
         left, step = left[later[left] > step], step + 1
 
-    # The cells of one grid have the same axes left, so they are cut together.
-    crowds = [np.arange(start, end) for start, end in zip(bounds[:-1][large], bounds[1:][large])]
-    first = np.repeat(bounds[:-1], sizes)
-    for crowd in [np.concatenate(crowds)] if one_grid and crowds else crowds:
-        varying = [np.bitwise_or.reduce(values[crowd] ^ values[first[crowd]]) for values in (counts, bits)]
+    for members in map(np.arange, bounds[:-1][~is_tiny], bounds[1:][~is_tiny]):
+        # In a crowd of near copies, most are soon linked, and only the others still need to be compared.
+        names = forest.find(numbers[members])
+        loose = members[names != np.sort(names)[len(names) // 2]]
+        if len(loose) * len(members) <= max(POINTS_PER_SMALL_CELL, 1 << radius) ** 2:
+            one, other = np.nonzero(_within(counts[loose, None], counts[members], radius))
+            verify(loose[one], members[other])
+            continue
+        varying = np.bitwise_or.reduce(points[:2, members] ^ points[:2, members[:1]], axis=1)
         for grid in _finer_grids(*varying, radius):
-            place = counts[crowd] & grid["counts"] | bits[crowd] & grid["bits"]
-            order = np.lexsort((place, cell[crowd]))
-            members = crowd[order]
-            finer = runs(cell[members], place[order])
-            numbers = np.repeat(finer[:-1], np.diff(finer))
-            yield from _links_in_cells(numbers, counts[members], bits[members], radius, one_grid=True)
+            finer = counts[members] & grid["counts"] | bits[members] & grid["bits"]
+            order = finer.argsort()
+            _link_cells(finer[order], points[:, members[order]], radius, forest)
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -163,8 +166,11 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     """Links ``(a, b)`` that connect the distinct ``bits`` just as all pairs within ``max_distance`` would."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (some for points in _whole_cells(batches) for some in _links_in_cells(*points, max_distance))
-        for nodes, roots in merge_locally(pairs):
+        for points in _whole_cells(batches):
+            nodes, numbers = np.unique(points[2], return_inverse=True)
+            forest = Forest(len(nodes))
+            _link_cells(points[0], np.vstack([points[1:], numbers]), max_distance, forest)
+            roots = nodes[forest.find(np.arange(len(nodes)))]
             yield pa.record_batch({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
 
     points = fingerprints.select("bits", segment_counts(F.col("bits")).alias("counts"))

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -28,7 +29,8 @@ def partition(links) -> set[frozenset]:
         if small is not large:
             large |= small
             groups.update(dict.fromkeys(small, large))
-    return {frozenset(group) for group in groups.values() if len(group) > 1}
+    distinct = {id(group): group for group in groups.values() if len(group) > 1}
+    return set(map(frozenset, distinct.values()))
 
 
 def all_near_pairs(values: list[int], radius: int) -> list[tuple[int, int]]:
@@ -58,6 +60,7 @@ def test_the_embedding_measures_the_manhattan_distance_of_segment_counts(spark):
 @pytest.mark.parametrize(("radius", "task_cell"), [(3, 200_000), (3, 600), (1, 300)])
 def test_no_link_is_lost_in_crowded_cells(spark, monkeypatch, radius, task_cell):
     monkeypatch.setattr(simhash, "POINTS_PER_TASK_CELL", task_cell)
+    monkeypatch.setattr(simhash, "POINTS_PER_SMALL_CELL", 96)
     draw = random.Random(radius)
     center = draw.getrandbits(64)
     cloud = {center ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 7))) for _ in range(1500)}
@@ -84,3 +87,10 @@ def test_one_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(with_clashes(docs.union(docs).union(nameless)))
     assert_same_rows(kept.select("doc_id"), [(0,), (1,), (4,), (6,), (None,)])
     assert_extras_survive(kept)
+
+
+def test_a_dense_crowd_of_near_copies_becomes_one_group(spark):
+    flips = [sum(1 << bit for bit in bits) for size in range(4) for bits in combinations(range(63), size)]
+    table = small_table(spark, [(0x1234_5678_9ABC_DEF0 ^ flip,) for flip in flips], "bits bigint")
+    links = simhash.near_links(table).collect()
+    assert [len(group) for group in partition(links)] == [len(flips)] and len(links) < 4 * len(flips)
