@@ -6,7 +6,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from modelyard.functions.matrices import ROWS_PER_CALL, apply_to_vectors, score_vectors, to_matrix
 from modelyard.models.training import TrainingSet

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from modelyard.functions.arrays import indexes, literal_array, ordered_list
+from modelyard.functions.arrays import literal_array, ordered_list
 from modelyard.functions.randomness import DEFAULT_SEED, random_uniform
 from modelyard.runtime import materialize, task_count
 

@@ -32,10 +32,16 @@ def _intact(images: DataFrame) -> DataFrame:
     return images.where(is_intact(F.col("pixels")))
 
 
-def assign_splits(images: DataFrame) -> DataFrame:
+def _inspected(images: DataFrame) -> DataFrame:
+    """Each ``image_id`` with its ``source_set``, and the whole row if it is ``damaged``. Pixels are checked once."""
+    damaged = F.when(~is_intact(F.col("pixels")), F.struct(*images.columns))
+    return materialize(images.select("image_id", "source_set", damaged.alias("damaged")))
+
+
+def _splits(inspected: DataFrame) -> DataFrame:
     """The ``image_id`` and ``split`` of every intact image: 'test' as delivered, else 'val' or 'train'."""
     source = F.col("source_set")
-    kept = materialize(_intact(images).where(source.isin("train", "test")).select("image_id", source))
+    kept = inspected.where(F.col("damaged").isNull() & source.isin("train", "test"))
     training = kept.where(source == "train")
     held_out = sampling.choose_exactly(training, "image_id", lambda rows: rows // IMAGES_PER_VALIDATION_IMAGE)
     return kept.select("image_id", F.when((source == "train") & held_out, "val").otherwise(source).alias("split"))
@@ -47,7 +53,8 @@ def run_digit_dataset(images: DataFrame, output_dir: str, batch_size: int = BATC
     Test images are numbered by id and the others at random. Only ids are sorted; pixels join them last.
     """
     order = F.when(F.col("split") != "test", random_bits(F.lit("position"), "image_id"))
-    placed = number_rows(assign_splits(images), [order, "image_id"], "position", ["split"])
+    inspected = _inspected(images)
+    placed = number_rows(_splits(inspected), [order, "image_id"], "position", ["split"])
     dataset = images.join(placed, "image_id").select(
         "image_id",
         "source_set",
@@ -58,7 +65,7 @@ def run_digit_dataset(images: DataFrame, output_dir: str, batch_size: int = BATC
         normalize_pixels(F.col("pixels"), "float").alias("pixels"),
     )
     with new_release(images.sparkSession, output_dir) as release:
-        release.write("damaged", images.where(~is_intact(F.col("pixels"))))
+        release.write("damaged", inspected.dropna(subset="damaged").select("damaged.*"))
         return release.write("images", dataset, ["split"])
 
 
@@ -69,7 +76,7 @@ def run_digit_generator(images: DataFrame, output_dir: str, epochs: int = EPOCHS
     every time so that progress shows. ``shards`` is the number of tasks that train side by side.
     """
     spark = images.sparkSession
-    training = images.join(assign_splits(images).where(F.col("split") == "train"), "image_id")
+    training = images.join(_splits(_inspected(images)).where(F.col("split") == "train"), "image_id")
     noise = np.random.default_rng(DEFAULT_SEED).standard_normal((SAMPLES_PER_EPOCH, NOISE_SIZE))
     log = []
     for epoch, (pair, losses) in enumerate(AdversarialPair.train(training, "image_id", epochs, shards)):
