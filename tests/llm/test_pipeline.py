@@ -3,8 +3,7 @@ import pytest
 
 import corpus_pipeline
 from modelyard.runtime import materialize_columns
-from tests.llm.corpora import LABELS, documents, prose, with_clashes, write_corpus
-from tests.llm.test_toxicity import insulting
+from tests.llm.corpora import LABELS, documents, insulting, prose, with_clashes, write_corpus
 
 
 def test_each_stage_acts_on_what_was_planted_for_it(spark, tmp_path):
@@ -34,6 +33,18 @@ def test_the_whole_pipeline_runs_on_odd_rows(spark, odd_dir):
     assert rows and all(row.ids[0] == 1 and row.ids[-1] == 2 for row in rows)
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_invents_none(spark, odd_dir, name, stage):
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    result = stage(spark, with_clashes(docs), odd_dir)
+    shared = [column for column in docs.columns if column in result.columns]
+    rows = result.select(shared).collect()
+    assert set(rows) <= set(docs.select(shared).collect())
+    # Five of the 19 rows repeat a text. Three more differ from another only in ASCII case or in white space.
+    expected = {"toxicity": 19, "exact_dedup": 14, "simhash_near_dedup": 11, "sentencepiece": 19}
+    assert len(rows) == expected.get(name, len(rows)) > 0
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_no_rows_give_no_rows(spark, empty_dir, name, stage):
     assert stage(spark, spark.read.parquet(f"{empty_dir}/documents.parquet"), empty_dir).isEmpty()

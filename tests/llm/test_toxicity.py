@@ -1,4 +1,3 @@
-import random
 import zlib
 
 import pytest
@@ -8,14 +7,7 @@ from modelyard.llm import queries
 from modelyard.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
 from modelyard.runtime import small_table
 from tests.helpers import stored_rows
-from tests.llm.corpora import assert_extras_survive, prose, text_table, with_clashes
-
-# Made up for the test, to stand for insults.
-INSULTS = ["grobnak", "snurfle", "dweezil", "плохиш"]
-
-
-def insulting(seed: int) -> str:
-    return " ".join(f"{prose(seed + 1000 * at, 15)} {random.Random(seed + at).choice(INSULTS)}" for at in range(4))
+from tests.llm.corpora import assert_extras_survive, insulting, prose, text_table, with_clashes
 
 
 def fit(spark, **options) -> ToxicityModel:
@@ -30,11 +22,10 @@ def model(spark):
     return fit(spark)
 
 
-def test_held_out_documents_are_classified_well(spark, data_dir):
-    larger = data_dir.replace("sf0.01", "sf0.1")
-    labels = {row["doc_id"]: row["toxic"] for row in stored_rows(larger, "labels")}
-    rows = queries.toxicity_scores(spark, larger).collect()
-    assert len(rows) == len(stored_rows(larger, "documents"))
+def test_held_out_documents_are_classified_well(spark, larger_dir):
+    labels = {row["doc_id"]: row["toxic"] for row in stored_rows(larger_dir, "labels")}
+    rows = queries.toxicity_scores(spark, larger_dir).collect()
+    assert len(rows) == len(stored_rows(larger_dir, "documents"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
     held_out = [row for row in rows if row.held_out]
