@@ -14,7 +14,7 @@ from modelyard.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES
 from modelyard.llm.licenses import scan_licenses
 from modelyard.llm.mixing import mix_sources
 from modelyard.llm.personal_data import KINDS, find_personal_data
-from modelyard.llm.sentence_pieces import decode_ids, encode_texts, load_model
+from modelyard.llm.sentence_pieces import encode_and_decode, load_model
 from modelyard.llm.sharding import pack_shards
 from modelyard.llm.simhash import near_duplicate_groups
 from modelyard.llm.toxicity import ToxicityModel, score_toxicity
@@ -106,8 +106,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
-    model = load_model()
-    return decode_ids(encode_texts(_texts(spark, data_dir), model), model).select(
+    return encode_and_decode(_texts(spark, data_dir), load_model()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         ids_sha256("ids").alias("ids_sha256"),

@@ -228,3 +228,14 @@ def decode_ids(docs: DataFrame, model: PieceModel, ids: Column | str = "ids") ->
             yield from map(model.decode, bounded_slices(batch, pc.list_value_length(batch), BYTES_PER_CALL // 4))
 
     return docs.withColumn("decoded", F.arrow_udf(run, "string")(ids))
+
+
+def encode_and_decode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_ids`, in one Python worker per task instead of two."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        ids = model.encode(texts)
+        return pa.StructArray.from_arrays([ids, model.decode(ids)], ["ids", "decoded"])
+
+    both = docs.withColumn("ids", map_texts(run, text, "ids array<int>, decoded string"))
+    return both.withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
