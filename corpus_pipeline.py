@@ -11,7 +11,7 @@ from modelyard.llm.exact_dedup import drop_exact_copies
 from modelyard.llm.frames import or_empty
 from modelyard.llm.mixing import mix_sources
 from modelyard.llm.queries import read_corpus_table, read_training_labels
-from modelyard.llm.sentence_pieces import decode_ids, encode_texts, load_model
+from modelyard.llm.sentence_pieces import encode_and_decode, load_model
 from modelyard.llm.simhash import drop_near_duplicates
 from modelyard.llm.toxicity import ToxicityModel, drop_toxic
 from modelyard.runtime import materialize_columns
@@ -42,8 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its ``ids`` in place of its text, and say whether they decode to it. Null counts as empty."""
-    model = load_model()
-    return decode_ids(encode_texts(docs, model), model).select(
+    return encode_and_decode(docs, load_model()).select(
         "doc_id",
         "lang",
         "source",
