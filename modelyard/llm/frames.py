@@ -62,6 +62,7 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, retu
         for batch in batches:
             for texts in bounded_slices(batch, pc.binary_length(batch)):
                 yield function(texts.cast(pa.large_string()))
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, returns)(F.make_valid_utf8(or_empty(text)))
 

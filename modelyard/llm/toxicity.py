@@ -12,9 +12,9 @@ cross-validation, on documents that the dictionaries at hand have not seen.
 import base64
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
-from itertools import product
+from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.matrices import to_matrix, to_vectors
+from modelyard.functions.arrays import evaluated_once
+from modelyard.functions.matrices import to_vectors
 from modelyard.functions.randomness import random_bits
 from modelyard.llm.frames import cut_texts, map_texts, or_empty, text_bytes
 from modelyard.runtime import materialize, materialize_columns
@@ -34,6 +35,8 @@ REJECT_FROM = 0.7
 FOLDS = 4
 
 WINDOWS_PER_DICTIONARY = 8192
+# Longer windows are scored like any other, but take no room in a dictionary.
+MAX_TRAINING_WINDOW_BYTES = 100
 # A window is toxic training text if it is so many times more common in toxic documents, with so high a
 # log-likelihood ratio against chance.
 MIN_RATE_RATIO = 8
@@ -65,13 +68,16 @@ def sliding_windows(texts: pa.LargeStringArray, width: int) -> pa.ListArray:
 
 
 def _train_dictionary(windows: Sequence[str]) -> bytes:
-    """A dictionary for windows that come most telling first. Zstandard reaches the end of its content most cheaply."""
+    """A content dictionary for windows that come most telling first. Zstandard reaches its end most cheaply.
+
+    Zstandard's own trainer would cut windows in two, and its thresholds would not carry over between folds.
+    """
     return PADDING + f" {' '.join(reversed(windows))} ".encode() + PADDING
 
 
 def _compressed_lengths(dictionary: bytes, windows: Sequence[bytes]) -> np.ndarray:
     parameters = zstandard.ZstdCompressionParameters(window_log=20, write_dict_id=False, **COMPRESSION)
-    prepared = zstandard.ZstdCompressionDict(dictionary)
+    prepared = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     prepared.precompute_compress(compression_params=parameters)
     compress = zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters).compress
     return np.array([len(compress(b" %b %b" % (window, PADDING))) for window in windows], np.int64)
@@ -154,6 +160,11 @@ class Calibration:
             candidates.append((loss, *thresholds, chance, *curve))
         return cls(*min(candidates)[1:])
 
+    def allowing_for(self, ordinary: np.ndarray) -> "Calibration":
+        """The same, but expecting by chance at least as many suspicious windows as these ordinary texts have."""
+        seen = _suspicious(ordinary, self.max_excess, self.min_saving).sum() / max(ordinary.sum(), 1)
+        return replace(self, chance=max(self.chance, float(seen)))
+
     def scores(self, histograms: np.ndarray) -> np.ndarray:
         """The probability that each text is toxic."""
         found = _suspicious(histograms, self.max_excess, self.min_saving)
@@ -182,7 +193,7 @@ def _window_counts(sample: DataFrame, window_words: int) -> DataFrame:
     Counting contexts keeps near copies of one toxic document from making all its words look toxic.
     """
     windows = map_texts(lambda texts: sliding_windows(texts, window_words), "text", "array<string>")
-    cut = sample.select("toxic", "fold", windows.alias("windows")).select("*", F.posexplode("windows"))
+    cut = sample.select("toxic", "fold", evaluated_once(windows=windows)).select("*", F.posexplode("windows"))
     context = F.xxhash64(F.get("windows", F.col("pos") - 1), F.get("windows", F.col("pos") + 1))
     toxic = cut.where("toxic = 1").groupBy("col", context).agg(F.min("fold").alias("fold"), F.lit(1).alias("toxic"))
     seen = toxic.select("col", "fold", "toxic").union(cut.where("toxic = 0").select("col", "fold", "toxic"))
@@ -209,7 +220,8 @@ def _train_without(counts: DataFrame, fold: int, window_words: int) -> Dictionar
         return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
 
     def first_windows(condition: Column, merit: Column) -> list[str]:
-        best = counts.where(condition).orderBy(merit.desc(), "window").limit(WINDOWS_PER_DICTIONARY)
+        fits = F.octet_length("window") <= MAX_TRAINING_WINDOW_BYTES
+        best = counts.where(condition & fits).orderBy(merit.desc(), "window").limit(WINDOWS_PER_DICTIONARY)
         return [row["window"] for row in best.select("window").collect()]
 
     evidence = deviance(toxic, all_toxic) + deviance(ordinary, all_ordinary)
@@ -218,11 +230,17 @@ def _train_without(counts: DataFrame, fold: int, window_words: int) -> Dictionar
     return Dictionaries.train(first_windows(telling, evidence), common, window_words)
 
 
-def _flat_histogram(dictionaries: Dictionaries) -> Column:
-    def run(texts: pa.Array) -> pa.Array:
-        return to_vectors(dictionaries.histograms(texts).reshape(len(texts), -1))
+def _histograms(*parts: tuple[DataFrame, Dictionaries]) -> tuple[np.ndarray, np.ndarray]:
+    """The histograms and labels of parts of the sample, each under its own dictionaries."""
+
+    def measure(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+        def run(texts: pa.Array) -> pa.Array:
+            return to_vectors(dictionaries.histograms(texts).reshape(len(texts), -1))
+
+        return docs.select(map_texts(run, "text", "array<double>"), "toxic")
 
-    return map_texts(run, "text", "array<double>")
+    flat, toxic = reduce(DataFrame.union, starmap(measure, parts)).toArrow().columns
+    return pc.list_flatten(flat).to_numpy().reshape(-1, EXCESS_LEVELS, SAVING_LEVELS), toxic.to_numpy()
 
 
 @dataclass(frozen=True)
@@ -251,13 +269,11 @@ class ToxicityModel:
         sample, class_weights = _labelled_sample(docs, labels, key, text, label, labels_per_class)
         counts = materialize(_fold_totals(_window_counts(sample, window_words)))
         *partial, complete = (_train_without(counts, fold, window_words) for fold in range(FOLDS + 1))
-        unseen = [
-            sample.where(F.col("fold") == fold).select("toxic", _flat_histogram(dictionaries))
-            for fold, dictionaries in enumerate(partial)
-        ]
-        toxic, histograms = reduce(DataFrame.union, unseen).toArrow().columns
-        histograms = (to_matrix(histograms) if len(toxic) else np.empty(0)).reshape(-1, EXCESS_LEVELS, SAVING_LEVELS)
-        return cls(complete, Calibration.fit(histograms, toxic.to_numpy(), class_weights[toxic.to_numpy()]))
+        unseen = [(sample.where(F.col("fold") == fold), dictionaries) for fold, dictionaries in enumerate(partial)]
+        histograms, toxic = _histograms(*unseen)
+        # The complete dictionaries know more windows, and so may find more in ordinary text too.
+        ordinary, _ = _histograms((sample.where("toxic = 0 AND fold = 0"), complete))
+        return cls(complete, Calibration.fit(histograms, toxic, class_weights[toxic]).allowing_for(ordinary))
 
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is toxic. Null and empty texts score like any unsuspicious one."""
