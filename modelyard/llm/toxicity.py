@@ -44,6 +44,8 @@ MIN_EVIDENCE = 6
 
 # Zstandard looks for no match in its input's last bytes, and stores tiny inputs as they are.
 PADDING = bytes(24)
+# Between these marks, a window that a dictionary holds costs one match, and any other clearly more.
+FRAME = b"<(%b)>"
 COMPRESSION = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 4, "search_log": 6, "hash_log": 17, "chain_log": 17}
 # The thresholds that calibration chooses from, in bytes.
 EXCESS_LEVELS, SAVING_LEVELS = 6, 8
@@ -72,7 +74,7 @@ def _train_dictionary(windows: Sequence[str]) -> bytes:
 
     Zstandard's own trainer would cut windows in two, and its thresholds would not carry over between folds.
     """
-    return PADDING + f" {' '.join(reversed(windows))} ".encode() + PADDING
+    return b"".join([PADDING, *(FRAME % window.encode() for window in reversed(windows)), b".", PADDING])
 
 
 def _compressed_lengths(dictionary: bytes, windows: Sequence[bytes]) -> np.ndarray:
@@ -80,7 +82,7 @@ def _compressed_lengths(dictionary: bytes, windows: Sequence[bytes]) -> np.ndarr
     prepared = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     prepared.precompute_compress(compression_params=parameters)
     compress = zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters).compress
-    return np.array([len(compress(b" %b %b" % (window, PADDING))) for window in windows], np.int64)
+    return np.array([len(compress(FRAME % window + PADDING)) for window in windows], np.int64)
 
 
 @dataclass(frozen=True)
