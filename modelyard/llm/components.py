@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from modelyard.operators.joins import lookup
 from modelyard.runtime import materialize
 
+LINKS_PER_TASK = 250_000
 BATCHES_PER_MERGE = 64
 # An odd multiplier permutes the 64-bit integers. This one is the golden ratio's fraction.
 SCRAMBLER = 0x9E3779B97F4A7C15
@@ -42,7 +43,7 @@ class Forest:
             np.minimum.at(self.parent, one, other)
 
 
-def _contract(links: DataFrame, level: int) -> DataFrame:
+def _contract(links: DataFrame, link_count: int, level: int) -> DataFrame:
     """Per ``node`` and task: the node ``named`` to stand for it. Its ``parent`` is one of those."""
     # A new order of the nodes in every pass keeps long chains from shrinking by one node at a time.
     forth, back = (np.uint64(pow(SCRAMBLER, power, 1 << 64)).astype(np.int64) for power in (level, -level))
@@ -56,11 +57,13 @@ def _contract(links: DataFrame, level: int) -> DataFrame:
             yield pa.record_batch({"node": ranks * back, "named": first * back, "rank": first})
 
     both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b")).distinct()
+    # A task with few links merges little, so there are more tasks than cores only if the links need them.
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, link_count // LINKS_PER_TASK)
     # Ranges keep a node's links together, unless they are so many that several tasks should share them.
-    neighbourhoods = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
+    neighbourhoods = both_ways.repartitionByRange("a", "b").coalesce(tasks).sortWithinPartitions("a", "b")
     names = neighbourhoods.mapInArrow(name_nodes, "node bigint, named bigint, rank bigint")
     parent = F.min_by("named", "rank").over(Window.partitionBy("node"))
-    return materialize(names.select("node", "named", parent.alias("parent")))
+    return materialize(names.select("node", "named", parent.alias("parent")).distinct().coalesce(tasks))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -72,10 +75,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     remaining = materialize(links.select("a", "b").where("a <> b"))
     levels = []
     for level in count(1):
-        if remaining.isEmpty():
+        if not (link_count := remaining.count()):
             break
-        names = _contract(remaining, level)
-        levels.append(names.where("named = parent").select("node", F.col("parent").alias("root")).distinct())
+        names = _contract(remaining, link_count, level)
+        levels.append(names.where("named = parent").select("node", F.col("parent").alias("root")))
         remaining = names.where("named <> parent").select(F.col("named").alias("a"), F.col("parent").alias("b"))
 
     roots = levels.pop() if levels else remaining.toDF("node", "root")
