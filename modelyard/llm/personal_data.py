@@ -10,7 +10,6 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
 from itertools import accumulate
 from operator import itemgetter
 
@@ -111,7 +110,6 @@ def _origin(position: int, edits: Sequence[Edit]) -> tuple[int, int]:
     return source_end + position - end, source_end + position - end + 1
 
 
-@cache
 def _homoglyphs() -> dict[int, str]:
     """The ASCII character that another one stands for: its compatibility form, its digit, or what it looks like."""
     table = {}

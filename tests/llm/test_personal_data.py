@@ -2,10 +2,13 @@
 
 import hashlib
 import re
+import subprocess
+import sys
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from modelyard.llm import queries
 from modelyard.llm.personal_data import KINDS, Detector, find_personal_data, redact_personal_data
@@ -89,3 +92,9 @@ def test_redaction_covers_overlapping_spans_once(spark):
     docs = text_table(spark, [None, "to jo [at] example.com, 192.0.2.1@example.com or +1 555 555 0100."])
     assert_same_rows(redact_personal_data(docs), [(0, ""), (1, "to <email>, <email> or <phone>.")])
     assert_extras_survive(find_personal_data(with_clashes(docs, "spans")))
+
+
+def test_the_detector_works_where_the_library_is_not_installed():
+    code = "import pickle, sys; sys.modules['modelyard'] = None; print(pickle.load(sys.stdin.buffer).redact('a@b.c'))"
+    done = subprocess.run([sys.executable, "-c", code], input=cloudpickle.dumps(DETECTOR), capture_output=True)
+    assert done.stdout.strip() == b"<email>"
