@@ -158,8 +158,8 @@ class Calibration:
         for thresholds in product(range(EXCESS_LEVELS), range(1, SAVING_LEVELS)):
             found = _suspicious(histograms, *thresholds)
             chance = float((found[toxic == 0].sum() + 1) / (windows[toxic == 0].sum() + 2))
-            loss, *curve = _fit_logistic(_surprise(found, windows * chance), toxic, weights)
-            candidates.append((loss, *thresholds, chance, *curve))
+            loss, intercept, slope = _fit_logistic(_surprise(found, windows * chance), toxic, weights)
+            candidates.append((loss, *thresholds, chance, min(intercept, 0.0), slope))
         return cls(*min(candidates)[1:])
 
     def allowing_for(self, ordinary: np.ndarray) -> "Calibration":
@@ -266,7 +266,7 @@ class ToxicityModel:
         """Learn from the whole texts of a random sample of at most ``labels_per_class`` documents of each class.
 
         Labels with a null key or value are ignored. A key counts once, as toxic if any of its labels says so.
-        Without toxic labels, or without any, no text scores above one half.
+        A text without suspicious windows never scores above one half, even if all labels are toxic or there are none.
         """
         sample, class_weights = _labelled_sample(docs, labels, key, text, label, labels_per_class)
         counts = materialize(_fold_totals(_window_counts(sample, window_words)))

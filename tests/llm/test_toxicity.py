@@ -77,3 +77,8 @@ def test_without_labels_nothing_is_rejected(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     rows = queries.toxicity_scores(spark, data_dir).collect()
     assert [row.predicted for row in rows] == [0] * len(stored_rows(data_dir, "documents"))
+
+
+def test_toxic_labels_alone_condemn_nothing(spark):
+    docs = text_table(spark, [None, "", prose(1), insulting(2)])
+    assert drop_toxic(docs, ToxicityModel.fit(docs, docs.withColumn("toxic", F.lit(1)))).count() == 4
