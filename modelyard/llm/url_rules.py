@@ -1,6 +1,9 @@
-"""Allow and block lists for URLs, held in a broadcast trie over reversed host labels and then path segments."""
+"""Allow and block lists for URLs, held in a broadcast trie over reversed host labels and then path segments.
+
+A list that is too large to broadcast stays a table. URLs then take the same two steps through it, host and path,
+by joins, so their cost does not grow with the number of rules.
+"""
 
-import math
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -11,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from modelyard.llm.frames import ascii_lower, or_empty, unwrap, wrap
+from modelyard.operators.joins import lookup
 from modelyard.runtime import materialize
 
 RULE_SCHEMA = "host string, path string, verdict string"
@@ -19,7 +23,7 @@ VERDICTS = ("allow", "block")
 URL_PARTS = r"://([^/?#]*)([^?#]*)"
 
 # A trie takes up to forty times its rules' text in a worker's memory.
-RULE_BYTES_PER_TRIE = 4 << 20
+MAX_TRIE_RULE_BYTES = 4 << 20
 # Trie nodes are dictionaries keyed by label or segment. These two keys are no strings, so no URL can hit them.
 PATHS, RULES = 0, 1
 
@@ -32,8 +36,6 @@ def build_trie(rules: Iterable[tuple[str, str, str]]) -> dict:
     """A trie of ``(host, path, verdict)`` rules. What follows a path's last slash is kept as a prefix to test."""
     root = {}
     for host, path, verdict in rules:
-        if verdict not in VERDICTS:
-            raise ValueError(f"the rule {host}{path} says {verdict!r}, which is not one of {VERDICTS}")
         *folders, stem = path.split("/")
         node = root
         for step in (*reversed(host.split(".") if host else ()), PATHS, *folders):
@@ -65,17 +67,6 @@ def longest_match(trie: dict, host: str, path: str) -> Match | None:
     return max(matches, default=None)
 
 
-def _tries(rules: DataFrame) -> Iterator[Broadcast]:
-    """The rules as one broadcast trie, or as several if their measured size is too large for one."""
-    plain = rules.select(ascii_lower(or_empty("host")).alias("host"), or_empty("path").alias("path"), "verdict")
-    plain = plain.where("verdict IS NOT NULL").distinct()
-    [size] = plain.agg(F.sum(F.octet_length(F.concat("host", "path", "verdict")))).first()
-    parts = math.ceil((size or 1) / RULE_BYTES_PER_TRIE)
-    for part in range(parts):
-        own = plain.where(F.pmod(F.xxhash64("host", "path"), parts) == part)
-        yield rules.sparkSession.sparkContext.broadcast(build_trie(own.collect()))
-
-
 def _best_match(trie: Broadcast) -> Column:
     fields = StructType.fromDDL(MATCH_FIELDS)
     arrow_type = to_arrow_type(fields)
@@ -87,22 +78,50 @@ def _best_match(trie: Broadcast) -> Column:
     return F.arrow_udf(walk, fields)("host", "path")
 
 
+def _joined_matches(urls: DataFrame, rules: DataFrame, max_labels: int) -> DataFrame:
+    """The ``best`` match of each distinct ``host`` and ``path`` that has one. No rule's host has more labels."""
+    name = F.concat("host", "path")
+    match = F.struct(F.length(name), F.length("host"), "verdict", name).cast(StructType.fromDDL(MATCH_FIELDS))
+    leaves = rules.groupBy(F.col("host").alias("domain"), F.col("path").alias("start")).agg(F.max(match).alias("best"))
+    # A URL tries each length of a domain's paths, not each path. There are no more than the longest has characters.
+    domains = leaves.groupBy("domain").agg(F.collect_set(F.length("start")).alias("lengths"))
+
+    depths = F.sequence(F.lit(0), F.least(F.size(F.split("host", r"\.")), F.lit(max_labels)))
+    above = F.transform(depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth))
+    ruled = lookup(materialize(urls.distinct()).withColumn("domain", F.explode(above)), domains, ["domain"])
+    starts = ruled.select("host", "path", "domain", F.explode("lengths").alias("length"))
+    starts = starts.where(F.col("length") <= F.length("path")).withColumn("start", F.left("path", "length"))
+    return lookup(starts, leaves, ["domain", "start"]).groupBy("host", "path").agg(F.max("best").alias("best"))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow") -> DataFrame:
-    """Add each URL's ``host`` and ``path``, the ``rule`` that decides it, and the ``verdict``. Nothing is shuffled.
+    """Add each URL's ``host`` and ``path``, the ``rule`` that decides it, and the ``verdict``.
 
     ``rules`` has the columns of ``RULE_SCHEMA``. A rule fits its host and all subdomains if the URL's path starts
     with its own. A rule's null or empty host or path fits any, and one without a verdict is ignored. The longest
     rule wins; ties go to the longer host and then to ``block``. If none fits, the rule is null and the verdict is
     ``default``. Hosts have A to Z lower-cased and keep any port. A null URL, or one without ``://``, has an empty
-    host and path. Every row is judged, repeated ones too, and no rows give no rows.
+    host and path. Every row is judged, repeated ones too, and no rows give no rows. A verdict other than ``allow``
+    or ``block`` raises ``ValueError``.
+
+    Nothing is shuffled while the rules' measured size is within ``MAX_TRIE_RULE_BYTES``.
     """
-    if default not in VERDICTS:
-        raise ValueError(f"default must be one of {VERDICTS}")
+    plain = rules.select(ascii_lower(or_empty("host")).alias("host"), or_empty("path").alias("path"), "verdict")
+    plain = plain.where("verdict IS NOT NULL").distinct()
+    size, max_labels, unknown = plain.agg(
+        F.sum(F.octet_length(F.concat("host", "path", "verdict"))),
+        F.max(F.size(F.split("host", r"\."))),
+        F.max(F.when(~F.col("verdict").isin(*VERDICTS), F.col("verdict"))),
+    ).first()
+    if unknown is not None or default not in VERDICTS:
+        raise ValueError(f"the verdict {default if unknown is None else unknown!r} is not one of {VERDICTS}")
+
     host, path = (F.regexp_extract(or_empty(url), URL_PARTS, group) for group in (1, 2))
-    tries = _tries(rules)
-    rows = wrap(pages, host=ascii_lower(host), path=path).withColumn("best", _best_match(next(tries)))
-    for trie in tries:
-        # Storing the rows ends the stage, so a worker holds one trie at a time.
-        rows = materialize(rows).withColumn("best", F.greatest("best", _best_match(trie)))
+    rows = wrap(pages, host=ascii_lower(host), path=path)
+    if (size or 0) <= MAX_TRIE_RULE_BYTES:
+        trie = rules.sparkSession.sparkContext.broadcast(build_trie(plain.collect()))
+        rows = rows.withColumn("best", _best_match(trie))
+    else:
+        rows = lookup(rows, _joined_matches(rows.select("host", "path"), plain, max_labels), ["host", "path"], "left")
     verdict = F.coalesce("best.verdict", F.lit(default))
     return unwrap(rows, host=F.col("host"), path=F.col("path"), rule=F.col("best.rule"), verdict=verdict)

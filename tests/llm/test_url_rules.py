@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -24,9 +26,9 @@ def test_the_trie_equals_trying_every_rule(rules, host, path):
     assert url_rules.longest_match(url_rules.build_trie(rules), host, path) == max(fitting, default=None)
 
 
-@pytest.mark.parametrize("trie_bytes", [1 << 20, 40], ids=["one trie", "several tries"])
+@pytest.mark.parametrize("trie_bytes", [1 << 20, 40], ids=["trie", "joins"])
 def test_the_longest_rule_wins_and_block_wins_a_tie(spark, monkeypatch, trie_bytes):
-    monkeypatch.setattr(url_rules, "RULE_BYTES_PER_TRIE", trie_bytes)
+    monkeypatch.setattr(url_rules, "MAX_TRIE_RULE_BYTES", trie_bytes)
     rules = [("Example.org", None, "allow"), ("example.org", "/ad", "block"), ("example.org", "/ads/ok/", "allow")]
     rules += [("tie.example", "/", "allow"), ("tie.example", "/", "block"), ("example.net", "/", None)]
     expected = [
@@ -42,6 +44,25 @@ def test_the_longest_rule_wins_and_block_wins_a_tie(spark, monkeypatch, trie_byt
     assert_extras_survive(judged)
 
 
-def test_an_unknown_verdict_is_refused():
+def test_a_list_too_large_to_broadcast_decides_like_the_trie(spark, monkeypatch, without_broadcasts):
+    draw = random.Random(0)
+
+    def word(letters: str) -> str:
+        return "".join(draw.choices(letters, k=draw.randint(0, 4)))
+
+    entries = [(word("aé."), f"/{word('a😀/')}", draw.choice(url_rules.VERDICTS)) for _ in range(60)]
+    entries += [("a", None, "block")]
+    urls = [f"x://{word('aé.')}/{word('a😀/')}" for _ in range(300)] + [None, "x://a", "x://a.a/a"] * 50
+    pages, rules = small_table(spark, zip(urls), "url string"), small_table(spark, entries, url_rules.RULE_SCHEMA)
+    by_trie = url_rules.judge_urls(pages, rules)
+    assert by_trie.select("rule").distinct().count() > 10
+    monkeypatch.setattr(url_rules, "MAX_TRIE_RULE_BYTES", 0)
+    assert_same_rows(url_rules.judge_urls(pages, rules), by_trie)
+    assert url_rules.judge_urls(pages.limit(0), rules).isEmpty()
+
+
+@pytest.mark.parametrize(("verdict", "default"), [("maybe", "allow"), ("block", "maybe")])
+def test_an_unknown_verdict_is_refused(spark, verdict, default):
+    rules = small_table(spark, [("com", "/", verdict)], url_rules.RULE_SCHEMA)
     with pytest.raises(ValueError, match="maybe"):
-        url_rules.build_trie([("com", "/", "maybe")])
+        url_rules.judge_urls(small_table(spark, [], "url string"), rules, default=default)
