@@ -1,8 +1,8 @@
 """Personal data in text, also where it is disguised.
 
 Identifiers are first sought in the text as it stands. A chain of transducers then undoes look-alike characters,
-invisible ones, spelled digits and "at" and "dot" in place of signs. Each transducer records its edits, so that
-whatever is found in the plain text can be traced back to the characters of the source.
+invisible and escaped ones, spelled digits and "at" and "dot" in place of signs. Each transducer records its edits, so
+that whatever is found in the plain text can be traced back to the characters of the source.
 """
 
 import re
@@ -128,9 +128,14 @@ def _transducers(digit_words: Sequence[str]) -> list[Transducer]:
     rules = {
         # Soft hyphens, zero-width characters and direction marks.
         r"[\xad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufeff]+": lambda match: "",
+        # Characters as web pages and links escape them.
+        r"&#(?:x([0-9a-f]{2})|([0-9]{2,3}));": lambda match: chr(int(match[1], 16) if match[1] else int(match[2])),
+        r"%40(?=[a-z][a-z0-9-]*+\.[a-z])": lambda match: "@",
         rf"\b(?:{numbered_words})\b(?:(?:, |[ -])(?=(?:{digit_word})\b))?": lambda match: str(match.lastindex - 1),
-        # A bare "at" is an everyday word. It counts only before a domain whose dot is disguised too.
-        rf" at (?=[a-z0-9.-]++(?: dot | ?{bracketed_dot}))": lambda match: "@",
+        r"_(?:(at)_(?=[a-z0-9.-]++_dot_)|dot_)": lambda match: "@" if match[1] else ".",
+        # A bare "at" is an everyday word. It counts only before a domain whose dot is disguised too, or where its
+        # capitals stand out from a domain in small letters.
+        rf" (?:at (?=[a-z0-9.-]++(?: dot | ?{bracketed_dot}))|(?-i:AT (?=[a-z0-9-]++\.[a-z])))": lambda match: "@",
         r"[\[({<] ?(?:(at|@)|dot|\.) ?[\])}>]": lambda match: " @ " if match[1] else " . ",
         r" (?: ?([@.])  ?|dot )(?=[a-z0-9])": lambda match: match[1] or ".",
         r"\bplus ?(?=[0-9])": lambda match: "+",

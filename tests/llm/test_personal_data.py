@@ -23,6 +23,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 PARTS = [*"a@.+- (_0", "b.c", "1.2", "25", "256", "4111", "1111", "4111111111111111", " at ", " dot ", "two", "\u200b"]
+PARTS += ["&#64;", "&#x2e;", "%40", "_at_", "_dot_", " AT "]
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
@@ -65,6 +66,10 @@ def test_plain_identifiers_are_always_kept(text):
         ("email", "jo(at)example[.]com", "jo@example.com"),
         ("email", "jo dot ann at example dot com", "jo.ann@example.com"),
         ("email", "jo @ example.com", "jo@example.com"),
+        ("email", "jo AT example.com", "jo@example.com"),
+        ("email", "jo_ann_at_example_dot_com", "jo_ann@example.com"),
+        ("email", "jo%40example.com", "jo@example.com"),
+        ("email", "&#106;o&#x40;example&#046;co&#109;", "jo@example.com"),
         ("email", "j\N{CYRILLIC SMALL LETTER O}＠ex\u200b\u200bample．com", "jo@example.com"),
         ("ip", "one nine two dot zero dot two dot 17", "192.0.2.17"),
         ("ip", "192[.]0[.]2[.]𝟕", "192.0.2.7"),
@@ -78,12 +83,23 @@ def test_disguised_identifiers_map_back_to_their_source(kind, written, value):
     assert found == [(kind, len(before), len(before + written), value, True)]
 
 
-@pytest.mark.parametrize("text", ["See it at example.com", "One dot, two", "4111 1111 1111 1112", "1.2.3.256"])
+@pytest.mark.parametrize(
+    "text",
+    [
+        "See it at example.com",
+        "SEE IT AT EXAMPLE.COM",
+        "row.created_at_time.year",
+        "up 100%40.5 times",
+        "One dot, two",
+        "4111 1111 1111 1112",
+        "1.2.3.256",
+    ],
+)
 def test_harmless_text_is_left_alone(text):
     assert DETECTOR.spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "a@", "+1 ", " at a", "one ", " ", "9" * 5000 + "."])
+@pytest.mark.parametrize("unit", ["a", "1", "a@", "+1 ", " at a", " AT a", "_at_a", "%40a", "one ", " ", "9" * 5000 + "."])
 def test_long_repetitive_texts_take_linear_time(unit):
     assert DETECTOR.spans(unit * (300_000 // len(unit))) == []
 
