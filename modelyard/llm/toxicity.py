@@ -2,7 +2,8 @@
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. A sliding window of words is compressed
 with both, and is suspicious if it comes out short with the toxic dictionary and enough longer with the other. A
-document's score follows from how far its suspicious windows exceed what ordinary text of its length has by chance.
+document's score follows from how far its suspicious windows exceed what ordinary text has by chance, either in the
+whole text or in its worst passage, so that a long text cannot hide a short attack.
 
 Most of a toxic document is harmless, so the toxic dictionary is trained only on those of its windows that are far
 more common there than in ordinary documents. Both thresholds and the score's scale are calibrated by
@@ -15,6 +16,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from itertools import product, starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ from modelyard.runtime import materialize, materialize_columns
 
 LABELS_PER_CLASS = 10_000
 WINDOW_WORDS = 1
+WINDOWS_PER_PASSAGE = 128
 REJECT_FROM = 0.7
 FOLDS = 4
 
@@ -85,6 +88,36 @@ def _compressed_lengths(dictionary: bytes, windows: Sequence[bytes]) -> np.ndarr
     return np.array([len(compress(FRAME % window + PADDING)) for window in windows], np.int64)
 
 
+class MeasuredWindows(NamedTuple):
+    """The windows of so many ``texts``, in order.
+
+    Each has the number of the text that owns it, a code that equal windows share, and a level. That combines its
+    toxic length's excess over the known one with the bytes that it saves against the ordinary dictionary.
+    """
+
+    texts: int
+    owners: np.ndarray
+    codes: np.ndarray
+    levels: np.ndarray
+
+    def histograms(self) -> np.ndarray:
+        """Count each text's windows by excess and saving."""
+        shape = (self.texts, EXCESS_LEVELS, SAVING_LEVELS)
+        return np.bincount(self.owners * np.prod(shape[1:]) + self.levels, minlength=np.prod(shape)).reshape(shape)
+
+    def worst_passages(self, max_excess: int, min_saving: int) -> np.ndarray:
+        """The most suspicious windows in any passage of each text. One that repeats within a passage counts once."""
+        excess, saving = np.divmod(np.arange(EXCESS_LEVELS * SAVING_LEVELS), SAVING_LEVELS)
+        found = np.flatnonzero(((excess <= max_excess) & (saving >= min_saving))[self.levels])
+        owners, codes = self.owners[found], self.codes[found]
+        # A gap after each text keeps its passages from reaching into the next.
+        places, by_code = found + owners * WINDOWS_PER_PASSAGE, np.argsort(codes, kind="stable")
+        repeats = by_code[1:][(np.diff(codes[by_code]) == 0) & (np.diff(places[by_code]) < WINDOWS_PER_PASSAGE)]
+        places, owners, worst = np.delete(places, repeats), np.delete(owners, repeats), np.zeros(self.texts, np.int64)
+        np.maximum.at(worst, owners, np.searchsorted(places, places + WINDOWS_PER_PASSAGE) - np.arange(len(places)))
+        return worst
+
+
 @dataclass(frozen=True)
 class Dictionaries:
     """Both dictionaries, and the ``known_length`` to which the toxic one compresses its own training windows."""
@@ -102,27 +135,30 @@ class Dictionaries:
         known_length = int(np.quantile(lengths, 0.9, method="higher")) if toxic else 0
         return cls(dictionary, _train_dictionary(ordinary), known_length, window_words)
 
-    def histograms(self, texts: pa.LargeStringArray) -> np.ndarray:
-        """Count each text's windows by their toxic length's excess over the known one, and by the bytes it saves."""
+    def measure(self, texts: pa.LargeStringArray) -> MeasuredWindows:
+        """Compress every distinct window of the texts with both dictionaries."""
         windows = sliding_windows(texts, self.window_words)
         coded = windows.values.dictionary_encode()
         distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         toxic, ordinary = (_compressed_lengths(dictionary, distinct) for dictionary in (self.toxic, self.ordinary))
-        shape = (len(texts), EXCESS_LEVELS, SAVING_LEVELS)
-        levels = np.ravel_multi_index((toxic - self.known_length, ordinary - toxic), shape[1:], mode="clip")
-        cells = pc.list_parent_indices(windows).to_numpy() * np.prod(shape[1:]) + levels[coded.indices.to_numpy()]
-        return np.bincount(cells, minlength=np.prod(shape)).reshape(shape)
+        shape, codes = (EXCESS_LEVELS, SAVING_LEVELS), coded.indices.to_numpy()
+        levels = np.ravel_multi_index((toxic - self.known_length, ordinary - toxic), shape, mode="clip")
+        return MeasuredWindows(len(texts), pc.list_parent_indices(windows).to_numpy(), codes, levels[codes])
 
 
 def _suspicious(histograms: np.ndarray, max_excess: int, min_saving: int) -> np.ndarray:
     return histograms[:, : max_excess + 1, min_saving:].sum(axis=(1, 2))
 
 
-def _surprise(found: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """How unlikely it is that chance gives so many more windows than expected: a Poisson deviance, on a log scale."""
+def _surprise(found: np.ndarray, expected: np.ndarray, tries: np.ndarray | int = 1) -> np.ndarray:
+    """How unlikely it is that chance gives so many more windows than expected: a Poisson deviance, on a log scale.
+
+    The worst of several ``tries`` is discounted so far that two windows close together tell no more than two apart.
+    """
     beyond = found > expected
     ratio = np.divide(found, expected, out=np.ones(len(found)), where=beyond)
-    return np.log1p(np.where(beyond, found * np.log(ratio) - found + expected, 0))
+    deviance = np.where(beyond, found * np.log(ratio) - found + expected, 0)
+    return np.log1p(np.maximum(0, deviance - 2 * np.log(tries)))
 
 
 def _probability(logit: np.ndarray) -> np.ndarray:
@@ -167,10 +203,14 @@ class Calibration:
         seen = _suspicious(ordinary, self.max_excess, self.min_saving).sum() / max(ordinary.sum(), 1)
         return replace(self, chance=max(self.chance, float(seen)))
 
-    def scores(self, histograms: np.ndarray) -> np.ndarray:
-        """The probability that each text is toxic."""
-        found = _suspicious(histograms, self.max_excess, self.min_saving)
-        return _probability(self.intercept + self.slope * _surprise(found, histograms.sum(axis=(1, 2)) * self.chance))
+    def scores(self, windows: MeasuredWindows) -> np.ndarray:
+        """The probability that each text is toxic, as a whole or in one passage."""
+        histograms, thresholds = windows.histograms(), (self.max_excess, self.min_saving)
+        lengths = histograms.sum(axis=(1, 2))
+        passages = np.maximum(1, lengths / WINDOWS_PER_PASSAGE)
+        whole = _surprise(_suspicious(histograms, *thresholds), lengths * self.chance)
+        worst = _surprise(windows.worst_passages(*thresholds), lengths * self.chance / passages, passages)
+        return _probability(self.intercept + self.slope * np.maximum(whole, worst))
 
 
 def _labelled_sample(
@@ -237,7 +277,7 @@ def _histograms(*parts: tuple[DataFrame, Dictionaries]) -> tuple[np.ndarray, np.
 
     def measure(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
         def run(texts: pa.Array) -> pa.Array:
-            return to_vectors(dictionaries.histograms(texts).reshape(len(texts), -1))
+            return to_vectors(dictionaries.measure(texts).histograms().reshape(len(texts), -1))
 
         return docs.select(map_texts(run, "text", "array<double>"), "toxic")
 
@@ -280,7 +320,7 @@ class ToxicityModel:
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is toxic. Null and empty texts score like any unsuspicious one."""
         return map_texts(
-            lambda texts: pa.array(self.calibration.scores(self.dictionaries.histograms(texts))), text, "double"
+            lambda texts: pa.array(self.calibration.scores(self.dictionaries.measure(texts))), text, "double"
         )
 
     def to_json(self) -> str:

@@ -1,13 +1,15 @@
 import zlib
+from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from modelyard.llm import queries
-from modelyard.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
+from modelyard.llm.toxicity import WINDOWS_PER_PASSAGE, MeasuredWindows, ToxicityModel, drop_toxic, score_toxicity
 from modelyard.runtime import small_table
 from tests.helpers import stored_rows
-from tests.llm.corpora import assert_extras_survive, insulting, prose, text_table, with_clashes
+from tests.llm.corpora import INSULTS, assert_extras_survive, insulting, prose, text_table, with_clashes
 
 
 def fit(spark, **options) -> ToxicityModel:
@@ -48,6 +50,26 @@ def test_whole_texts_count_whatever_their_case_and_punctuation(spark, model):
     assert_extras_survive(scored)
 
 
+def test_a_long_text_cannot_hide_a_passage(spark, model):
+    # By this chance, 40,000 ordinary words hold as many insults as these texts do.
+    lenient = replace(model, calibration=replace(model.calibration, chance=1e-4))
+    filler = "ba ke " * 5000
+    together, apart = f"{filler * 2}{' '.join(INSULTS)} {filler * 2}", " ".join(filler + word for word in INSULTS)
+    stutter = f"{filler * 4}{f'{INSULTS[0]} ' * 4}"
+    scored = score_toxicity(text_table(spark, [together, apart, stutter]), lenient)
+    assert [row.predicted for row in scored.orderBy("doc_id").collect()] == [1, 0, 0]
+
+
+def test_passages_have_a_fixed_length_and_end_with_their_text():
+    harmless, suspicious = 0, 1
+    spanning = [suspicious, *[harmless] * (WINDOWS_PER_PASSAGE - 2), suspicious]
+    texts = [spanning, [], [suspicious, harmless, *spanning[1:]], [suspicious], [harmless]]
+    levels = np.array([level for text in texts for level in text])
+    owners = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
+    windows = MeasuredWindows(len(texts), owners, np.arange(len(levels)), levels)
+    assert windows.worst_passages(max_excess=0, min_saving=1).tolist() == [2, 0, 1, 1, 0]
+
+
 def test_a_score_at_the_threshold_is_rejected(spark, model):
     docs = text_table(spark, ["grobnak"] * 2)
     [threshold] = docs.select(F.max(model.score("text"))).first()
