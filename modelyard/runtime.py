@@ -1,11 +1,12 @@
-"""Where intermediate results go, and how many tasks share a piece of work."""
+"""Where intermediate results go, how many tasks share a piece of work, and what a worker keeps between tasks."""
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark.ml.model_cache import ModelCache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -70,3 +71,15 @@ def task_count(spark: SparkSession) -> int:
     That is one per core, or the number of shuffle partitions if the session sets a higher one.
     """
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+
+
+def once_per_worker[Model](name: str, load: Callable[[], Model]) -> Model:
+    """What ``load`` returned when this process first asked for ``name``. The process keeps the three latest used.
+
+    This is the cache behind MLlib's ``predict_batch_udf``. Filing a model under its name, and not under one UDF's
+    random id, lets every query and every kind of UDF share a single copy.
+    """
+    key = uuid.uuid5(uuid.NAMESPACE_URL, name)
+    if (model := ModelCache.get(key)) is None:
+        ModelCache.add(key, model := load())
+    return model
