@@ -1,8 +1,9 @@
 """Preparing a text corpus for language-model training.
 
 Filters: ``url_rules``, ``toxicity``, ``licenses`` and ``personal_data``. Duplicates and neighbours:
-``exact_dedup``, ``simhash`` and ``hilbert_search``. Assembly: ``mixing``, ``sentence_pieces`` and ``sharding``.
-``queries`` applies each of them to a raw table. Nothing else in the library depends on this package.
+``exact_dedup``, ``simhash`` and ``hilbert_search``. Tokens: ``sentence_pieces`` and ``byte_pairs``. Assembly:
+``mixing``, ``fill_in_middle``, ``sharding`` and ``merkle``. ``queries`` applies them to raw tables. Nothing else in
+the library depends on this package.
 
 Operators that return their input's columns keep any extra ones, whatever their names. Only a column that has
 the name of a result column is replaced by it.

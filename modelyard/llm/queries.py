@@ -7,11 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.llm import byte_pairs
 from modelyard.llm.exact_dedup import content_hash, mark_exact_copies
+from modelyard.llm.fill_in_middle import fill_in_middle, restored_text
 from modelyard.llm.frames import or_empty, word_count
 from modelyard.llm.hilbert_search import nearest_by_inner_product
 from modelyard.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES
 from modelyard.llm.licenses import scan_licenses
+from modelyard.llm.merkle import build_manifest, leaf_hash
 from modelyard.llm.mixing import mix_sources
 from modelyard.llm.personal_data import KINDS, find_personal_data
 from modelyard.llm.sentence_pieces import encode_and_decode, load_model
@@ -33,6 +36,7 @@ URL_RULES = (
 )
 NEIGHBOURS = 20
 QUERY_EVERY = 20
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -104,9 +108,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
-    return encode_and_decode(_texts(spark, data_dir), load_model()).select(
+def _round_trip_digests(tokenized: DataFrame) -> DataFrame:
+    return tokenized.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         ids_sha256("ids").alias("ids_sha256"),
@@ -114,6 +117,29 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
+    return _round_trip_digests(encode_and_decode(_texts(spark, data_dir), load_model()))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of byte-pair ids, with digests of the ids and of the text that they decode to."""
+    return _round_trip_digests(byte_pairs.encode_and_decode(_texts(spark, data_dir), byte_pairs.Vocabulary.load()))
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for fill-in-the-middle, with digests of the output and of the restored text."""
+    return fill_in_middle(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents a more even mix of the sources takes in which pass, and in what order."""
     return mix_sources(read_corpus_table(spark, data_dir, "documents", "doc_id", "text", "source")).drop("text")
@@ -157,3 +183,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(plain), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Merkle leaf, with the proof that leads from it through its language's subroot to the root."""
+    docs = read_corpus_table(spark, data_dir, "documents", *MANIFEST_FIELDS)
+    return build_manifest(docs.select("doc_id", "lang", leaf_hash(*MANIFEST_FIELDS).alias("leaf")))
