@@ -1,8 +1,6 @@
 """Byte-pair encoding and decoding with the vocabulary of a ``tokenizer.json`` file.
 
-A word starts as one symbol per byte. The ranks of its adjacent pairs are the leaves of a segment tree, whose root
-names the leftmost pair of the lowest rank. Merging that pair changes three leaves, so a word of n bytes takes
-O(n log n) steps however long it is.
+A word starts as one symbol per byte, and :mod:`modelyard.llm.pair_merges` merges its pairs in the order of their ranks.
 
 What a word is depends on Unicode tables that the file does not hold, so the ``tokenizers`` package applies the file's
 normalizer and splitter. Added tokens, merging and decoding are done here, with the same results as that package.
@@ -12,11 +10,8 @@ import hashlib
 import json
 import os
 import re
-import sys
-from array import array
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +21,20 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from modelyard.llm.frames import bounded_slices, cut_texts, map_texts, text_bytes, unwrap, wrap
+from modelyard.llm.pair_merges import Merges
 from modelyard.runtime import once_per_worker
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-# A worker remembers the ids of so many recent words, and of as many chunks, if they are no longer than this.
-REMEMBERED, MAX_REMEMBERED_LENGTH = 1 << 18, 48
+# A worker remembers the chunks that it has encoded until they and their ids take so much room, and then starts over.
+REMEMBERED_BYTES = 24 << 20
 
-NO_MERGE = sys.maxsize
 # The bytes that a byte-level vocabulary writes as themselves. It writes the others, in order, from U+0100 on.
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+OTHER_BYTES = sorted(set(range(256)).difference(VISIBLE_BYTES))
+BYTE_SIGNS = {chr(byte): byte for byte in VISIBLE_BYTES} | {chr(at): byte for at, byte in enumerate(OTHER_BYTES, 0x100)}
+# While a text is split into words, its added tokens stand as one character each, from this one on.
+FIRST_STAND_IN = 0x10000
+
 # The steps that treat a text alike whether it is whole or cut before its runs of white space.
 SUPPORTED_NORMALIZERS = (
     {"type": "NFC"},
@@ -45,59 +45,6 @@ SUPPORTED_NORMALIZERS = (
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
-# For each pair of symbols that can merge: its rank, and the symbol that it becomes.
-Merges = Mapping[tuple[int, int], tuple[int, int]]
-
-
-class MinimumTree:
-    """A segment tree in an array: node ``i`` holds the smaller of nodes ``2i`` and ``2i + 1``."""
-
-    def __init__(self, leaves: list[int]):
-        self.size = len(leaves)
-        self.nodes = nodes = leaves * 2
-        for node in range(self.size - 1, 0, -1):
-            nodes[node] = min(nodes[2 * node], nodes[2 * node + 1])
-
-    @property
-    def root(self) -> int:
-        """The smallest leaf."""
-        return self.nodes[1]
-
-    def update(self, leaf: int, value: int) -> None:
-        """Change one leaf, and the nodes above it as far as they change."""
-        nodes, node = self.nodes, self.size + leaf
-        while node and nodes[node] != value:
-            nodes[node] = value
-            node, value = node // 2, min(value, nodes[node ^ 1])
-
-
-def merge_pairs(word: Sequence[int], merges: Merges) -> list[int]:
-    """Merge the word's leftmost pair of the lowest rank, again and again, until no pair can merge."""
-    size = len(word)
-    symbols, following, preceding = [*word, None], list(range(1, size + 1)), list(range(-1, size))
-
-    def leaf(at: int) -> int:
-        """Orders the pair that starts here by rank, then by position."""
-        merge = merges.get((symbols[at], symbols[following[at]]))
-        return merge[0] * size + at if merge else NO_MERGE
-
-    tree = MinimumTree([leaf(at) for at in range(size)] or [NO_MERGE])
-    while (lowest := tree.root) != NO_MERGE:
-        at = lowest % size
-        absorbed = following[at]
-        (_, symbols[at]), symbols[absorbed] = merges[symbols[at], symbols[absorbed]], None
-        following[at], preceding[following[absorbed]] = following[absorbed], at
-        tree.update(absorbed, NO_MERGE)
-        tree.update(at, leaf(at))
-        if at:
-            tree.update(preceding[at], leaf(preceding[at]))
-    return [symbol for symbol in symbols if symbol is not None]
-
-
-def _remembering(function: Callable[[str], bytes]) -> Callable[[str], bytes]:
-    remembered = lru_cache(REMEMBERED)(function)
-    return lambda text: remembered(text) if len(text) <= MAX_REMEMBERED_LENGTH else function(text)
-
 
 def _white_space_endings() -> np.ndarray:
     """For every two bytes in a row: whether a white space character may end with them."""
@@ -112,33 +59,41 @@ class _Codec:
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
-        model, self.ids = parts["model"], parts["model"]["vocab"]
-        self.word_end = model.get("end_of_word_suffix") or ""
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self.added = {token["content"]: token["id"] for token in parts["added_tokens"]}
-        longest_first = map(re.escape, sorted(self.added, key=len, reverse=True))
-        self.added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        ids, added = parts["model"]["vocab"], {token["content"]: token["id"] for token in parts["added_tokens"]}
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in parts["model"]["merges"])
+        self.merges = Merges({(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)})
+        # The symbol of each character within a word, and at its end.
+        self.inner_ids, self.last_ids = (
+            np.array([*(ids.get(chr(code) + ending, 0) for code in range(FIRST_STAND_IN)), *added.values()], np.int32)
+            for ending in ("", _word_end(parts))
+        )
+        self.stand_ins = {token: chr(code) for code, token in enumerate(added, FIRST_STAND_IN)}
+        self.added_pattern = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
         self.split_words, self.ends_white_space = _word_splitter(parts), _white_space_endings()
-        self.word_ids, self.chunk_ids = _remembering(self._word_ids), _remembering(self._chunk_ids)
+        self._forget()
 
         self.decodes_bytes = parts["decoder"] is not None
-        tokens = {number: token for token, number in (self.ids | self.added).items()}
-        spell = _byte_speller() if self.decodes_bytes else str.encode
+        tokens = {number: token for token, number in (ids | added).items()}
+        spell = _spell_bytes if self.decodes_bytes else str.encode
         self.spellings = pa.array([spell(tokens[at]) if at in tokens else None for at in range(max(tokens) + 2)])
 
-    def _word_ids(self, word: str) -> bytes:
-        symbols = [self.ids[sign] for sign in (*word[:-1], word[-1:] + self.word_end) if sign in self.ids]
-        return array("i", merge_pairs(symbols, self.merges)).tobytes()
+    def _forget(self) -> None:
+        self.known_chunks, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def _words(self, chunk: str) -> list[str]:
+        if not self.added_pattern.search(chunk):
+            return self.split_words(chunk)
+        parts = self.added_pattern.split(chunk)
+        return [word for part in parts for word in self.stand_ins.get(part) or self.split_words(part)]
 
-    def _chunk_ids(self, chunk: str) -> bytes:
-        ids = array("i")
-        for part in self.added_pattern.split(chunk):
-            if part in self.added:
-                ids.append(self.added[part])
-            else:
-                ids.frombytes(b"".join(map(self.word_ids, self.split_words(part))))
-        return ids.tobytes()
+    def _chunk_ids(self, chunks: pa.LargeStringArray) -> pa.ListArray:
+        words = pa.array(map(self._words, chunks.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
+        coded = words.values.dictionary_encode()
+        signs = np.frombuffer("".join(coded.dictionary.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
+        symbols, lengths = self.inner_ids[signs], pc.utf8_length(coded.dictionary).to_numpy()
+        word_ends = lengths.cumsum() - 1
+        symbols[word_ends] = self.last_ids[signs[word_ends]]
+        return _regrouped(self.merges.apply(symbols, lengths).take(coded.indices), words.offsets)
 
     def encode(self, texts: pa.LargeStringArray) -> pa.ListArray:
         """The ids of each text. Texts are cut where white space begins, and equal chunks are encoded once."""
@@ -147,11 +102,13 @@ class _Codec:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = is_cut[spaces[~self.ends_white_space[data[spaces - 2], data[spaces - 1]]]] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = cut_texts(data, cuts).dictionary_encode()
-        distinct = pa.array(map(self.chunk_ids, chunks.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        packed, starts = text_bytes(distinct.take(chunks.indices))
-        ids = packed.view(np.int32)
-        return pa.ListArray.from_arrays(starts[cuts.searchsorted(bounds)] // ids.itemsize, ids)
+        known = len(self.known_chunks)
+        chunks = pa.concat_arrays([self.known_chunks, cut_texts(data, cuts)]).dictionary_encode()
+        ids = pa.concat_arrays([self.known_ids, self._chunk_ids(chunks.dictionary[known:])])
+        self.known_chunks, self.known_ids = chunks.dictionary, ids
+        if chunks.dictionary.nbytes + ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        return _regrouped(ids.take(chunks.indices[known:]), cuts.searchsorted(bounds))
 
     def decode(self, sequences: pa.ListArray) -> pa.StringArray:
         """The text of each sequence of ids."""
@@ -170,10 +127,17 @@ def _word_splitter(parts: Mapping) -> Callable[[str], list[str]]:
     return lambda text: [word for word, _ in split(normalize(text))]
 
 
-def _byte_speller() -> Callable[[str], bytes]:
-    others = sorted(set(range(256)).difference(VISIBLE_BYTES))
-    meanings = {chr(byte): byte for byte in VISIBLE_BYTES} | {chr(256 + at): byte for at, byte in enumerate(others)}
-    return lambda token: bytes(map(meanings.get, token)) if meanings.keys() >= set(token) else token.encode()
+def _word_end(parts: Mapping) -> str:
+    return parts["model"].get("end_of_word_suffix") or ""
+
+
+def _spell_bytes(token: str) -> bytes:
+    return bytes(map(BYTE_SIGNS.get, token)) if BYTE_SIGNS.keys() >= set(token) else token.encode()
+
+
+def _regrouped(lists: pa.ListArray, bounds: pa.Array | np.ndarray) -> pa.ListArray:
+    """Join the lists from each bound up to the next."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
 def _unsupported_features(parts: Mapping) -> list[str]:
@@ -186,6 +150,8 @@ def _unsupported_features(parts: Mapping) -> list[str]:
     found = [option for option in UNSUPPORTED_MODEL_OPTIONS if parts["model"].get(option)]
     found += [step["type"] for step in steps("normalizer", "normalizers") if step not in SUPPORTED_NORMALIZERS]
     found += [step["type"] for step in steps("decoder", "decoders") if step["type"] != "ByteLevel"]
+    if any(sign + end not in parts["model"]["vocab"] for sign in BYTE_SIGNS for end in ("", _word_end(parts))):
+        found.append("a vocabulary that lacks some bytes")
     for token in parts["added_tokens"]:
         if any(map(token.get, UNSUPPORTED_TOKEN_OPTIONS)) or re.search(r"\s", token["content"]):
             found.append(f"the added token {token['content']!r}")
