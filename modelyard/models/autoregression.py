@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.models.training import TrainingSet, product_sums, solve_least_squares
@@ -46,6 +46,10 @@ class Autoregression:
     def __call__(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
         return {"output": (inputs * self.coefficients).sum(axis=1) + self.intercept}
 
+    def output(self, inputs: Column) -> Column:
+        """The same forecast as a column expression."""
+        return sum(inputs[at] * weight for at, weight in enumerate(self.coefficients)) + self.intercept
+
 
 def _fold_factors(batches: Iterator[pa.RecordBatch], width: int) -> dict[str, tuple[int, np.ndarray]]:
     """Per split: the number of windows behind the given triangular factors, and one factor for all of them."""

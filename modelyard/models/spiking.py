@@ -1,22 +1,22 @@
 """A forecaster with one layer of units that either fire or stay silent."""
 
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
+from modelyard.models.descent import minimize, window_objective
 from modelyard.models.networks import DenseNetwork
-from modelyard.models.training import SHARDS, Adam, Shards, descend
-from modelyard.operators.timeseries import WINDOW_LENGTH, LagWindows, unpack_windows
+from modelyard.operators.timeseries import WINDOW_LENGTH, LagWindows
 
 UNITS = 50
 THRESHOLD = 1.0
 MAX_PASSES = 50
-LEARNING_RATE = 0.001
-BATCH_SIZE = 128
+# When training starts, each input weighs this share of the one after it.
+STARTING_DECAY = 0.3
 # How sharply the smooth step that stands in for firing during training rises at the threshold.
 STEEPNESS = 50.0
-SEGMENTS_PER_LOAD = 64
 # Training has converged once so many passes in a row have together lowered the loss by less than this share.
 PATIENCE, TOLERANCE = 5, 0.001
 
@@ -46,22 +46,22 @@ class SpikingForecaster:
 
     @classmethod
     def fit(
-        cls, windows: LagWindows, max_passes: int = MAX_PASSES, tolerance: float = TOLERANCE, shard_count: int = SHARDS
+        cls, windows: LagWindows, max_passes: int = MAX_PASSES, tolerance: float = TOLERANCE
     ) -> tuple["SpikingForecaster", list[float]]:
-        """Train one network on the training windows of all series. Also returns the loss of each pass."""
-        length, model, losses = windows.length, cls.level_detector(windows.length), []
-        shards = Shards(windows.training_runs(), [windows.key, "first_window"], SEGMENTS_PER_LOAD, shard_count)
-        optimizer, sizes = Adam(model.network.weights, LEARNING_RATE), model.network.sizes
-
-        def train(shard: pa.Table, local: Adam, rng: np.random.Generator) -> tuple[int, float]:
-            examples = np.concatenate(list(unpack_windows(shard["train"], length)))
-            return descend(examples, cls(DenseNetwork(sizes, local.weights)).loss_and_gradient, local, BATCH_SIZE, rng)
-
-        for epoch in range(max_passes if shards.row_count else 0):
-            losses += shards.train_epoch(train, optimizer, epoch)
-            if epoch >= PATIENCE and min(losses[-PATIENCE:]) >= (1 - tolerance) * min(losses[:-PATIENCE]):
+        """Train one network on the training windows of all series. Also returns its loss after each pass."""
+        network, losses = cls.level_detector(windows.length).network, []
+        sizes, (into_units, _) = network.sizes, network.layers[0]
+        into_units[::-1] = (1 - STARTING_DECAY) * STARTING_DECAY ** np.arange(windows.length)[:, None]
+
+        def loss(weights: np.ndarray, run: np.ndarray) -> tuple[float, np.ndarray]:
+            return cls(DenseNetwork(sizes, weights)).loss_and_gradient(run)
+
+        objective = window_objective(windows, loss)
+        for done in islice(minimize(objective, network.weights), max_passes if objective else 0):
+            network, losses = DenseNetwork(sizes, done.weights), [*losses, done.loss]
+            if len(losses) > PATIENCE and losses[-1] >= (1 - tolerance) * losses[-PATIENCE - 1]:
                 break
-        return model, losses
+        return cls(network), losses
 
     def _run(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         (into_units, unit_bias), (readout, output_bias) = self.network.layers

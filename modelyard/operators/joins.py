@@ -1,6 +1,5 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from modelyard.functions.arrays import indexes
-from modelyard.runtime import materialize, small_table
+from modelyard.runtime import byte_setting, materialize, small_table
 
 ROWS_PER_SALT = 100_000
 # Only the most frequent keys are salted. Any other key holds less than 1/10,000 of the rows.
@@ -17,9 +16,7 @@ MAX_HOT_KEYS = 10_000
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows to be broadcast; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def _size_in_bytes(value: Column, data_type: DataType) -> Column:

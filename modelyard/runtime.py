@@ -1,5 +1,6 @@
 """Where intermediate results go, how many tasks share a piece of work, and what a worker keeps between tasks."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -65,6 +66,12 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
 
 
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A setting of the session that is a size, such as '128m', in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage that is bound by CPU, which Spark would merge if it went by size alone.
 
