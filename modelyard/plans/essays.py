@@ -1,10 +1,12 @@
 """Essays and reviews: samples, text features, and profiles of how human and machine writing differ."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelyard.functions.text import clean, distinct_share, letter_runs, longest_word, strip_punctuation, tokens
 from modelyard.models.authorship import EssayFeaturizer, labelled
-from modelyard.models.encoders import embed
+from modelyard.models.encoders import embed, load_token_vectors
+from modelyard.models.saved import ModelLoader, SavedModel
 from modelyard.models.sentiment import VOCABULARY_SIZE, SentimentModel, fit_sentiment_table, rated
 from modelyard.models.tfidf import TfidfModel
 from modelyard.operators import profiling, sampling, tabular, terms
@@ -81,6 +83,20 @@ def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_essays(spark, data_dir).select("essay_id", embed(strip_punctuation("text")).alias("embedding"))
 
 
+def run_essay_encoding(
+    essays: DataFrame, model_file: str, output_dir: str, loader: ModelLoader = load_token_vectors
+) -> DataFrame:
+    """Publish the ``vectors`` that a pretrained encoder gives all essays, with the ``n_tokens`` of each.
+
+    Every Python worker calls ``loader`` once with the open ``model_file``. What that returns gets lists of whole
+    texts, without their ASCII punctuation.
+    """
+    encoder, text = SavedModel.at(essays.sparkSession, model_file, loader), strip_punctuation("text")
+    vectors = essays.select("essay_id", F.size(tokens(text)).alias("n_tokens"), embed(text, encoder).alias("embedding"))
+    with new_release(essays.sparkSession, output_dir) as release:
+        return release.write("vectors", vectors)
+
+
 def scaled_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every essay's style, TF-IDF and embedding features as one standardized vector."""
     _, features = EssayFeaturizer.fit_transform(read_essays(spark, data_dir), read_reviews(spark, data_dir))
