@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.prompts import quoted_list, render
-from modelyard.functions.text import numbered_lines
+from modelyard.functions.text import numbered_lines, or_empty
 from modelyard.operators.completions import CompletionService, complete, conversation_digest, prompt_digest
 from modelyard.operators.search import HITS_PER_QUERY
+from modelyard.operators.stored_answers import AnswerStore, CallPolicy
 from modelyard.runtime import scratch_path
 from modelyard.sources.releases import new_release
 from modelyard.sources.tables import read_requests, read_table
@@ -143,6 +144,30 @@ def run_batch_completion(
         return release.write("completions", completed.drop("tool", "text"))
 
 
+def run_resumable_completion(
+    requests: DataFrame,
+    output_dir: str,
+    service: CompletionService = conversation_digest,
+    tries: int = CallPolicy.tries,
+    first_wait: float = CallPolicy.first_wait,
+    max_calls: int = CallPolicy.max_calls,
+    prompts_per_commit: int = CallPolicy.prompts_per_commit,
+) -> DataFrame:
+    """Publish the ``completions`` of all requests, calling a rate-limited service only for what no earlier run got.
+
+    Answers and failures are kept under ``answers`` in the output folder, so give each service a folder of its own.
+    A prompt is called up to ``tries`` times a run, with waits that double from ``first_wait`` seconds, and at most
+    ``max_calls`` are under way at once. Null text counts as empty.
+    """
+    spark, policy = requests.sparkSession, CallPolicy(tries, first_wait, max_calls, prompts_per_commit)
+    store, asked = AnswerStore(spark, f"{output_dir}/answers"), requests.select("request_id", "tool", "text")
+    with new_release(spark, output_dir) as release:
+        # Written first, this keeps the number of a run that dies from being given out again.
+        release.write_json("policy", vars(policy))
+        completed = store.complete(asked, F.col("tool"), or_empty("text"), service, release.number, policy)
+        return release.write("completions", completed.drop("tool", "text"))
+
+
 def research_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digest, prompt and dry-run answer for every search request."""
     return run_research_summary(read_requests(spark, data_dir, "search"), scratch_path(spark, "research")).drop("error")
