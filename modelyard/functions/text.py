@@ -105,15 +105,15 @@ def numbered_lines(text: Column | str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(f"(?<![^{LINE_ENDS}])[0-9][^{LINE_ENDS}]*"), 0)
 
 
-def utf8_bytes(text: Column | str) -> Column:
-    """The text's UTF-8 bytes as integers from 0 to 255: token ids that need no vocabulary."""
+def byte_values(raw: Column) -> Column:
+    """The bytes of a binary value as integers from 0 to 255."""
+    places = indexes(F.length(raw))
+    return F.transform(places, lambda at: F.conv(F.hex(F.substring(raw, at + 1, 1)), 16, 10).cast("int"))
 
-    def unpack(raw: Column) -> Column:
-        return F.transform(
-            indexes(F.length(raw)), lambda at: F.conv(F.hex(F.substring(raw, at + 1, 1)), 16, 10).cast("int")
-        )
 
-    return with_value(or_empty(text).cast("binary"), unpack)
+def utf8_bytes(text: Column | str) -> Column:
+    """The text's UTF-8 bytes as integers from 0 to 255: token ids that need no vocabulary."""
+    return with_value(or_empty(text).cast("binary"), byte_values)
 
 
 def pad_token_ids(

@@ -16,7 +16,8 @@ MAX_CELLS = 16_384
 REFINEMENTS = 2
 
 
-def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A row for each vector and a column for each centre."""
     vectors, centres = vectors - centres[0], centres - centres[0]
     squares = np.square(vectors).sum(axis=1, keepdims=True) - 2 * vectors @ centres.T + np.square(centres).sum(axis=1)
     return squares.clip(min=0)
@@ -28,7 +29,7 @@ def _member_sums(rows: TrainingSet, centres: np.ndarray) -> np.ndarray:
     def measure(batch: pa.RecordBatch) -> np.ndarray:
         sums, vectors = np.zeros((len(centres), centres.shape[1] + 1)), to_matrix(batch["vector"])
         for part in np.array_split(vectors, -(-len(vectors) // ROWS_PER_CALL)):
-            homes = _squared_distances(part, centres).argmin(axis=1)
+            homes = squared_distances(part, centres).argmin(axis=1)
             np.add.at(sums, homes, np.column_stack([part, np.ones(len(part))]))
         return sums
 
@@ -65,11 +66,11 @@ class Cells:
 
     def by_closeness(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, all cells with the closest first."""
-        return _squared_distances(vectors, self.centres).argsort(axis=1, kind="stable")
+        return squared_distances(vectors, self.centres).argsort(axis=1, kind="stable")
 
     def home(self, vector: str) -> Column:
         """The cell that the vector lies in."""
-        return score_vectors(lambda rows: _squared_distances(rows, self.centres).argmin(axis=1), vector).cast("int")
+        return score_vectors(lambda rows: squared_distances(rows, self.centres).argmin(axis=1), vector).cast("int")
 
     def closest(self, vector: str, count: int, min_members: int) -> Column:
         """The ``count`` closest cells, and as many more as it takes for them to hold ``min_members``."""
@@ -87,9 +88,9 @@ class Cells:
 
         A point of another cell lies beyond the plane halfway between the two centres.
         """
-        squares = _squared_distances(vectors, self.centres)
+        squares = squared_distances(vectors, self.centres)
         home, slack = squares.argmin(axis=1), 1e-9 * (1 + squares.max(axis=1, keepdims=True))
-        spacing = np.sqrt(_squared_distances(self.centres[home], self.centres) + slack)
+        spacing = np.sqrt(squared_distances(self.centres[home], self.centres) + slack)
         to_border = (squares - squares.min(axis=1, keepdims=True) - slack) / (2 * spacing)
         chosen = to_border <= radii[:, None] + 1e-8
         chosen[np.arange(len(vectors)), home] = False

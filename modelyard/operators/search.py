@@ -1,8 +1,8 @@
 """Keyword search by BM25 (Robertson and Zaragoza, 2009), for a whole table of queries at once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import evaluated_once
@@ -20,6 +20,20 @@ DECIMALS = 9
 # No token is empty, so the empty term can stand for the document itself.
 EVERY_DOCUMENT = ""
 
+# Given some terms, finds their postings as :func:`_postings` does and their bounds as :func:`_term_bounds` does.
+TermLookup = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
+
+def strength(count: Column, length: Column, mean_length: float | None) -> Column:
+    """How much ``count`` occurrences of a term say about a document of ``length`` tokens."""
+    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length / (mean_length or 1.0))
+    return (SATURATION + 1) * count / (count + damping)
+
+
+def rarity(holders: Column, document_count: int) -> Column:
+    """The inverse document frequency of a term that so many documents hold."""
+    return F.log(1 + (document_count - holders + 0.5) / (holders + 0.5))
+
 
 def _postings(documents: DataFrame, keys: Sequence[str], terms: DataFrame) -> tuple[DataFrame, int]:
     """The ``strength`` of each wanted ``term`` in each document that holds it, and the number of documents."""
@@ -31,20 +45,19 @@ def _postings(documents: DataFrame, keys: Sequence[str], terms: DataFrame) -> tu
     counts = materialize(relevant.groupBy(*keys, "length", "term").count())
     is_document = F.col("term") == EVERY_DOCUMENT
     document_count, mean_length = counts.where(is_document).agg(F.count("*"), F.avg("length")).first()
-    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / (mean_length or 1.0))
-    strength = (SATURATION + 1) * F.col("count") / (F.col("count") + damping)
-    return counts.where(~is_document).select(*keys, "term", strength.alias("strength")), document_count
+    own = strength(F.col("count"), F.col("length"), mean_length)
+    return counts.where(~is_document).select(*keys, "term", own.alias("strength")), document_count
 
 
 def _term_bounds(postings: DataFrame, document_count: int, k: int) -> DataFrame:
     """Per term: its ``idf``, the ``most`` it adds to any score, and a score that ``k`` documents ``reach`` by it."""
     holders = F.count("*")
-    rarity = postings.groupBy("term").agg(F.log(1 + (document_count - holders + 0.5) / (holders + 0.5)).alias("idf"))
+    idfs = postings.groupBy("term").agg(rarity(holders, document_count).alias("idf"))
     strongest = top_per_group(postings.select("term", "strength"), ["term"], [F.desc("strength")], k)
     extremes = strongest.groupBy("term").agg(
         F.max("strength").alias("most"), F.when(holders == k, F.min("strength")).otherwise(0.0).alias("reach")
     )
-    return rarity.join(extremes, "term").withColumns({name: F.col(name) * F.col("idf") for name in ("most", "reach")})
+    return idfs.join(extremes, "term").withColumns({name: F.col(name) * F.col("idf") for name in ("most", "reach")})
 
 
 def bm25_search(
@@ -52,6 +65,19 @@ def bm25_search(
 ) -> DataFrame:
     """For each query's ``text``: the ``rank``, ``keys`` and ``score`` of the ``k`` best documents that match at all.
 
+    This reads all documents. To search them more than once, see :mod:`modelyard.operators.keyword_index`.
+    """
+
+    def look_up(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+        postings, document_count = _postings(documents, keys, terms)
+        return postings, _term_bounds(postings, document_count, k)
+
+    return rank_documents(queries, query_key, look_up, keys, k)
+
+
+def rank_documents(queries: DataFrame, query_key: str, look_up: TermLookup, keys: Sequence[str], k: int) -> DataFrame:
+    """The hits of :func:`bm25_search`, wherever the postings come from.
+
     Queries with the same terms are answered once. The result is exact, yet common words do not pair every
     query with every document: a term proposes a document only if, with the most that all weaker terms could
     add, it reaches a score that ``k`` documents are known to have (after Turtle and Flood, 1995).
@@ -59,12 +85,12 @@ def bm25_search(
     asked = queries.select(query_key, F.sort_array(F.array_distinct(tokens("text"))).alias("terms"))
     distinct = materialize(asked.groupBy("terms").agg(F.min(query_key).alias("query")))
     query_terms = distinct.select("query", F.explode("terms").alias("term"))
-    postings, document_count = _postings(documents, keys, query_terms.select("term"))
+    postings, bounds = look_up(query_terms.select("term"))
 
     weakest_first = Window.partitionBy("query").orderBy("most", "term")
     known_score = F.max("reach").over(weakest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     from_weaker = F.sum("most").over(weakest_first) - F.col("most")
-    needs = lookup(query_terms, _term_bounds(postings, document_count, k), ["term"]).select(
+    needs = lookup(query_terms, bounds, ["term"]).select(
         "query", "term", "idf", "most", (known_score - from_weaker - 2 * 10.0**-DECIMALS).alias("needed")
     )
     plan = LookupTable(needs, ["query"])

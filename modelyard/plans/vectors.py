@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import is_finite_vector
-from modelyard.operators.neighbours import nearest_approx, self_neighbours
+from modelyard.functions.arrays import is_finite_vector, ordered_list
+from modelyard.functions.text import byte_values
+from modelyard.models.quantizer import CODE_BYTES
+from modelyard.operators.neighbours import NEIGHBOURS, nearest_approx, self_neighbours
+from modelyard.operators.vector_index import TARGET_RECALL, VectorIndex
+from modelyard.runtime import scratch_path
+from modelyard.sources.releases import current_release, new_release
 from modelyard.sources.tables import read_table
 
 DIMENSIONS = 64
@@ -23,3 +28,47 @@ def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_join_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four near neighbours of every stored vector, found by searching only a few cells around it."""
     return self_neighbours(read_embeddings(spark, data_dir), "vec_id", F.col("embedding"), search=nearest_approx)
+
+
+def run_vector_index(
+    embeddings: DataFrame,
+    index_dir: str,
+    dimensions: int = DIMENSIONS,
+    code_bytes: int = CODE_BYTES,
+    recall: float = TARGET_RECALL,
+) -> DataFrame:
+    """Publish a compressed index of all embeddings with ``dimensions`` finite values, in place of the last one.
+
+    Returns each one's ``code`` as read back, and the ``decoded`` values that it stands for.
+    """
+    usable = embeddings.where(is_finite_vector(F.col("embedding"), dimensions))
+    with new_release(embeddings.sparkSession, index_dir) as release:
+        VectorIndex.build(usable, "vec_id", "embedding", release, code_bytes, recall=recall)
+    entries = VectorIndex.load(release).entries()
+    return entries.select(F.col("member_id").alias("vec_id"), byte_values(F.col("code")).alias("code"), "decoded")
+
+
+def run_vector_lookup(
+    queries: DataFrame, index_dir: str, output_dir: str, k: int = NEIGHBOURS, dimensions: int = DIMENSIONS
+) -> DataFrame:
+    """Publish ``k`` ``neighbours`` from the saved index for each ``vec_id`` and its ``embedding``. Nothing is fitted.
+
+    Queries without ``dimensions`` finite values get none. A query that is in the index finds itself too.
+    """
+    index = VectorIndex.load(current_release(queries.sparkSession, index_dir))
+    usable = queries.where(is_finite_vector(F.col("embedding"), dimensions))
+    found = index.search(usable.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("vector")), k)
+    named = found.select(F.col("query_id").alias("vec_id"), "rank", F.col("item_id").alias("neighbor_id"), "distance")
+    with new_release(queries.sparkSession, output_dir) as release:
+        return release.write("neighbours", named)
+
+
+def compressed_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored vector's 16-byte code, what that stands for, and four neighbours found from the reloaded index."""
+    stored, index_dir = read_embeddings(spark, data_dir), scratch_path(spark, "vector-index")
+    entries = run_vector_index(stored, index_dir)
+    index = VectorIndex.load(current_release(spark, index_dir))
+    found = self_neighbours(stored, "vec_id", F.col("embedding"), search=lambda queries, _, k: index.search(queries, k))
+    names = {"neighbor_id": "neighbor_ids", "distance": "distances"}
+    lists = found.groupBy("vec_id").agg(*[ordered_list(value, "rank").alias(name) for value, name in names.items()])
+    return entries.join(lists, "vec_id", "left").withColumns({n: F.coalesce(n, F.array()) for n in names.values()})
