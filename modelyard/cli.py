@@ -25,6 +25,7 @@ from modelyard.plans import (
     mail,
     prices,
     shapes,
+    simulation,
     therapies,
     vectors,
 )
@@ -36,6 +37,7 @@ from modelyard.streaming.dialogues import maintain_transcripts
 from modelyard.streaming.essays import score_essays
 from modelyard.streaming.feeds import read_feed
 from modelyard.streaming.inbox import poll_inbox
+from modelyard.streaming.late_mail import poll_recent_mail
 from modelyard.streaming.prices import track_latest_windows, upsert_prices
 
 SUBJECTS = (
@@ -51,6 +53,7 @@ SUBJECTS = (
     mail,
     prices,
     shapes,
+    simulation,
     therapies,
     vectors,
 )
@@ -64,6 +67,7 @@ STREAMS = {
     track_win_rates: "transitions",
     count_unread: "mail_messages",
     poll_inbox: "mail_messages",
+    poll_recent_mail: "mail_messages",
     score_essays: "essays",
 }
 

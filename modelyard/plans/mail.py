@@ -1,71 +1,92 @@
 """Turning unread mail into tasks, and marking it read in a stored mailbox."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.mail import NEW_TASK_STATUS, NO_SUBJECT, header_value, is_unread, task_json, without_unread
-from modelyard.runtime import scratch_path
-from modelyard.sources.stored_table import StoredTable, by_both, by_hash, by_period
+from modelyard.functions.mail import (
+    NEW_TASK_STATUS,
+    NO_SUBJECT,
+    UNREAD,
+    header_value,
+    is_unread,
+    task_json,
+    without_unread,
+)
+from modelyard.runtime import scratch_path, small_table
+from modelyard.sources.stored_table import StoredTable
 from modelyard.sources.tables import SCHEMAS, read_table
+from modelyard.streaming.feeds import by_batch, catch_up, first_deliveries, read_feed
 
 TASK_DATABASE = "tasks"
-ID_BUCKETS = 2
 TASK_SCHEMA = (
     "msg_id string, mailbox string, received_at timestamp_ntz, subject string, status string, "
-    "task_json string, run_no int"
+    "task_json string, run_no int, batch_id bigint"
 )
 
 
-def mail_table(spark: SparkSession, root: str, schema: str, id_buckets: int = ID_BUCKETS) -> StoredTable:
-    """A stored table of messages, partitioned by month and by a hash of the id. A large one needs more buckets.
-
-    A redelivery repeats ``received_at``, so it is looked for in one bucket of that month alone.
-    """
-    return StoredTable(spark, root, schema, by_both(by_period("received_at"), by_hash("msg_id", id_buckets)))
+def task_subject() -> Column:
+    """The title that a message's task gets."""
+    return header_value(F.col("payload.headers"), "Subject", NO_SUBJECT)
 
 
 def tasks_for(messages: DataFrame, run_no: int, database_id: str = TASK_DATABASE) -> DataFrame:
-    """One task per unread message, titled with its subject and stamped with the ``run_no`` of this poll."""
-    subject = header_value(F.col("payload.headers"), "Subject", NO_SUBJECT).alias("subject")
-    unread = messages.where(is_unread("label_ids")).select("msg_id", "mailbox", "received_at", subject).distinct()
+    """A task for each message, titled with its ``subject`` and stamped with the ``run_no`` of this poll."""
     status = F.lit(NEW_TASK_STATUS)
     record = task_json(F.col("subject"), status, database_id)
-    return unread.withColumns({"status": status, "task_json": record, "run_no": F.lit(run_no)})
+    return messages.withColumns({"status": status, "task_json": record, "run_no": F.lit(run_no)})
+
+
+def _marked_read(messages: DataFrame) -> DataFrame:
+    return messages.withColumns({"has_task": F.lit(True), "label_ids": without_unread("label_ids")})
 
 
 class Mailbox:
-    """Stored ``messages``, one per id, and the ``tasks`` that polls have made of them."""
+    """Stored ``messages``, one per id, and the ``tasks`` that polls have made of them.
 
-    def __init__(self, spark: SparkSession, state_dir: str, id_buckets: int = ID_BUCKETS):
-        schema = f"{SCHEMAS['mail_messages']}, has_task boolean"
-        self.messages = mail_table(spark, f"{state_dir}/messages", schema, id_buckets)
-        self.tasks = mail_table(spark, f"{state_dir}/tasks", TASK_SCHEMA, id_buckets)
+    Neither receiving nor polling costs more as the mailbox grows. Spark's state store knows which ids have been
+    delivered, and unread messages wait in a partition of their own, which is all that a poll reads and rewrites.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark, self.state_dir = spark, state_dir
+        schema = f"{SCHEMAS['mail_messages']}, has_task boolean, batch_id bigint"
+        partition = F.when(is_unread("label_ids"), "unread").otherwise(by_batch().cast("string"))
+        self.messages = StoredTable(spark, f"{state_dir}/messages", schema, partition)
+        self.tasks = StoredTable(spark, f"{state_dir}/tasks", TASK_SCHEMA, by_batch())
 
     def receive(self, deliveries: DataFrame) -> None:
-        """Store the messages that are new. A redelivery does not make a message unread again."""
-        arrivals = deliveries.dropDuplicates(["msg_id"]).withColumn("has_task", F.lit(False))
-        self.messages.insert_missing(arrivals, ["msg_id"])
+        """File the deliveries, and store the messages that are new. A redelivery does not make one unread again."""
+
+        def store(batch: DataFrame) -> None:
+            arrivals = batch.withColumn("has_task", F.lit(False))
+            # If this batch was cut short before, a poll may have moved its messages since.
+            stored = self.messages.read(near=arrivals.union(_marked_read(arrivals)))
+            self.messages.append(arrivals.join(stored, "msg_id", "left_anti"))
+
+        folder = f"{self.state_dir}/deliveries"
+        deliveries.write.mode("append").parquet(folder)
+        new_messages = first_deliveries(read_feed(self.spark, folder, "mail_messages"), ["msg_id"])
+        catch_up(new_messages, self.state_dir, store, numbered=True)
 
     def poll(self, run_no: int = 1) -> int:
         """Make a task of every unread message, then mark it read. Returns how many there were.
 
         After a stop between the two steps, the next poll finds the tasks in place and only does the marking.
         """
-        unread = self.messages.read().where(is_unread("label_ids"))
-        found = unread.count()
-        if found:
-            self.tasks.insert_missing(tasks_for(unread, run_no), ["msg_id"])
-            marks = {"has_task": F.col("has_task") | is_unread("label_ids"), "label_ids": without_unread("label_ids")}
-            self.messages.rewrite(unread, lambda stored: stored.withColumns(marks))
+        any_unread = small_table(self.spark, [([UNREAD], 0)], "label_ids array<string>, batch_id bigint")
+        unread = self.messages.read(near=any_unread)
+        if found := unread.count():
+            self.tasks.insert_missing(tasks_for(unread.withColumn("subject", task_subject()), run_no), ["msg_id"])
+            self.messages.rewrite(any_unread, _marked_read)
         return found
 
 
-def run_mailbox_poll(deliveries: DataFrame, state_dir: str, id_buckets: int = ID_BUCKETS) -> DataFrame:
+def run_mailbox_poll(deliveries: DataFrame, state_dir: str) -> DataFrame:
     """Merge deliveries into the stored :class:`Mailbox`, poll it, and return its messages."""
-    mailbox = Mailbox(deliveries.sparkSession, state_dir, id_buckets)
+    mailbox = Mailbox(deliveries.sparkSession, state_dir)
     mailbox.receive(deliveries)
     mailbox.poll()
-    return mailbox.messages.read()
+    return mailbox.messages.read().drop("batch_id")
 
 
 def mailbox_mark_read(spark: SparkSession, data_dir: str) -> DataFrame:

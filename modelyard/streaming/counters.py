@@ -4,26 +4,13 @@ Both need every id remembered for good, so there is no watermark. The ids live i
 spread over the cluster by id, and each batch passes on only the counts that it changed.
 """
 
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.mail import is_unread
 from modelyard.operators.action_values import STEP_KEY, win_rates
 from modelyard.sources.stored_table import HASH_PARTITIONS, StoredTable, by_hash
-from modelyard.streaming.feeds import catch_up
-
-
-def _first_deliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys are new. Copies are thinned out where they are read, as all of a key meet in one task."""
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).cast(batch.schema).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(keys))
+from modelyard.streaming.feeds import catch_up, first_deliveries
 
 
 def _keep_current(counts: DataFrame, key: str, state_dir: str, partitions: int) -> DataFrame:
@@ -36,7 +23,7 @@ def _keep_current(counts: DataFrame, key: str, state_dir: str, partitions: int)
 def count_unread(messages: DataFrame, state_dir: str, partitions: int = HASH_PARTITIONS) -> DataFrame:
     """Update and return each mailbox's ``n_messages`` and ``n_unread`` from a stream of deliveries."""
     deliveries = messages.select("msg_id", "mailbox", is_unread("label_ids").alias("unread"))
-    distinct = _first_deliveries(deliveries, ["msg_id"])
+    distinct = first_deliveries(deliveries, ["msg_id"])
     counts = distinct.groupBy("mailbox").agg(F.count("*").alias("n_messages"), F.count_if("unread").alias("n_unread"))
     return _keep_current(counts, "mailbox", state_dir, partitions)
 
@@ -44,5 +31,5 @@ def count_unread(messages: DataFrame, state_dir: str, partitions: int = HASH_PAR
 def track_win_rates(steps: DataFrame, state_dir: str, partitions: int = HASH_PARTITIONS) -> DataFrame:
     """Update and return each map's finished episodes and win rate. Only steps that end an episode are remembered."""
     finishes = steps.where(F.col("is_terminal") | F.col("is_truncated")).select(*STEP_KEY, "map_id", "reward")
-    counts = win_rates(_first_deliveries(finishes, STEP_KEY), "map_id", "n_finished")
+    counts = win_rates(first_deliveries(finishes, STEP_KEY), "map_id", "n_finished")
     return _keep_current(counts, "map_id", state_dir, partitions)

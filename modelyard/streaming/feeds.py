@@ -1,10 +1,14 @@
 """Reading a folder of arriving files as a stream, and running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelyard.runtime import cached
+from modelyard.sources.stored_table import by_id_range
 from modelyard.sources.tables import SCHEMAS
 
 
@@ -16,16 +20,38 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return reader.parquet(folder)
 
 
-def catch_up(stream: DataFrame, state_dir: str, handle: Callable[[DataFrame], None], mode: str = "append") -> None:
+def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys Spark's state store has not seen.
+
+    Copies are thinned out where they are read, as all of a key meet in one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_at", pa.array(np.arange(len(batch))))
+            yield batch.take(numbered.group_by(keys).aggregate([("_at", "min")])["_at_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+
+
+def by_batch() -> Column:
+    """Partition by ``batch_id``, so that a batch looks for what it has written before in one of 4,096 partitions."""
+    return by_id_range("batch_id", 1)
+
+
+def catch_up(
+    stream: DataFrame, state_dir: str, handle: Callable[[DataFrame], None], mode: str = "append", numbered: bool = False
+) -> None:
     """Pass everything that is waiting to ``handle``, batch by batch, and stop.
 
     Progress is kept under ``state_dir``. A batch that was cut short is passed again by the next call, so
-    ``handle`` must do no harm when it is repeated.
+    ``handle`` must do no harm when it is repeated. The rows of ``numbered`` batches have a ``batch_id``, which
+    is the same each time.
     """
 
-    def handle_batch(batch: DataFrame, _: int) -> None:
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            handle(batch)
+            handle(batch.withColumn("batch_id", F.lit(batch_id).cast("long")) if numbered else batch)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{state_dir}/checkpoint")
     writer.foreachBatch(handle_batch).trigger(availableNow=True).start().awaitTermination()

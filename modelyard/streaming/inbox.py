@@ -3,45 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.functions.mail import is_unread
-from modelyard.plans.mail import ID_BUCKETS, TASK_DATABASE, TASK_SCHEMA, mail_table, tasks_for
-from modelyard.runtime import cached
-from modelyard.streaming.feeds import catch_up
+from modelyard.plans.mail import TASK_DATABASE, TASK_SCHEMA, task_subject, tasks_for
+from modelyard.sources.stored_table import StoredTable
+from modelyard.streaming.feeds import by_batch, catch_up, first_deliveries
+
+DONE_SCHEMA = "msg_id string, received_at timestamp_ntz, batch_id bigint"
 
 
 class Inbox:
     """The stored ``tasks``, and the record of which messages are ``done``.
 
-    A task is written before its message is recorded, so a stop in between loses nothing. The write skips
-    messages that have a task already, so the restart doubles nothing, and neither does a late redelivery.
+    Spark's state store drops redeliveries however late they come, so a batch costs the same whatever the tables hold.
+    A task is written before its message is recorded, so a stop in between loses nothing, and the repeated batch skips
+    what it has written already. Every id is remembered for good; see :mod:`modelyard.streaming.late_mail` for a stream
+    that forgets.
     """
 
-    def __init__(
-        self, spark: SparkSession, state_dir: str, database_id: str = TASK_DATABASE, id_buckets: int = ID_BUCKETS
-    ):
+    def __init__(self, spark: SparkSession, state_dir: str, database_id: str = TASK_DATABASE):
         self.state_dir, self.database_id = state_dir, database_id
-        self.tasks = mail_table(spark, f"{state_dir}/tasks", TASK_SCHEMA, id_buckets)
-        self.done = mail_table(spark, f"{state_dir}/done", "msg_id string, received_at timestamp_ntz", id_buckets)
+        self.tasks = StoredTable(spark, f"{state_dir}/tasks", TASK_SCHEMA, by_batch())
+        self.done = StoredTable(spark, f"{state_dir}/done", DONE_SCHEMA, by_batch())
 
     def poll(self, messages: DataFrame, run_no: int = 1) -> DataFrame:
         """Handle all waiting mail of a stream, stop, and return the task table."""
 
         def handle(batch: DataFrame) -> None:
             tasks = tasks_for(batch, run_no, self.database_id)
-            done = self.done.read(near=batch.where(is_unread("label_ids")))
-            with cached(tasks.join(done, "msg_id", "left_anti")) as pending:
-                self.tasks.insert_missing(pending, ["msg_id"])
-                self.acknowledge(pending)
+            self.tasks.insert_missing(tasks, ["msg_id"])
+            self.acknowledge(tasks)
 
-        catch_up(messages, self.state_dir, handle)
-        return self.tasks.read()
+        unread = messages.where(is_unread("label_ids"))
+        subjects = unread.select("msg_id", "mailbox", "received_at", task_subject().alias("subject"))
+        catch_up(first_deliveries(subjects, ["msg_id"]), self.state_dir, handle, numbered=True)
+        return self.tasks.read().drop("batch_id")
 
     def acknowledge(self, tasks: DataFrame) -> None:
         """Record the messages of stored tasks as done. Extend this to tell the mail service as well."""
-        self.done.append(tasks)
+        self.done.insert_missing(tasks, ["msg_id"])
 
 
-def poll_inbox(
-    messages: DataFrame, state_dir: str, run_no: int = 1, database_id: str = TASK_DATABASE, id_buckets: int = ID_BUCKETS
-) -> DataFrame:
+def poll_inbox(messages: DataFrame, state_dir: str, run_no: int = 1, database_id: str = TASK_DATABASE) -> DataFrame:
     """Make a task of every unread message that is waiting in a stream and has none yet, and return all tasks."""
-    return Inbox(messages.sparkSession, state_dir, database_id, id_buckets).poll(messages, run_no)
+    return Inbox(messages.sparkSession, state_dir, database_id).poll(messages, run_no)

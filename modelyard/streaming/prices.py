@@ -17,16 +17,16 @@ WINDOW_SCHEMA = (
 
 
 def upsert_prices(bars: DataFrame, state_dir: str, period: str = "month", ticker_buckets: int = 8) -> DataFrame:
-    """Merge a stream of raw bars into the stored table ``prices``, and return that table.
+    """Merge a stream of raw bars into the stored table ``prices``, and return its current bars.
 
-    The version issued last wins whenever it arrives, so no bar is too late and a replay changes nothing.
-    The table is partitioned by period and by a hash of the ticker, and a batch rewrites only the partitions in
-    which it changes a bar. A large feed should start out with 'day' and more buckets.
+    The version issued last wins whenever it arrives, so no bar is too late and a replay changes nothing. A batch
+    appends just the versions that win, and reading passes over those that they displace. Rivals are looked for in the
+    partitions of the batch's periods and ticker buckets, so a large feed should start out with 'day' and more buckets.
     """
     partition = by_both(by_period("bar_time", period), by_hash("ticker", ticker_buckets))
     prices = StoredTable(bars.sparkSession, f"{state_dir}/prices", BAR_SCHEMA, partition)
-    catch_up(valid_bars(bars), state_dir, lambda batch: prices.merge(batch, BAR_KEY, current_bars))
-    return prices.read()
+    catch_up(valid_bars(bars), state_dir, lambda batch: prices.append(prices.changes(batch, BAR_KEY, current_bars)))
+    return current_bars(prices.read())
 
 
 def track_latest_windows(

@@ -1,6 +1,6 @@
 """Streams and stored tables under late rows, repeats, restarts and failures. All mail and turns are made up."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +14,7 @@ from modelyard.streaming.counters import count_unread, track_win_rates
 from modelyard.streaming.dialogues import maintain_transcripts
 from modelyard.streaming.feeds import read_feed
 from modelyard.streaming.inbox import Inbox
+from modelyard.streaming.late_mail import RecentInbox, poll_recent_mail
 from modelyard.streaming.prices import track_latest_windows, upsert_prices
 from tests.helpers import assert_same_rows, raw_table, rows_of
 
@@ -120,7 +121,7 @@ def test_a_stop_around_the_acknowledgement_neither_loses_nor_doubles_a_task(spar
     assert deliver(job, "mail_messages", first, fail_after) == [("1", 1)]
     assert deliver(job, "mail_messages", [*first, message("3", DEC, ["UNREAD"])]) == [("1", 1), ("3", 3)]
     assert deliver(job, "mail_messages", []) == [("1", 1), ("3", 3)]
-    assert rows_of(Inbox(spark, f"{tmp_path}/state").done.read()) == [("1", JAN), ("3", DEC)]
+    assert rows_of(Inbox(spark, f"{tmp_path}/state").done.read().drop("batch_id")) == [("1", JAN), ("3", DEC)]
 
 
 def test_tasks_do_not_depend_on_batch_boundaries(spark, data_dir, sql, tmp_path):
@@ -153,4 +154,85 @@ def test_repeats_rewrite_nothing_and_corrections_little(spark, deliver, tmp_path
     assert deliver(upsert_prices, "price_bars", [*bars[::2], bar("T1", "1/1/2024", 5.0, JAN)]) == stored
     assert rows_written() == len(bars)
     deliver(upsert_prices, "price_bars", [*bars, bar("T1", "1/1/2024", 5.0, DEC)])
-    assert len(bars) < rows_written() < 1.1 * len(bars)
+    assert rows_written() == len(bars) + 1
+
+
+@pytest.fixture
+def rows_touched(tmp_path, monkeypatch):
+    """A function that says how many stored rows were opened for reading, and how many written, since its last call."""
+    opened, seen, read_rows = set(), set(), StoredTable._rows
+
+    def watch(table, layout):
+        rows = read_rows(table, layout)
+        opened.update(name.removeprefix("file://") for name in rows.inputFiles())
+        return rows
+
+    def count():
+        written = set(tmp_path.glob("state/*/*/rows/*/*.parquet")) - seen
+        counts = [sum(pq.read_metadata(file).num_rows for file in files) for files in (opened, written)]
+        seen.update(written)
+        opened.clear()
+        return counts
+
+    monkeypatch.setattr(StoredTable, "_rows", watch)
+    return count
+
+
+def year_of_mail():
+    return [message(str(n), JAN + timedelta(hours=4 * n), ["UNREAD"] if n % 2 else None) for n in range(2000)]
+
+
+def test_a_small_batch_reads_nothing_of_a_large_task_table(spark, deliver, rows_touched):
+    class WatchedInbox(Inbox):
+        def acknowledge(self, tasks):
+            super().acknowledge(tasks)
+            costs.append(rows_touched())
+
+    costs = []
+    for rows in (year_of_mail(), [*year_of_mail()[::99], message("new", FEB, ["UNREAD"])]):
+        rows_touched()
+        tasks = deliver(lambda messages, folder: WatchedInbox(spark, folder).poll(messages), "mail_messages", rows)
+    assert costs == [[0, 2000], [0, 2]] and len(tasks) == 1001
+
+
+def test_a_small_delivery_touches_only_its_own_rows_of_a_large_mailbox(spark, tmp_path, rows_touched):
+    mailbox = mail.Mailbox(spark, f"{tmp_path}/state")
+    small = [*year_of_mail()[::99], message("unread", FEB, ["UNREAD"]), message("read", FEB, [])]
+    for rows, unread in [(year_of_mail(), 1000), (small, 1)]:
+        rows_touched()
+        mailbox.receive(raw_table(spark, "mail_messages", rows))
+        assert mailbox.poll() == unread
+    assert rows_touched() == [1, 4]
+    assert (mailbox.messages.read().count(), mailbox.tasks.read().count()) == (2002, 1001)
+
+
+@pytest.mark.parametrize("fail_after", [1, 2])
+def test_late_mail_gets_one_task_across_stops_and_old_ids_are_forgotten(spark, deliver, tmp_path, fail_after):
+    edge, tick, ancient = DEC - timedelta(days=7), timedelta(microseconds=1), datetime(1960, 1, 1)
+    first = [message("old", JAN, ["UNREAD"]), message("latest", DEC, None), message("ancient", ancient, ["UNREAD"])]
+    second = [message("on time", edge, ["UNREAD"], "A"), message("late", edge - tick, ["UNREAD"], None)]
+    deliver(poll_recent_mail, "mail_messages", first * 2)
+    log = deliver(poll_recent_mail, "mail_messages", [*first, *second * 2, message("read", FEB, [])], fail_after)
+    assert [(msg_id, *rest) for msg_id, _, *rest in log] == [
+        ("ancient", ancient, 0, False, 1, "Hello"),
+        ("late", edge - tick, 1, True, 1, ""),
+        ("latest", DEC, 0, False, 0, None),
+        ("old", JAN, 0, False, 1, "Hello"),
+        ("on time", edge, 1, False, 1, "A"),
+        ("read", FEB, 1, True, 0, None),
+    ]
+    assert deliver(poll_recent_mail, "mail_messages", first + second) == log
+    remembered = spark.read.format("statestore").load(f"{tmp_path}/state/checkpoint")
+    # The state reaches one second beyond the horizon.
+    assert rows_of(remembered.select("key.msg_id")) == [("late",), ("latest",), ("on time",)]
+
+
+def test_late_mail_is_looked_up_in_its_own_period_and_a_longer_horizon_doubles_nothing(spark, deliver, rows_touched):
+    def job(horizon_days):
+        return lambda messages, state_dir: RecentInbox(spark, state_dir, horizon_days).poll(messages) or []
+
+    deliver(job(0.5), "mail_messages", year_of_mail())
+    rows_touched()
+    for name in ("first", "second"):
+        deliver(job(1000), "mail_messages", [*year_of_mail()[:3], message(name, DEC, ["UNREAD"])])
+        assert rows_touched() == [31 * 6, 2]
