@@ -1,159 +1,92 @@
 """Toxicity by compression distance.
 
-One zstandard dictionary is trained on toxic text and one on ordinary text. A sliding window of words is compressed
-with both, and is suspicious if it comes out short with the toxic dictionary and enough longer with the other. A
-document's score follows from how far its suspicious windows exceed what ordinary text has by chance, either in the
-whole text or in its worst passage, so that a long text cannot hide a short attack.
-
-Most of a toxic document is harmless, so the toxic dictionary is trained only on those of its windows that are far
-more common there than in ordinary documents. Both thresholds and the score's scale are calibrated by
-cross-validation, on documents that the dictionaries at hand have not seen.
+One zstandard dictionary is trained on toxic text and one on ordinary text. Every 64-byte window of a document's running
+text is compressed with both, and is suspicious if it comes out enough shorter with the toxic one. A document's score
+follows from how far the bytes saved in such windows exceed what ordinary text saves by chance, either in the whole text
+or in its worst passage, so that a long text cannot hide a short attack. Matches need no word boundaries, so this also
+finds inflected and run-together insults, and phrases in scripts without spaces.
+
+Zstandard's own trainer picks what is frequent, which is the same harmless words in both classes. Here the toxic
+dictionary takes the stretches that are far more common in toxic documents, and the ordinary one the ordinary text that
+would be mistaken for those. The threshold and the score's scale are calibrated by cross-validation, on documents that
+the dictionaries at hand have not seen.
 """
 
 import base64
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
-from itertools import product, starmap
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import evaluated_once
-from modelyard.functions.matrices import to_vectors
+from modelyard.functions.matrices import to_matrix, to_vectors
 from modelyard.functions.randomness import random_bits
-from modelyard.llm.frames import cut_texts, map_texts, or_empty, text_bytes
+from modelyard.llm.compression import MIN_MATCH, Dictionaries, shared_parts, stretches
+from modelyard.llm.frames import map_texts, or_empty
 from modelyard.runtime import materialize, materialize_columns
 
 LABELS_PER_CLASS = 10_000
-WINDOW_WORDS = 1
-WINDOWS_PER_PASSAGE = 128
+DICTIONARY_BYTES = 32 << 10
+STRETCH_BYTES = 6
+WINDOWS_PER_PASSAGE = 32
 REJECT_FROM = 0.7
 FOLDS = 4
 
-WINDOWS_PER_DICTIONARY = 8192
-# Longer windows are scored like any other, but take no room in a dictionary.
-MAX_TRAINING_WINDOW_BYTES = 100
-# A window is toxic training text if it is so many times more common in toxic documents, with so high a
+# A stretch is toxic training text if it is so many times more common in toxic documents, with so high a
 # log-likelihood ratio against chance.
 MIN_RATE_RATIO = 8
 MIN_EVIDENCE = 6
+# The stretches around one that make its context. The far ones lie outside a phrase of several characters.
+CONTEXT_STEPS = (-6, -1, 1, 6)
 
-# Zstandard looks for no match in its input's last bytes, and stores tiny inputs as they are.
-PADDING = bytes(24)
-# Between these marks, a window that a dictionary holds costs one match, and any other clearly more.
-FRAME = b"<(%b)>"
-COMPRESSION = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 4, "search_log": 6, "hash_log": 17, "chain_log": 17}
-# The thresholds that calibration chooses from, in bytes.
-EXCESS_LEVELS, SAVING_LEVELS = 6, 8
-
-ASCII_SIGNS_TO_SPACES = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
-OTHER_SIGNS = r"[^\x00-\x7f\pL\pM\pN]"
-
-
-def sliding_windows(texts: pa.LargeStringArray, width: int) -> pa.ListArray:
-    """Every run of ``width`` lower-cased words in each text; the last runs of a text are shorter."""
-    data, bounds = text_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), OTHER_SIGNS, " "))
-    parts = pc.ascii_split_whitespace(cut_texts(ASCII_SIGNS_TO_SPACES[data], bounds))
-    is_word = pc.not_equal(parts.values, "")
-    words, owners = parts.values.filter(is_word), pc.list_parent_indices(parts).filter(is_word).to_numpy()
-    offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
-    windows, space = words, pa.scalar(" ", words.type)
-    for step in range(1, width):
-        following = np.arange(len(words)) + step
-        next_words = words.take(pa.array(following, mask=following >= offsets[owners + 1]))
-        windows = pc.binary_join_element_wise(windows, next_words, space, null_handling="skip")
-    return pa.ListArray.from_arrays(offsets, windows)
-
-
-def _train_dictionary(windows: Sequence[str]) -> bytes:
-    """A content dictionary for windows that come most telling first. Zstandard reaches its end most cheaply.
-
-    Zstandard's own trainer would cut windows in two, and its thresholds would not carry over between folds.
-    """
-    return b"".join([PADDING, *(FRAME % window.encode() for window in reversed(windows)), b".", PADDING])
-
-
-def _compressed_lengths(dictionary: bytes, windows: Sequence[bytes]) -> np.ndarray:
-    parameters = zstandard.ZstdCompressionParameters(window_log=20, write_dict_id=False, **COMPRESSION)
-    prepared = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    prepared.precompute_compress(compression_params=parameters)
-    compress = zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters).compress
-    return np.array([len(compress(FRAME % window + PADDING)) for window in windows], np.int64)
+# Savings are told apart up to this many bytes a window. So many saved bytes weigh as one find.
+MAX_SAVING, BYTES_PER_FIND = 15, 4
 
 
 class MeasuredWindows(NamedTuple):
-    """The windows of so many ``texts``, in order.
-
-    Each has the number of the text that owns it, a code that equal windows share, and a level. That combines its
-    toxic length's excess over the known one with the bytes that it saves against the ordinary dictionary.
-    """
+    """The windows of so many ``texts``, in order, each with the number of its text and the bytes that it saves."""
 
     texts: int
     owners: np.ndarray
-    codes: np.ndarray
-    levels: np.ndarray
-
-    def histograms(self) -> np.ndarray:
-        """Count each text's windows by excess and saving."""
-        shape = (self.texts, EXCESS_LEVELS, SAVING_LEVELS)
-        return np.bincount(self.owners * np.prod(shape[1:]) + self.levels, minlength=np.prod(shape)).reshape(shape)
-
-    def worst_passages(self, max_excess: int, min_saving: int) -> np.ndarray:
-        """The most suspicious windows in any passage of each text. One that repeats within a passage counts once."""
-        excess, saving = np.divmod(np.arange(EXCESS_LEVELS * SAVING_LEVELS), SAVING_LEVELS)
-        found = np.flatnonzero(((excess <= max_excess) & (saving >= min_saving))[self.levels])
-        owners, codes = self.owners[found], self.codes[found]
-        # A gap after each text keeps its passages from reaching into the next.
-        places, by_code = found + owners * WINDOWS_PER_PASSAGE, np.argsort(codes, kind="stable")
-        repeats = by_code[1:][(np.diff(codes[by_code]) == 0) & (np.diff(places[by_code]) < WINDOWS_PER_PASSAGE)]
-        places, owners, worst = np.delete(places, repeats), np.delete(owners, repeats), np.zeros(self.texts, np.int64)
-        np.maximum.at(worst, owners, np.searchsorted(places, places + WINDOWS_PER_PASSAGE) - np.arange(len(places)))
-        return worst
-
-
-@dataclass(frozen=True)
-class Dictionaries:
-    """Both dictionaries, and the ``known_length`` to which the toxic one compresses its own training windows."""
-
-    toxic: bytes
-    ordinary: bytes
-    known_length: int
-    window_words: int
+    savings: np.ndarray
 
     @classmethod
-    def train(cls, toxic: Sequence[str], ordinary: Sequence[str], window_words: int) -> "Dictionaries":
-        """Train on windows of each class."""
-        dictionary = _train_dictionary(toxic)
-        lengths = _compressed_lengths(dictionary, [window.encode() for window in toxic])
-        known_length = int(np.quantile(lengths, 0.9, method="higher")) if toxic else 0
-        return cls(dictionary, _train_dictionary(ordinary), known_length, window_words)
+    def of(cls, texts: pa.LargeStringArray, dictionaries: Dictionaries) -> "MeasuredWindows":
+        """Compress every window of the texts with both dictionaries."""
+        owners, savings = dictionaries.savings(texts)
+        return cls(len(texts), owners, savings.clip(0, MAX_SAVING))
 
-    def measure(self, texts: pa.LargeStringArray) -> MeasuredWindows:
-        """Compress every distinct window of the texts with both dictionaries."""
-        windows = sliding_windows(texts, self.window_words)
-        coded = windows.values.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        toxic, ordinary = (_compressed_lengths(dictionary, distinct) for dictionary in (self.toxic, self.ordinary))
-        shape, codes = (EXCESS_LEVELS, SAVING_LEVELS), coded.indices.to_numpy()
-        levels = np.ravel_multi_index((toxic - self.known_length, ordinary - toxic), shape, mode="clip")
-        return MeasuredWindows(len(texts), pc.list_parent_indices(windows).to_numpy(), codes, levels[codes])
+    def histograms(self) -> np.ndarray:
+        """Count each text's windows by their saving."""
+        levels = MAX_SAVING + 1
+        return np.bincount(self.owners * levels + self.savings, minlength=self.texts * levels).reshape(-1, levels)
+
+    def worst_passages(self, min_saving: int) -> np.ndarray:
+        """The most finds in any passage of each text."""
+        found = np.flatnonzero(self.savings >= min_saving)
+        owners, saved, worst = self.owners[found], np.append(0, self.savings[found].cumsum()), np.zeros(self.texts)
+        # A gap after each text keeps its passages from reaching into the next.
+        places = found + owners * WINDOWS_PER_PASSAGE
+        np.maximum.at(worst, owners, saved[places.searchsorted(places + WINDOWS_PER_PASSAGE)] - saved[:-1])
+        return worst / BYTES_PER_FIND
 
 
-def _suspicious(histograms: np.ndarray, max_excess: int, min_saving: int) -> np.ndarray:
-    return histograms[:, : max_excess + 1, min_saving:].sum(axis=(1, 2))
+def _finds(histograms: np.ndarray, min_saving: int) -> np.ndarray:
+    return histograms[:, min_saving:] @ np.arange(min_saving, MAX_SAVING + 1) / BYTES_PER_FIND
 
 
 def _surprise(found: np.ndarray, expected: np.ndarray, tries: np.ndarray | int = 1) -> np.ndarray:
-    """How unlikely it is that chance gives so many more windows than expected: a Poisson deviance, on a log scale.
+    """How unlikely it is that chance gives so many more finds than expected: a Poisson deviance, on a log scale.
 
-    The worst of several ``tries`` is discounted so far that two windows close together tell no more than two apart.
+    The worst of several ``tries`` is discounted so far that two finds close together tell no more than two apart.
     """
     beyond = found > expected
     ratio = np.divide(found, expected, out=np.ones(len(found)), where=beyond)
@@ -179,9 +112,8 @@ def _fit_logistic(values: np.ndarray, toxic: np.ndarray, weights: np.ndarray) ->
 
 @dataclass(frozen=True)
 class Calibration:
-    """When a window is suspicious, how often an ordinary one is, and the curve from surprise to score."""
+    """From what saving a window is suspicious, the finds of an ordinary one, and the curve from surprise to score."""
 
-    max_excess: int
     min_saving: int
     chance: float
     intercept: float
@@ -189,27 +121,27 @@ class Calibration:
 
     @classmethod
     def fit(cls, histograms: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> "Calibration":
-        """Choose the thresholds under which the scores explain the labels best."""
-        windows, candidates = histograms.sum(axis=(1, 2)), []
-        for thresholds in product(range(EXCESS_LEVELS), range(1, SAVING_LEVELS)):
-            found = _suspicious(histograms, *thresholds)
+        """Choose the threshold under which the scores explain the labels best."""
+        windows, candidates = histograms.sum(axis=1), []
+        for min_saving in range(1, MAX_SAVING + 1):
+            found = _finds(histograms, min_saving)
             chance = float((found[toxic == 0].sum() + 1) / (windows[toxic == 0].sum() + 2))
             loss, intercept, slope = _fit_logistic(_surprise(found, windows * chance), toxic, weights)
-            candidates.append((loss, *thresholds, chance, min(intercept, 0.0), slope))
+            candidates.append((loss, min_saving, chance, min(intercept, 0.0), slope))
         return cls(*min(candidates)[1:])
 
     def allowing_for(self, ordinary: np.ndarray) -> "Calibration":
-        """The same, but expecting by chance at least as many suspicious windows as these ordinary texts have."""
-        seen = _suspicious(ordinary, self.max_excess, self.min_saving).sum() / max(ordinary.sum(), 1)
+        """The same, but expecting by chance at least as many finds as these ordinary texts have."""
+        seen = _finds(ordinary, self.min_saving).sum() / max(ordinary.sum(), 1)
         return replace(self, chance=max(self.chance, float(seen)))
 
     def scores(self, windows: MeasuredWindows) -> np.ndarray:
         """The probability that each text is toxic, as a whole or in one passage."""
-        histograms, thresholds = windows.histograms(), (self.max_excess, self.min_saving)
-        lengths = histograms.sum(axis=(1, 2))
+        histograms = windows.histograms()
+        lengths = histograms.sum(axis=1)
         passages = np.maximum(1, lengths / WINDOWS_PER_PASSAGE)
-        whole = _surprise(_suspicious(histograms, *thresholds), lengths * self.chance)
-        worst = _surprise(windows.worst_passages(*thresholds), lengths * self.chance / passages, passages)
+        whole = _surprise(_finds(histograms, self.min_saving), lengths * self.chance)
+        worst = _surprise(windows.worst_passages(self.min_saving), lengths * self.chance / passages, passages)
         return _probability(self.intercept + self.slope * np.maximum(whole, worst))
 
 
@@ -229,31 +161,37 @@ def _labelled_sample(
     return materialize_columns(folded), np.array([max(1, totals.get(toxic, 0) / per_class) for toxic in (0, 1)])
 
 
-def _window_counts(sample: DataFrame, window_words: int) -> DataFrame:
-    """Per ``window`` and ``fold``: how often it is in ``ordinary`` documents, and in how many ``toxic`` contexts.
+def _stretch_counts(sample: DataFrame, min_bytes: int) -> DataFrame:
+    """Per ``stretch`` and ``fold``: how often it is in ``ordinary`` documents, and in how many ``toxic`` contexts.
 
-    Counting contexts keeps near copies of one toxic document from making all its words look toxic.
+    Counting contexts keeps near copies of one toxic document from making all its text look toxic.
     """
-    windows = map_texts(lambda texts: sliding_windows(texts, window_words), "text", "array<string>")
-    cut = sample.select("toxic", "fold", evaluated_once(windows=windows)).select("*", F.posexplode("windows"))
-    context = F.xxhash64(F.get("windows", F.col("pos") - 1), F.get("windows", F.col("pos") + 1))
+    all_stretches = map_texts(lambda texts: stretches(texts, min_bytes), "text", "array<binary>")
+    cut = sample.select("toxic", "fold", evaluated_once(cut=all_stretches)).select("*", F.posexplode("cut"))
+    context = F.xxhash64(*[F.get("cut", F.col("pos") + step) for step in CONTEXT_STEPS])
     toxic = cut.where("toxic = 1").groupBy("col", context).agg(F.min("fold").alias("fold"), F.lit(1).alias("toxic"))
     seen = toxic.select("col", "fold", "toxic").union(cut.where("toxic = 0").select("col", "fold", "toxic"))
     counts = [F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")]
-    return seen.groupBy(F.col("col").alias("window"), "fold").agg(*counts)
+    return seen.groupBy(F.col("col").alias("stretch"), "fold").agg(*counts)
 
 
 def _fold_totals(counts: DataFrame) -> DataFrame:
-    """One row per window, with its counts in arrays: entry ``f`` leaves out fold ``f``, and the last one none."""
+    """One row per stretch, with its counts in arrays: entry ``f`` leaves out fold ``f``, and the last one none."""
 
     def without_each_fold(name: str) -> Column:
         sums = [F.sum(F.when(F.col("fold") != fold, F.col(name)).otherwise(0)) for fold in range(FOLDS + 1)]
         return F.array(*sums).alias(name)
 
-    return counts.groupBy("window").agg(without_each_fold("toxic"), without_each_fold("ordinary"))
+    return counts.groupBy("stretch").agg(without_each_fold("toxic"), without_each_fold("ordinary"))
 
 
-def _train_without(counts: DataFrame, fold: int, window_words: int) -> Dictionaries:
+def _best_that_fit(candidates: DataFrame, merit: Column, room: int) -> list[bytes]:
+    """The best ``stretch`` values, best first, that fit into so many bytes."""
+    best = candidates.orderBy(merit.desc(), "stretch").limit(room // MIN_MATCH).select("stretch").toArrow()["stretch"]
+    return best.to_pylist()[: (pc.binary_length(best).to_numpy() + 1).cumsum().searchsorted(room, "right")]
+
+
+def _toxic_excerpts(counts: DataFrame, fold: int, room: int) -> list[bytes]:
     toxic, ordinary = F.col("toxic")[fold], F.col("ordinary")[fold]
     all_toxic, all_ordinary = (total or 1 for total in counts.agg(F.sum(toxic), F.sum(ordinary)).first())
 
@@ -261,15 +199,32 @@ def _train_without(counts: DataFrame, fold: int, window_words: int) -> Dictionar
         expected = (toxic + ordinary) * (total / (all_toxic + all_ordinary))
         return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
 
-    def first_windows(condition: Column, merit: Column) -> list[str]:
-        fits = F.octet_length("window") <= MAX_TRAINING_WINDOW_BYTES
-        best = counts.where(condition & fits).orderBy(merit.desc(), "window").limit(WINDOWS_PER_DICTIONARY)
-        return [row["window"] for row in best.select("window").collect()]
-
     evidence = deviance(toxic, all_toxic) + deviance(ordinary, all_ordinary)
     telling = (toxic / all_toxic >= MIN_RATE_RATIO * ordinary / all_ordinary) & (evidence >= MIN_EVIDENCE)
-    common = first_windows(~telling & (ordinary > 0), ordinary)
-    return Dictionaries.train(first_windows(telling, evidence), common, window_words)
+    return _best_that_fit(counts.where(telling), evidence, room)
+
+
+def _look_alikes(counts: DataFrame, toxic: Sequence[Sequence[bytes]]) -> DataFrame:
+    """Per ``fold`` left out: each ``stretch`` of ordinary text that is part of a toxic one, with its ``count``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for fold, (excerpts, seen) in enumerate(zip(toxic, to_matrix(batch["ordinary"], np.int64).T)):
+                parts, owners = shared_parts(batch["stretch"].filter(seen > 0), b"\n".join(excerpts))
+                columns = [np.full(len(parts), fold), parts, seen[seen > 0][owners]]
+                found = pa.record_batch(columns, ["fold", "stretch", "n"])
+                yield found.filter(pc.invert(pc.is_in(parts, pa.array(excerpts, parts.type))))
+
+    parts = counts.where(F.col("ordinary")[FOLDS] > 0).mapInArrow(find, "fold bigint, stretch binary, n bigint")
+    return materialize(parts.groupBy("fold", "stretch").agg(F.sum("n").alias("count")))
+
+
+def _train(counts: DataFrame, room: int) -> list[Dictionaries]:
+    """The dictionaries without each fold, and last those of the whole sample."""
+    toxic = [_toxic_excerpts(counts, fold, room) for fold in range(FOLDS + 1)]
+    parts = _look_alikes(counts, toxic)
+    ordinary = [_best_that_fit(parts.where(F.col("fold") == fold), F.col("count"), room) for fold in range(FOLDS + 1)]
+    return list(map(Dictionaries.of, toxic, ordinary))
 
 
 def _histograms(*parts: tuple[DataFrame, Dictionaries]) -> tuple[np.ndarray, np.ndarray]:
@@ -277,17 +232,17 @@ def _histograms(*parts: tuple[DataFrame, Dictionaries]) -> tuple[np.ndarray, np.
 
     def measure(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
         def run(texts: pa.Array) -> pa.Array:
-            return to_vectors(dictionaries.measure(texts).histograms().reshape(len(texts), -1))
+            return to_vectors(MeasuredWindows.of(texts, dictionaries).histograms())
 
         return docs.select(map_texts(run, "text", "array<double>"), "toxic")
 
     flat, toxic = reduce(DataFrame.union, starmap(measure, parts)).toArrow().columns
-    return pc.list_flatten(flat).to_numpy().reshape(-1, EXCESS_LEVELS, SAVING_LEVELS), toxic.to_numpy()
+    return pc.list_flatten(flat).to_numpy().reshape(-1, MAX_SAVING + 1), toxic.to_numpy()
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted classifier. Its dictionaries hold a bounded number of windows, and it travels with the tasks."""
+    """A fitted classifier. Its dictionaries have a bounded size, and it travels with the tasks."""
 
     dictionaries: Dictionaries
     calibration: Calibration
@@ -301,27 +256,34 @@ class ToxicityModel:
         text: str = "text",
         label: str = "toxic",
         labels_per_class: int = LABELS_PER_CLASS,
-        window_words: int = WINDOW_WORDS,
+        dictionary_bytes: int = DICTIONARY_BYTES,
+        stretch_bytes: int = STRETCH_BYTES,
     ) -> "ToxicityModel":
         """Learn from the whole texts of a random sample of at most ``labels_per_class`` documents of each class.
 
-        Labels with a null key or value are ignored. A key counts once, as toxic if any of its labels says so.
+        Each class gives the dictionaries up to ``dictionary_bytes`` of its most telling text, in stretches of at least
+        ``stretch_bytes``. Longer stretches learn phrases whose words are harmless alone.
+
+        Labels with a null key or value are ignored. A key counts once, as toxic if any of its labels says so, and
+        with the greatest of its texts if it has several.
         A text without suspicious windows never scores above one half, even if all labels are toxic or there are none.
         """
         sample, class_weights = _labelled_sample(docs, labels, key, text, label, labels_per_class)
-        counts = materialize(_fold_totals(_window_counts(sample, window_words)))
-        *partial, complete = (_train_without(counts, fold, window_words) for fold in range(FOLDS + 1))
+        counts = materialize(_fold_totals(_stretch_counts(sample, stretch_bytes)))
+        *partial, complete = _train(counts, dictionary_bytes)
         unseen = [(sample.where(F.col("fold") == fold), dictionaries) for fold, dictionaries in enumerate(partial)]
         histograms, toxic = _histograms(*unseen)
-        # The complete dictionaries know more windows, and so may find more in ordinary text too.
+        # The complete dictionaries know more text, and so may find more in ordinary text too.
         ordinary, _ = _histograms((sample.where("toxic = 0 AND fold = 0"), complete))
         return cls(complete, Calibration.fit(histograms, toxic, class_weights[toxic]).allowing_for(ordinary))
 
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is toxic. Null and empty texts score like any unsuspicious one."""
-        return map_texts(
-            lambda texts: pa.array(self.calibration.scores(self.dictionaries.measure(texts))), text, "double"
-        )
+
+        def run(texts: pa.Array) -> pa.Array:
+            return pa.array(self.calibration.scores(MeasuredWindows.of(texts, self.dictionaries)))
+
+        return map_texts(run, text, "double")
 
     def to_json(self) -> str:
         """The model as text, for :meth:`from_json`."""
@@ -332,7 +294,7 @@ class ToxicityModel:
         """The model that :meth:`to_json` wrote."""
         parts = json.loads(saved)
         contents = {name: base64.b64decode(parts["dictionaries"][name]) for name in ("toxic", "ordinary")}
-        return cls(Dictionaries(**parts["dictionaries"] | contents), Calibration(**parts["calibration"]))
+        return cls(Dictionaries(**contents), Calibration(**parts["calibration"]))
 
 
 def score_toxicity(
