@@ -51,12 +51,17 @@ class LookupTable:
         [(self.row_count, size)] = self.table.agg(F.count("*"), F.sum(row_size)).collect()
         self.size_in_bytes = size or 0
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is broadcast, so that joining it moves none of the other rows."""
+        return self.size_in_bytes <= broadcast_limit(self.table.sparkSession)
+
     def join(self, rows: DataFrame, how: str = "inner", costly: bool = False) -> DataFrame:
         """Join ``rows`` to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
         Rows that are ``costly`` to compute are stored if they must be counted first, and not computed twice.
         """
-        if self.size_in_bytes <= broadcast_limit(rows.sparkSession):
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
 
         key_hash = F.xxhash64(*self.keys)
