@@ -21,6 +21,8 @@ from modelyard.runtime import materialize
 MEASURES = ("bytes", "tokens", "rows")
 # Where not all measures can be even, bytes matter most.
 EMPHASIS = (4, 2, 1)
+# A group is lopsided if its share of a shard's tokens or rows is this much above its share of the bytes.
+MAX_SURPLUS = 0.1
 LANE_GROUPS_PER_SHARD = 32
 MAX_HEAVY_GROUPS = 200_000
 
@@ -46,8 +48,8 @@ def _pack_lanes(groups: DataFrame, lane: Column, capacity: np.ndarray, room: np.
         bins = place_by_dot_product(loads, np.roll(shares, -first, axis=0) * loads.sum(axis=0))
         return own.append_column("shard", pa.array((bins + first) % len(shares)))
 
-    lanes = groups.select("group", *MEASURES, lane.alias("lane")).groupBy("lane")
-    return lanes.applyInArrow(pack, "group bigint, bytes bigint, tokens bigint, rows bigint, shard int")
+    lanes = groups.withColumn("lane", lane).groupBy("lane")
+    return lanes.applyInArrow(pack, f"{groups.schema.toDDL()}, shard int")
 
 
 def _sums() -> list[Column]:
@@ -58,21 +60,37 @@ def _exceeds(limits: np.ndarray) -> Column:
     return F.greatest(*[F.col(name) > float(limit) for name, limit in zip(MEASURES, limits)])
 
 
-def _without_oversized_groups(rows: DataFrame, limits: np.ndarray) -> DataFrame:
-    """Make each row of a group beyond the ``limits`` a group of its own."""
-    # Each such group holds over a shard's worth of some measure, so there are fewer than three per shard.
-    oversized = [row["group"] for row in rows.groupBy("group").agg(*_sums()).where(_exceeds(limits)).collect()]
-    group = F.col("group")
+def _without_oversized_groups(rows: DataFrame, shard_bytes: float) -> DataFrame:
+    """Make each row a group of its own where a group would overfill a shard even without its largest row."""
+    group, sizes = F.col("group"), rows.groupBy("group").agg((F.sum("bytes") - F.max("bytes")).alias("bytes"))
+    # Each such group holds over a shard's worth of bytes, so there are fewer of them than shards.
+    oversized = [row["group"] for row in sizes.where(F.col("bytes") > shard_bytes).collect()]
     return rows.withColumn("group", F.when(group.isin(oversized), F.xxhash64(group, "id")).otherwise(group))
 
 
+def _group_loads(rows: DataFrame, capacity: np.ndarray) -> DataFrame:
+    """The measures and ``members`` of each group. A lopsided one counts like one ordinary row of its size.
+
+    Thousands of copies of a short text would otherwise keep all else out of their shard, and leave it nearly empty.
+    """
+    per_shard = dict(zip(MEASURES, capacity.tolist()))
+    share = F.col("bytes") / per_shard["bytes"]
+    counted = {
+        name: F.when(F.col(name) / per_shard[name] > share + MAX_SURPLUS, ordinary).otherwise(F.col(name))
+        for name, ordinary in {"tokens": share * per_shard["tokens"], "rows": F.lit(1)}.items()
+    }
+    return rows.groupBy("group").agg(*_sums(), F.count("*").alias("members")).withColumns(counted)
+
+
 def pack_shards(
     rows: DataFrame, shards: int, key: str = "doc_id", group: str = "group", size: str = "size", tokens: str = "tokens"
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, both from 0. Slots have no gaps and are in random order.
 
-    Rows with equal ``group``, null included, share a shard. The exception is a group that would overfill a shard
-    on its own by more than the largest row: its rows are placed one by one, for no even shards could hold it.
+    Rows with equal ``group``, null included, share a shard. The exception is a group whose bytes alone would
+    overfill one by more than its largest row: its rows are placed one by one, for no shards of even size could hold
+    it. A group is never split for its tokens or rows, so those are even only as far as the groups allow.
+
     A null or negative ``size`` or ``tokens`` counts as 0. Repeated rows and null keys get a slot each. With fewer
     groups than shards, some shards stay empty, and no rows give no rows. The result does not depend on the cluster.
 
@@ -83,13 +101,13 @@ def pack_shards(
     sizes, token_counts = (F.greatest(F.col(name), F.lit(0)).cast("long") for name in (size, tokens))
     measures = {"bytes": sizes, "tokens": token_counts, "rows": F.lit(1).cast("long")}
     measured = materialize(wrap(rows, id=F.col(key), group=F.xxhash64(group), **measures))
-    [summary] = measured.agg(*_sums(), *map(F.max, MEASURES)).collect()
-    totals, largest = np.array([value or 0 for value in summary], np.float64).reshape(2, -1)
-    capacity = np.maximum(totals, 1) / shards
+    capacity = np.array([total or 1 for total in measured.agg(*_sums()).first()]) / shards
 
-    measured = _without_oversized_groups(measured, capacity + largest)
-    groups = materialize(measured.groupBy("group").agg(*_sums()))
-    lanes = max(1, math.ceil(groups.count() / (LANE_GROUPS_PER_SHARD * shards)))
+    measured = _without_oversized_groups(measured, float(capacity[0]))
+    groups = materialize(_group_loads(measured, capacity))
+    group_count, *counted_totals = groups.agg(F.count("*"), *_sums()).first()
+    capacity = np.array([total or 1 for total in counted_totals]) / shards
+    lanes = max(1, math.ceil(group_count / (LANE_GROUPS_PER_SHARD * shards)))
     # A group is heavy if it takes over a quarter of what a lane gives one shard.
     is_heavy = _exceeds(capacity * max(1 / (4 * lanes), len(MEASURES) * shards / MAX_HEAVY_GROUPS))
 
@@ -99,7 +117,7 @@ def pack_shards(
         room[shard] = np.maximum(0, 1 - np.array(load) / capacity)
     light = _pack_lanes(groups.where(~is_heavy), F.pmod(F.xxhash64("group"), lanes), capacity, room)
 
-    places = heavy.union(light).select("group", "shard", F.col("rows").alias("members"))
+    places = heavy.union(light).select("group", "shard", "members")
     placed = LookupTable(places, ["group"], rows_per_key="members").join(measured).select(ROW, "id", "shard")
     numbered = shuffle_rows(materialize(placed), "id", "slot", ["shard"])
     return unwrap(numbered, shard=F.col("shard"), slot=F.col("slot"))
@@ -108,7 +126,8 @@ def pack_shards(
 def write_shards(docs: DataFrame, placed: DataFrame, path: str, key: str = "doc_id") -> None:
     """Write ``docs`` to the new folder ``path``, one subfolder per shard, whose files hold ranges of slots in order.
 
-    ``placed`` comes from :func:`pack_shards`. Every slot gets one row: of rows that share a key, any one.
+    ``placed`` comes from :func:`pack_shards`. Every slot gets one row: of rows that share a key, any one. Columns
+    called ``shard`` or ``slot`` are replaced, and no rows give a folder without subfolders.
     """
     slots = placed.select(F.struct(key).alias("id"), "shard", "slot")
     rows = slots.join(wrap(docs, id=F.struct(key)).dropDuplicates(["id"]), "id")

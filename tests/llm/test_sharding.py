@@ -2,12 +2,13 @@ import zlib
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from modelyard.llm import queries
-from modelyard.llm.sharding import pack_shards, place_by_dot_product, write_shards
+from modelyard.llm.sharding import EMPHASIS, pack_shards, place_by_dot_product, write_shards
 from modelyard.runtime import small_table
 from tests.helpers import assert_same_rows, stored_rows
-from tests.llm.corpora import assert_extras_survive, text_table, with_clashes
+from tests.llm.corpora import assert_extras_survive, documents, text_table, with_clashes, write_corpus
 
 MANIFEST = "doc_id bigint, group bigint, size bigint, tokens bigint"
 
@@ -64,3 +65,39 @@ def test_written_shards_hold_their_texts_in_slot_order(spark, tmp_path):
     write_shards(docs, pack_shards(manifest, 3), path := str(tmp_path / "shards"))
     assert_same_rows(spark.read.parquet(path).select("doc_id", "text"), docs)
     assert all(pq.read_table(f"{path}/shard={shard}")["slot"].to_pylist() == list(range(10)) for shard in range(3))
+
+
+@pytest.mark.parametrize("copies", [40, 500])
+def test_many_copies_of_a_short_text_share_one_shard_and_bytes_stay_even(spark, data_dir, tmp_path, copies):
+    texts = [doc["text"] for doc in stored_rows(data_dir, "documents")] + ["Page not found"] * copies
+    folder = write_corpus(tmp_path, documents([(doc_id, text, None) for doc_id, text in enumerate(texts)]))
+    placed = queries.balanced_shards(spark, folder).toPandas()
+    sizes = placed.groupby("shard")["size"].sum()
+    assert placed.groupby("text_crc32").shard.nunique().max() == 1
+    assert len(sizes) == 40 and (sizes / sizes.mean() - 1).abs().max() < 0.03
+
+
+def test_one_lane_packs_like_a_plain_sequential_packer(spark):
+    draw = np.random.default_rng(2)
+    groups = [(1, 9000, 7000), (2, 5000, 4000), *draw.integers([1, 1, 1], [4, 500, 400], (100, 3)).tolist()]
+    totals = np.array([(rows * size, rows * tokens, rows) for rows, size, tokens in groups])
+    loads, residuals = totals / (totals.sum(axis=0) / 5) * EMPHASIS, np.tile(EMPHASIS, (5, 1)) * 1.0
+    expected = [set() for _ in residuals]
+    for group in sorted(range(len(loads)), key=lambda at: -np.linalg.norm(loads[at])):
+        chosen = max(range(5), key=lambda shard: residuals[shard] @ loads[group])
+        residuals[chosen] -= loads[group]
+        expected[chosen].add(group)
+
+    rows = [(100 * group + at, group, *sizes) for group, (count, *sizes) in enumerate(groups) for at in range(count)]
+    placed = pack_shards(small_table(spark, rows, MANIFEST), 5).toPandas()
+    assert sorted(map(sorted, placed.groupby("shard").group.unique())) == sorted(map(sorted, expected))
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_shards_are_written_for_no_rows_and_with_any_column_names(spark, tmp_path, count):
+    docs = with_clashes(text_table(spark, ["text"] * count), "shard", "slot")
+    manifest = docs.selectExpr("doc_id", "doc_id AS group", "4 AS size", "1 AS tokens")
+    write_shards(docs, pack_shards(manifest, 2), str(tmp_path / "shards"))
+    assert (tmp_path / "shards" / "_SUCCESS").exists() and len(list(tmp_path.glob("shards/shard=*"))) == min(count, 2)
+    if count:
+        assert_extras_survive(spark.read.parquet(str(tmp_path / "shards")))
