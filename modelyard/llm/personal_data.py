@@ -1,8 +1,9 @@
 """Personal data in text, also where it is disguised.
 
 Identifiers are first sought in the text as it stands. A chain of transducers then undoes look-alike characters,
-invisible and escaped ones, spelled digits and "at" and "dot" in place of signs. Each transducer records its edits, so
-that whatever is found in the plain text can be traced back to the characters of the source.
+invisible and escaped ones, spelled digits, and "at" and "dot" in place of signs, however they are spaced. Each
+transducer records its edits, so that whatever is found in the plain text can be traced back to the characters of the
+source.
 """
 
 import re
@@ -32,6 +33,9 @@ PHONE_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 CARD_DIGITS, PHONE_DIGITS = range(16, 20), range(8, 16)
 
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# Common top-level domains, and words that follow an everyday "at" but start no domain.
+TOP_LEVEL_DOMAINS = "com org net edu gov mil info biz io co ai dev app eu uk de fr es it nl pl ru ch ca au br jp cn"
+FUNCTION_WORDS = "a an the this that these those my your his her its our their each every any some no another"
 # Cyrillic letters, Greek letters and punctuation that look like ASCII, each followed by what they look like.
 LOOK_ALIKES = {
     "аеіјорсѕухАВЕІЈКМНОРСЅТХ": "aeijopcsyxABEIJKMHOPCSTX",
@@ -125,17 +129,24 @@ def _transducers(digit_words: Sequence[str]) -> list[Transducer]:
     digit_word = "|".join(map(re.escape, digit_words))
     numbered_words = "|".join(f"({re.escape(word)})" for word in digit_words)
     bracketed_dot = r"[\[({<] ?(?:dot|\.) ?[\])}>]"
+    sign, endings, stop_words = r"[@\[({<\])}>]", TOP_LEVEL_DOMAINS.replace(" ", "|"), FUNCTION_WORDS.replace(" ", "|")
+    odd_space = r"(?=[^\S ]| \s)(?<!\s)"
+    beside_disguise = rf"(?:(?<=\bat)|(?<=\bdot)|(?<={sign}))\s++|\s++(?=at\b|dot\b|{sign})"
+    spelled_domain = rf"(?!(?:{stop_words}) )(?:[a-z0-9.-]++ dot ){{1,8}}(?:[a-z0-9-]++\.)?(?:{endings})\b"
+    disguised_domain = rf"[a-z0-9.-]++ ?{bracketed_dot}|{spelled_domain}"
     rules = {
         # Soft hyphens, zero-width characters and direction marks.
         r"[\xad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufeff]+": lambda match: "",
         # Characters as web pages and links escape them.
         r"&#(?:x([0-9a-f]{2})|([0-9]{2,3}));": lambda match: chr(int(match[1], 16) if match[1] else int(match[2])),
         r"%40(?=[a-z][a-z0-9-]*+\.[a-z])": lambda match: "@",
-        rf"\b(?:{numbered_words})\b(?:(?:, |[ -])(?=(?:{digit_word})\b))?": lambda match: str(match.lastindex - 1),
+        rf"\b(?:{numbered_words})\b(?:(?:,?\s++|-)(?=(?:{digit_word})\b))?": lambda match: str(match.lastindex - 1),
         r"_(?:(at)_(?=[a-z0-9.-]++_dot_)|dot_)": lambda match: "@" if match[1] else ".",
-        # A bare "at" is an everyday word. It counts only before a domain whose dot is disguised too, or where its
-        # capitals stand out from a domain in small letters.
-        rf" (?:at (?=[a-z0-9.-]++(?: dot | ?{bracketed_dot}))|(?-i:AT (?=[a-z0-9-]++\.[a-z])))": lambda match: "@",
+        # Elsewhere white space is left as it is, or numbers on two lines would run together.
+        rf"{odd_space}(?:{beside_disguise})": lambda match: " ",
+        # A bare "at" is an everyday word. It counts only before a likely domain whose dot is disguised too, or where
+        # its capitals stand out from a domain in small letters.
+        rf" (?:at (?={disguised_domain})|(?-i:AT (?=[a-z0-9-]++\.[a-z])))": lambda match: "@",
         r"[\[({<] ?(?:(at|@)|dot|\.) ?[\])}>]": lambda match: " @ " if match[1] else " . ",
         r" (?: ?([@.])  ?|dot )(?=[a-z0-9])": lambda match: match[1] or ".",
         r"\bplus ?(?=[0-9])": lambda match: "+",
@@ -208,7 +219,10 @@ def find_personal_data(docs: DataFrame, text: str = "text", digit_words: Sequenc
 
 
 def redact_personal_data(docs: DataFrame, text: str = "text", digit_words: Sequence[str] = DIGIT_WORDS) -> DataFrame:
-    """Replace what :func:`find_personal_data` finds by marks such as ``<email>``. A null text becomes empty."""
+    """Replace what :func:`find_personal_data` finds by marks such as ``<email>``. A null text becomes empty.
+
+    All other columns stay as they are, whatever their names. Repeated rows stay repeated, and no rows give no rows.
+    """
     detector = Detector.build(digit_words)
 
     def redact(texts: pa.Array) -> pa.Array:

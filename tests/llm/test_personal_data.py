@@ -63,6 +63,10 @@ def test_plain_identifiers_are_always_kept(text):
     ("kind", "written", "value"),
     [
         ("email", "jo [at] mail [dot] example (DOT) com", "jo@mail.example.com"),
+        ("email", "jo  [at]  example  [dot]  com", "jo@example.com"),
+        ("email", "jo [at]\r\nexample [  dot ] com", "jo@example.com"),
+        ("email", "jo\tat\texample\tdot\tcom", "jo@example.com"),
+        ("email", "jo at mail dot example dot co.uk", "jo@mail.example.co.uk"),
         ("email", "jo(at)example[.]com", "jo@example.com"),
         ("email", "jo dot ann at example dot com", "jo.ann@example.com"),
         ("email", "jo @ example.com", "jo@example.com"),
@@ -91,6 +95,10 @@ def test_disguised_identifiers_map_back_to_their_source(kind, written, value):
         "row.created_at_time.year",
         "up 100%40.5 times",
         "One dot, two",
+        "it ended at the dot com crash",
+        "look at the dot product",
+        "look at scaled dot product attention",
+        "4111 1111\n1111 1111",
         "4111 1111 1111 1112",
         "1.2.3.256",
     ],
@@ -99,7 +107,9 @@ def test_harmless_text_is_left_alone(text):
     assert DETECTOR.spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "a@", "+1 ", " at a", " AT a", "_at_a", "%40a", "one ", " ", "9" * 5000 + "."])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "a@", "+1 ", " at a", " AT a", "_at_a", "%40a", "one ", " ", "\n", " at x dot", "9" * 5000 + "."]
+)
 def test_long_repetitive_texts_take_linear_time(unit):
     assert DETECTOR.spans(unit * (300_000 // len(unit))) == []
 
@@ -108,6 +118,8 @@ def test_redaction_covers_overlapping_spans_once(spark):
     docs = text_table(spark, [None, "to jo [at] example.com, 192.0.2.1@example.com or +1 555 555 0100."])
     assert_same_rows(redact_personal_data(docs), [(0, ""), (1, "to <email>, <email> or <phone>.")])
     assert_extras_survive(find_personal_data(with_clashes(docs, "spans")))
+    assert_extras_survive(redact_personal_data(with_clashes(docs, "spans")))
+    assert redact_personal_data(text_table(spark, [])).collect() == []
 
 
 def test_the_detector_works_where_the_library_is_not_installed():
