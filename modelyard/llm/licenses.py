@@ -30,6 +30,7 @@ VOTES_NEEDED = 2
 # How many words a notice may gain or lose before its key phrases count as out of place.
 MAX_DRIFT = 4
 MIN_SCORE = 0.7
+MAX_TEMPLATE_WORDS = 100_000
 
 INDEX_TYPE = "map<string, array<struct<template: int, offset: int, quorum: int>>>"
 PLACED_WORDS = "array<struct<word: string, offset: int, weight: double>>"
@@ -51,6 +52,14 @@ def inverse_document_frequencies(docs: DataFrame, text: str, vocabulary: Sequenc
     return {word: math.log((holders[EVERY_DOCUMENT] + 2) / (holders[word] + 1)) for word in vocabulary}
 
 
+def template_idf(
+    docs: DataFrame, text: str = "text", templates: Sequence[Template] = LICENSE_NAMES + LICENSE_NOTICES
+) -> dict[str, float]:
+    """The IDF of every word of the templates. It is small, and can be saved as JSON for later scans."""
+    vocabulary = sorted({word for template in templates for word in _template_words(template.text)})
+    return inverse_document_frequencies(docs, text, vocabulary)
+
+
 def rare_word_index(templates: Sequence[Template], idf: Mapping[str, float]) -> dict[str, list[dict]]:
     """The postings of each word that is among the rarest third of some template."""
     index = defaultdict(list)
@@ -142,6 +151,7 @@ def scan_licenses(
     text: str = "text",
     templates: Sequence[Template] = LICENSE_NAMES + LICENSE_NOTICES,
     min_score: float = MIN_SCORE,
+    idf: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Add each whole text's ``n_words``, its ``matches``, their distinct sorted ``labels`` and the best ``score``.
 
@@ -149,9 +159,13 @@ def scan_licenses(
     ``score`` up to 1. Every place counts, also where matches overlap; they are sorted by template and start. A text
     without a match, such as a null or empty one, has the score 0. Repeated rows stay repeated and each counts for
     the IDF. No rows give no rows.
+
+    A saved :func:`template_idf` spares the first of the two passes over the texts. The templates become part of the
+    plan, so more than :data:`MAX_TEMPLATE_WORDS` words of them raise ``ValueError``.
     """
-    vocabulary = sorted({word for template in templates for word in _template_words(template.text)})
-    idf = inverse_document_frequencies(docs, text, vocabulary)
+    if sum(len(_template_words(template.text)) for template in templates) > MAX_TEMPLATE_WORDS:
+        raise ValueError(f"the templates have over {MAX_TEMPLATE_WORDS} words; scan with some at a time")
+    idf = idf or template_idf(docs, text, templates)
     index = rare_word_index(templates, idf)
     words, patterns, matches = F.col("words"), F.col("patterns"), F.col("matches")
     rows = (

@@ -1,12 +1,14 @@
 import math
+import random
+import re
 
 import pytest
 
 from modelyard.llm import queries, queries_sql
-from modelyard.llm.license_templates import LICENSE_NOTICES, Template
-from modelyard.llm.licenses import inverse_document_frequencies, rare_word_index, scan_licenses
+from modelyard.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES, Template
+from modelyard.llm.licenses import inverse_document_frequencies, rare_word_index, scan_licenses, template_idf
 from tests.helpers import assert_same_rows, physical_plan
-from tests.llm.corpora import assert_extras_survive, prose, run_sql, text_table, with_clashes
+from tests.llm.corpora import assert_extras_survive, documents, prose, run_sql, text_table, with_clashes, write_corpus
 
 [PERMISSION] = [template.text for template in LICENSE_NOTICES if template.text.startswith("Permission is")]
 
@@ -57,3 +59,50 @@ def test_the_scan_tokenizes_once_and_needs_neither_python_nor_a_shuffle(spark, d
 def test_a_key_phrase_must_be_part_of_its_template(spark):
     with pytest.raises(ValueError, match="key phrase"):
         scan_licenses(text_table(spark, []), templates=[Template("x", "some words", ("other",))])
+
+
+def words_of(text: str) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
+
+
+def best_score(words: list[str], template: Template, idf: dict[str, float]) -> float:
+    """Try the template at every start, without an index."""
+    own, placed, best = words_of(template.text), set(enumerate(words)), 0.0
+    drifts = range(-4, 5) if template.key_phrases else [0]
+    phrases = [words_of(phrase) for phrase in template.key_phrases or [template.text]]
+    offsets = [next(at for at in range(len(own)) if own[at : at + len(phrase)] == phrase) for phrase in phrases]
+    for start in range(-len(own), len(words)):
+        located = zip(phrases, offsets)
+        if all(any(placed >= set(enumerate(phrase, start + at + by)) for by in drifts) for phrase, at in located):
+            found = [word for at, word in enumerate(own, start) if any((at + by, word) in placed for by in drifts)]
+            best = max(best, sum(map(idf.get, found)) / sum(map(idf.get, own)))
+    return best
+
+
+def test_the_query_finds_the_notices_that_trying_every_start_finds(spark, tmp_path):
+    draw, templates, texts = random.Random(1), LICENSE_NAMES + LICENSE_NOTICES, []
+    for number, template in enumerate(templates * 4):
+        words = template.text.split()
+        for _ in range(number % 4):
+            at = draw.randrange(len(words))
+            words[at : at + 1] = draw.choice([["other"], ["extra", words[at]]])
+        texts.append(" ".join([prose(number, number % 7), *words, prose(-number, 5)]))
+    corpus = list(map(words_of, texts))
+    vocabulary = {word for template in templates for word in words_of(template.text)}
+    idf = {word: math.log((len(corpus) + 2) / (sum(word in words for words in corpus) + 1)) for word in vocabulary}
+    labels = [sorted({t.label for t in templates if best_score(words, t, idf) >= 0.7}) for words in corpus]
+
+    folder = write_corpus(tmp_path, documents([(doc_id, text, None) for doc_id, text in enumerate(texts)]))
+    assert_same_rows(queries.license_labels(spark, folder).select("doc_id", "labels"), enumerate(map(",".join, labels)))
+
+
+def test_a_saved_idf_spares_the_counting_pass(spark, monkeypatch):
+    docs = text_table(spark, [PERMISSION, "MIT License", None])
+    expected, idf = scan_licenses(docs), template_idf(docs)
+    monkeypatch.delattr("modelyard.llm.licenses.inverse_document_frequencies")
+    assert_same_rows(scan_licenses(docs, idf=idf), expected)
+
+
+def test_templates_too_large_for_a_plan_are_refused(spark):
+    with pytest.raises(ValueError, match="some at a time"):
+        scan_licenses(text_table(spark, []), templates=[Template("long", "word " * 100_001)])
