@@ -2,6 +2,9 @@
 
 Every stage takes all that the one before it kept. Between stages the documents are written as Parquet to the
 session's shared folder, so a lost executor never costs more than the current stage.
+
+Every stage reads texts of any length whole, ignores columns that documents do not have, whatever their names, and
+gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +39,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources within the same number of words. Repeats keep their id, and null is a source too."""
-    return mix_sources(docs).select(*DOCUMENT_COLUMNS)
+    """Even out the sources within the same number of words. Repeats keep their id, and null is a source too.
+
+    Rows come in the order of the mix, so that the sources are interleaved and a document's repeats lie a pass apart.
+    """
+    return mix_sources(docs.select(*DOCUMENT_COLUMNS)).orderBy("mix_order", "doc_id").select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +58,6 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     )
 
 
-# Stages ignore columns that documents do not have, read texts of any length whole, and give no rows for no rows.
 STAGES = [
     ("toxicity", remove_toxic),
     ("exact_dedup", remove_exact_copies),

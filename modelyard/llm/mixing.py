@@ -130,7 +130,8 @@ def mix_sources(
 
     Null is a source like any other. A null text, or a null or negative count, has no tokens. A source without
     tokens has weight 0 and passes once. Rows equal in key and text are taken or left together, and no rows give no
-    rows. A budget that ``max_epochs`` passes cannot fill raises ``ValueError``.
+    rows. Documents of one block tie in ``mix_order``. A very long text is counted whole, and taken whole or not at all.
+    A budget that ``max_epochs`` passes cannot fill raises ``ValueError``.
     """
     count = word_count(text) if tokens is None else F.greatest(F.col(tokens), F.lit(0)).cast("long")
     # Joins find structs equal even if they hold null.

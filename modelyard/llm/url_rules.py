@@ -104,7 +104,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     host and path. Every row is judged, repeated ones too, and no rows give no rows. A verdict other than ``allow``
     or ``block`` raises ``ValueError``.
 
-    Nothing is shuffled while the rules' measured size is within ``MAX_TRIE_RULE_BYTES``.
+    URLs may have any length. Nothing is shuffled while the rules' measured size is within ``MAX_TRIE_RULE_BYTES``.
     """
     plain = rules.select(ascii_lower(or_empty("host")).alias("host"), or_empty("path").alias("path"), "verdict")
     plain = plain.where("verdict IS NOT NULL").distinct()

@@ -8,6 +8,7 @@ from modelyard.llm.mixing import MixTarget, mix_sources, solve_exponent
 from modelyard.runtime import small_table
 from tests.helpers import assert_same_rows, stored_rows
 from tests.llm.corpora import assert_extras_survive, with_clashes
+from tests.llm.mix_by_hand import mix_by_hand
 
 COUNTED = "doc_id bigint, text string, source string, n bigint"
 
@@ -70,3 +71,10 @@ def test_sources_without_tokens_pass_once_and_extra_columns_stay(spark):
     mixed = mix_sources(with_clashes(docs, "epoch", "weight"), tokens="n")
     assert_same_rows(mixed.select("doc_id", "epoch", "weight"), [(1, 0, 0.0), (2, 0, 0.0), (3, 0, 1.0)])
     assert_extras_survive(mixed)
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+def test_the_query_takes_the_documents_that_drawing_by_hand_takes(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    expected = [(doc_id, epoch, order) for order, doc_id, epoch in mix_by_hand(stored_rows(data_dir, "documents"))]
+    assert_same_rows(queries.temperature_mix(spark, data_dir).select("doc_id", "epoch", "mix_order"), expected)

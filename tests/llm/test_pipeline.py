@@ -3,7 +3,9 @@ import pytest
 
 import corpus_pipeline
 from modelyard.runtime import materialize_columns
+from tests.helpers import stored_rows
 from tests.llm.corpora import LABELS, documents, insulting, prose, with_clashes, write_corpus
+from tests.llm.mix_by_hand import mix_by_hand
 
 
 def test_each_stage_acts_on_what_was_planted_for_it(spark, tmp_path):
@@ -42,9 +44,16 @@ def test_each_stage_takes_odd_rows_and_invents_none(spark, odd_dir, name, stage)
     assert set(rows) <= set(docs.select(shared).collect())
     # Five of the 19 rows repeat a text. Three more differ from another only in ASCII case or in white space.
     expected = {"toxicity": 19, "exact_dedup": 14, "simhash_near_dedup": 11, "sentencepiece": 19}
-    assert len(rows) == expected.get(name, len(rows)) > 0
+    assert len(rows) == (expected | {"source_mixing": len(mix_by_hand(stored_rows(odd_dir, "documents")))})[name]
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_no_rows_give_no_rows(spark, empty_dir, name, stage):
     assert stage(spark, spark.read.parquet(f"{empty_dir}/documents.parquet"), empty_dir).isEmpty()
+
+
+def test_the_mix_comes_in_its_order_and_repeats_lie_apart(spark, data_dir):
+    mixed = corpus_pipeline.mix(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir)
+    ids = [row.doc_id for row in mixed.collect()]
+    assert ids == [doc_id for _, doc_id, _ in sorted(mix_by_hand(stored_rows(data_dir, "documents")))]
+    assert sum(first == second for first, second in zip(ids, ids[1:])) < (len(ids) - len(set(ids))) / 10

@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from hypothesis import given
@@ -6,7 +7,7 @@ from hypothesis import strategies as st
 
 from modelyard.llm import queries, queries_sql, url_rules
 from modelyard.runtime import small_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, stored_rows
 from tests.llm.corpora import assert_extras_survive, run_sql, with_clashes
 
 HOSTS, PATHS = st.text("ab.", max_size=5), st.text("ab/", max_size=5)
@@ -66,3 +67,26 @@ def test_an_unknown_verdict_is_refused(spark, verdict, default):
     rules = small_table(spark, [("com", "/", verdict)], url_rules.RULE_SCHEMA)
     with pytest.raises(ValueError, match="maybe"):
         url_rules.judge_urls(small_table(spark, [], "url string"), rules, default=default)
+
+
+def judge_by_hand(url: str | None) -> tuple:
+    host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+    host = host.encode().lower().decode()
+    fitting = [
+        (domain + start, verdict)
+        for domain, start, verdict in queries.URL_RULES
+        if f".{host}".endswith(f".{domain}") and path.startswith(start)
+    ]
+    return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
+
+
+def test_the_query_equals_trying_every_rule(spark, any_dir):
+    expected = [(page["page_id"], *judge_by_hand(page["url"])) for page in stored_rows(any_dir, "pages")]
+    assert_same_rows(queries.url_verdicts(spark, any_dir), expected)
+
+
+def test_very_long_urls_are_judged_whole(spark):
+    urls = [f"http://{'a.' * 100_000}example.com/en/", f"http://x.net/fr/{'b/' * 100_000}?{'c' * 100_000}"]
+    pages = small_table(spark, zip(urls), "url string")
+    rules = small_table(spark, queries.URL_RULES, url_rules.RULE_SCHEMA)
+    assert_same_rows(url_rules.judge_urls(pages, rules), [(url, *judge_by_hand(url)) for url in urls])
