@@ -12,6 +12,8 @@ from modelyard.runtime import byte_setting, materialize, small_table
 ROWS_PER_SALT = 100_000
 # Only the most frequent keys are salted. Any other key holds less than 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
+# A key filter has so many words of 64 bits: 34 million bits, in rows that take 8 MB at most.
+FILTER_WORDS = 1 << 19
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -51,17 +53,12 @@ class LookupTable:
         [(self.row_count, size)] = self.table.agg(F.count("*"), F.sum(row_size)).collect()
         self.size_in_bytes = size or 0
 
-    @property
-    def is_small(self) -> bool:
-        """Whether the table is broadcast, so that joining it moves none of the other rows."""
-        return self.size_in_bytes <= broadcast_limit(self.table.sparkSession)
-
     def join(self, rows: DataFrame, how: str = "inner", costly: bool = False) -> DataFrame:
         """Join ``rows`` to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
         Rows that are ``costly`` to compute are stored if they must be counted first, and not computed twice.
         """
-        if self.is_small:
+        if self.size_in_bytes <= broadcast_limit(rows.sparkSession):
             return rows.join(F.broadcast(self.table), self.keys, how)
 
         key_hash = F.xxhash64(*self.keys)
@@ -89,3 +86,23 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a :class:`LookupTable` that is used only once."""
     return LookupTable(table, keys).join(rows, how, costly)
+
+
+class KeyFilter:
+    """A bitmap of the hashes of a table's keys, which lets wide rows that cannot match stay out of a shuffle.
+
+    Its size is fixed, so it may always be broadcast. The more keys it holds, the more strangers it takes for them.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        key_hash = F.xxhash64(*keys)
+        self.word = F.pmod(F.shiftright(key_hash, 6), FILTER_WORDS).alias("_word")
+        self.bit = F.pmod(key_hash, 64).cast("int")
+        mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), self.bit))
+        self.words = materialize(table.groupBy(self.word).agg(mask.alias("_mask")))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose keys may be in the table, and those whose keys certainly are not."""
+        marked = rows.select("*", self.word).join(F.broadcast(self.words), "_word", "left")
+        may_match = F.getbit(F.ifnull("_mask", F.lit(0)), self.bit) == 1
+        return marked.where(may_match).drop("_word", "_mask"), marked.where(~may_match).drop("_word", "_mask")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators.completions import CompletionService, attempt_call, prompt_key
-from modelyard.operators.joins import lookup
+from modelyard.operators.joins import KeyFilter, lookup
 from modelyard.runtime import materialize, scratch_path, task_count
 from modelyard.sources.stored_table import StoredTable, by_hash
 
@@ -101,15 +101,16 @@ class AnswerStore:
         has to repeat are made again and counted once.
         """
         key = prompt_key(system, user)
-        prompts = df.select(key.alias("prompt"), system.alias("system"), user.alias("user")).distinct()
-        for some in self._unanswered(prompts := materialize(prompts), policy.prompts_per_commit):
+        prompts = materialize(df.select(key.alias("prompt"), system.alias("system"), user.alias("user")).distinct())
+        for some in self._unanswered(prompts, policy.prompts_per_commit):
             # Stored before the table's shuffle, so that losing an executor then repeats no call.
             self.outcomes.append(materialize(_call_all(some, service, policy)).withColumn("run_no", F.lit(run_no)))
         known = self._known(prompts).withColumnRenamed("prompt", "_prompt")
         return lookup(df.withColumn("_prompt", key), known, ["_prompt"]).drop("_prompt")
 
     def _known(self, prompts: DataFrame) -> DataFrame:
-        own = self.outcomes.read(near=prompts).join(prompts.select("prompt"), "prompt", "left_semi")
+        """What is known of these prompts, and of a few others. The rest of the store is not shuffled."""
+        own, _ = KeyFilter(prompts, ["prompt"]).split(self.outcomes.read(near=prompts))
         last = F.max(F.struct("run_no", "completion", "error"))
         return own.groupBy("prompt").agg(
             last.completion.alias("completion"),

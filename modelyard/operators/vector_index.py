@@ -19,7 +19,7 @@ from modelyard.models.quantizer import CENTRES, CODE_BYTES, ProductQuantizer
 from modelyard.models.training import TrainingSet
 from modelyard.models.vector_cells import Cells, squared_distances
 from modelyard.operators import neighbours
-from modelyard.operators.joins import lookup
+from modelyard.operators.joins import KeyFilter, lookup
 from modelyard.operators.neighbours import NEIGHBOURS, best_per_query, nearest_by_brute_force, nearest_in_groups
 from modelyard.operators.ordering import top_per_group
 from modelyard.operators.sampling import sample_exact
@@ -151,7 +151,7 @@ class VectorIndex:
         codes = self.codes.where(f"cell IN ({', '.join(visited) or 'NULL'})").withColumnRenamed("code", "vector")
         shortlist = materialize(nearest_in_groups(visits, codes, "cell", listed, self.quantizer.decode))
 
-        wanted = self.vectors.join(shortlist.select("item_id").distinct(), "item_id", "left_semi")
+        wanted, _ = KeyFilter(shortlist, ["item_id"]).split(self.vectors)
         originals = lookup(shortlist, wanted.withColumnRenamed("vector", "original"), ["item_id"])
         gaps = F.zip_with("vector", "original", lambda own, other: F.pow(own.cast("double") - other, 2))
         measured = originals.join(asked, "query_id").withColumn("distance", F.sqrt(total(gaps)))

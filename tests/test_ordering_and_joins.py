@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelyard.operators import ordering, sampling
-from modelyard.operators.joins import LookupTable, lookup
+from modelyard.operators.joins import KeyFilter, LookupTable, lookup
 from modelyard.runtime import small_table
 from tests.helpers import physical_plan, rows_of
 
@@ -115,3 +115,13 @@ def test_every_epoch_is_its_own_permutation(spark):
     positions = np.array([position for _, _, position, _ in sorted(batches[0])]).reshape(3, 1000)
     assert (np.sort(positions) == np.arange(1000)).all()
     assert np.abs(np.corrcoef([*positions, np.arange(1000)]) - np.eye(4)).max() < 5 / np.sqrt(1000)
+
+
+@pytest.mark.parametrize(("words", "most_strangers"), [(1 << 19, 5), (4, 9000)])
+def test_a_key_filter_misses_no_key_however_full_it_is(spark, monkeypatch, words, most_strangers):
+    monkeypatch.setattr("modelyard.operators.joins.FILTER_WORDS", words)
+    rows = spark.range(10_000).selectExpr("nullif(id, 0) AS id")
+    parts = KeyFilter(rows.where("id IS NULL OR id < 1000"), ["id"]).split(rows)
+    suspects, others = ({row.id for row in part.collect()} for part in parts)
+    assert {None, *range(1, 1000)} <= suspects and len(suspects) <= 1000 + most_strangers
+    assert len(suspects) + len(others) == len(suspects | others) == 10_000
