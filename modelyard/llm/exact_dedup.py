@@ -1,7 +1,7 @@
 """Exact duplicates: group by a 128-bit content hash, and compare the bytes inside each group.
 
 Everything runs in Spark's own operators. Copies are merged before they are shuffled, so a text that fills a
-third of the table costs each task one row.
+third of the table costs each task one row. Marking counts the hashes first, and shuffles only texts that may repeat.
 """
 
 from collections.abc import Callable
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm.frames import ROW, or_empty, unwrap, wrap
-from modelyard.operators.joins import LookupTable, lookup
+from modelyard.operators.joins import KeyFilter, LookupTable, lookup
 from modelyard.operators.ordering import top_per_group
 
 Keep = Literal["smallest", "largest"]
@@ -27,9 +27,9 @@ def _hashed(docs: DataFrame, key: str, text: str, digest: Digest) -> DataFrame:
     return wrap(docs, id=F.col(key), body=or_empty(text).cast("binary")).withColumn("digest", digest(F.col("body")))
 
 
-def _equal_bodies(rows: DataFrame, keep: Keep) -> DataFrame:
+def _group_marks(rows: DataFrame, keep: Keep, *keys: str) -> DataFrame:
     choose = {"smallest": F.min, "largest": F.max}[keep]
-    return rows.groupBy("digest", "body").agg(choose("id").alias("keep_id"), F.count("*").alias("group_size"))
+    return rows.groupBy(*keys).agg(choose("id").alias("keep_id"), F.count("*").alias("group_size"))
 
 
 def mark_exact_copies(
@@ -42,16 +42,15 @@ def mark_exact_copies(
     that has no other. No rows give no rows.
     """
     rows = _hashed(docs, key, text, digest)
-    per_digest = _equal_bodies(rows, keep).groupBy("digest").agg(
-        F.count("*").alias("bodies"), F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
-    )
-    groups = LookupTable(per_digest, ["digest"], rows_per_key="group_size")
-    marked = groups.join(rows)
+    groups = LookupTable(_group_marks(rows, keep, "digest"), ["digest"], rows_per_key="group_size")
+    suspects, _ = KeyFilter(groups.table.where("group_size > 1"), ["digest"]).split(rows)
+    bodies = suspects.select("digest", "body").distinct().groupBy("digest").count()
+    collisions, marked = LookupTable(bodies.where("count > 1").select("digest"), ["digest"]), groups.join(rows)
     # The digest alone leads back to a row's group, except where the bytes have shown a collision.
-    if not groups.table.where("bodies > 1").isEmpty():
-        collided = marked.where("bodies > 1").drop("keep_id", "group_size")
-        separated = lookup(collided, _equal_bodies(collided, keep), ["digest", "body"])
-        marked = marked.where("bodies = 1").unionByName(separated)
+    if collisions.row_count:
+        collided = collisions.join(rows, "left_semi")
+        separated = lookup(collided, _group_marks(collided, keep, "digest", "body"), ["digest", "body"])
+        marked = collisions.join(marked, "left_anti").unionByName(separated)
     keep_id = F.col("keep_id")
     return unwrap(marked, keep_id=keep_id, group_size=F.col("group_size"), kept=keep_id.eqNullSafe(F.col("id")))
 

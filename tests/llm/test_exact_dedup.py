@@ -1,9 +1,12 @@
+import hashlib
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 from modelyard.llm import queries, queries_sql
 from modelyard.llm.exact_dedup import content_hash, drop_exact_copies, mark_exact_copies
-from tests.helpers import assert_same_rows, physical_plan
+from tests.helpers import assert_same_rows, physical_plan, stored_rows
 from tests.llm.corpora import assert_extras_survive, run_sql, text_table, with_clashes
 
 TEXTS = ["a", "b", "a", None, "", "A", "a ", "b", "a"]
@@ -36,3 +39,13 @@ def test_a_hot_text_is_salted_and_no_python_runs(spark, without_broadcasts):
 
 def test_dropping_keeps_extra_columns(spark):
     assert_extras_survive(drop_exact_copies(with_clashes(text_table(spark, TEXTS))))
+
+
+def test_the_query_equals_grouping_texts_in_a_dictionary(spark, any_dir):
+    copies, expected = defaultdict(list), []
+    for doc in stored_rows(any_dir, "documents"):
+        copies[doc["text"] or ""].append(doc["doc_id"])
+    for text, ids in copies.items():
+        last, digest = max(set(ids) - {None}, default=None), hashlib.sha256(text.encode()).hexdigest()
+        expected += [(doc_id, last, len(ids), doc_id == last, digest) for doc_id in ids]
+    assert_same_rows(queries.exact_duplicates(spark, any_dir), expected)
