@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.arrays import literal_array
 from modelyard.llm.components import Forest, connected_components
 from modelyard.llm.frames import ROW, map_texts, or_empty, runs, unwrap, wrap
-from modelyard.operators.joins import LookupTable
+from modelyard.operators.joins import KeyFilter, LookupTable
 from modelyard.operators.ordering import top_per_group
 from modelyard.runtime import materialize, task_count
 
@@ -225,9 +225,15 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """Exactly one row of each group of :func:`near_duplicate_groups`, unchanged: one with the group's smallest key."""
-    groups = _components(docs, key, text, shingle_words, max_distance)
-    firsts = groups.where("identity.id <=> component_id").groupBy("root").agg(F.min("identity").alias("identity"))
+    """Exactly one row of each group of :func:`near_duplicate_groups`, unchanged: one with the group's smallest key.
+
+    Rows that a key filter shows to be alone in their group pass without a shuffle.
+    """
+    members = materialize(_components(docs, key, text, shingle_words, max_distance))
+    first = F.min(F.when(F.col("identity.id").eqNullSafe(F.col("component_id")), F.col("identity")))
+    groups = materialize(members.groupBy("root").agg(first.alias("identity"), F.count("*").alias("size")))
+    in_company, _ = KeyFilter(groups.where("size > 1"), ["root"]).split(members)
+    suspects, alone = KeyFilter(in_company, ["identity"]).split(wrap(docs, identity=_identity(key, text)))
     other_columns = F.to_json(F.col(ROW).withField(text, F.lit("")))
-    once = top_per_group(wrap(docs, identity=_identity(key, text)), ["identity"], [other_columns], 1)
-    return unwrap(once.join(firsts, "identity", "left_semi"))
+    once = top_per_group(suspects, ["identity"], [other_columns], 1)
+    return unwrap(alone.select(ROW).union(once.join(groups, "identity", "left_semi").select(ROW)))
