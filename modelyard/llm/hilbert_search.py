@@ -169,6 +169,8 @@ def nearest_by_inner_product(
     key is null or their vector is null, empty, zero, or holds a null or non-finite value. Shorter vectors are padded
     with zeros. Repeated rows count once, and rows that share a key count with their best score. Other columns are
     ignored. Without queries or without vectors there are no rows.
+
+    One very long vector changes no score, but makes every row cost as much as itself, so filter out such strays first.
     """
     points, asked, wanted = _usable(vectors, key, vector), materialize(_usable(queries, key, vector)), k + skip_own_key
     widths = [table.agg(F.max(F.size("vector"))).first()[0] for table in (points, asked)]
