@@ -17,7 +17,7 @@ import json
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
-from itertools import starmap
+from itertools import accumulate, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -185,10 +185,20 @@ def _fold_totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("stretch").agg(without_each_fold("toxic"), without_each_fold("ordinary"))
 
 
-def _best_that_fit(candidates: DataFrame, merit: Column, room: int) -> list[bytes]:
-    """The best ``stretch`` values, best first, that fit into so many bytes."""
-    best = candidates.orderBy(merit.desc(), "stretch").limit(room // MIN_MATCH).select("stretch").toArrow()["stretch"]
-    return best.to_pylist()[: (pc.binary_length(best).to_numpy() + 1).cumsum().searchsorted(room, "right")]
+def _ranked(candidates: DataFrame, merit: Column, room: int) -> list[bytes]:
+    """The ``stretch`` values, best first, as far as they could ever fit into so many bytes."""
+    best = candidates.orderBy(merit.desc(), "stretch").limit(room // MIN_MATCH)
+    return best.select("stretch").toArrow()["stretch"].to_pylist()
+
+
+def _fitting(excerpts: Sequence[bytes], room: int) -> list[bytes]:
+    ends = accumulate(len(excerpt) + 1 for excerpt in excerpts)
+    return [excerpt for excerpt, end in zip(excerpts, ends) if end <= room]
+
+
+def _without_contained(excerpts: Sequence[bytes]) -> list[bytes]:
+    content = b"\n".join(excerpts)
+    return [excerpt for excerpt in excerpts if content.count(excerpt) == 1]
 
 
 def _toxic_excerpts(counts: DataFrame, fold: int, room: int) -> list[bytes]:
@@ -201,7 +211,7 @@ def _toxic_excerpts(counts: DataFrame, fold: int, room: int) -> list[bytes]:
 
     evidence = deviance(toxic, all_toxic) + deviance(ordinary, all_ordinary)
     telling = (toxic / all_toxic >= MIN_RATE_RATIO * ordinary / all_ordinary) & (evidence >= MIN_EVIDENCE)
-    return _best_that_fit(counts.where(telling), evidence, room)
+    return _fitting(_ranked(counts.where(telling), evidence, room), room)
 
 
 def _look_alikes(counts: DataFrame, toxic: Sequence[Sequence[bytes]]) -> DataFrame:
@@ -223,8 +233,8 @@ def _train(counts: DataFrame, room: int) -> list[Dictionaries]:
     """The dictionaries without each fold, and last those of the whole sample."""
     toxic = [_toxic_excerpts(counts, fold, room) for fold in range(FOLDS + 1)]
     parts = _look_alikes(counts, toxic)
-    ordinary = [_best_that_fit(parts.where(F.col("fold") == fold), F.col("count"), room) for fold in range(FOLDS + 1)]
-    return list(map(Dictionaries.of, toxic, ordinary))
+    ordinary = [_ranked(parts.where(F.col("fold") == fold), F.col("count"), room) for fold in range(FOLDS + 1)]
+    return [Dictionaries.of(own, _fitting(_without_contained(others), room)) for own, others in zip(toxic, ordinary)]
 
 
 def _histograms(*parts: tuple[DataFrame, Dictionaries]) -> tuple[np.ndarray, np.ndarray]:
