@@ -78,7 +78,8 @@ class LookupTable:
         hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
         scattered = salted(rows, F.coalesce(F.pmod(F.hash(*hashable), "_salts"), F.lit(0)))
         copied = salted(self.table, F.explode(indexes(F.coalesce("_salts", F.lit(1)))))
-        return scattered.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        # Spark goes by compressed sizes, and could still broadcast either side whole.
+        return scattered.join(copied.hint("shuffle_merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
 def lookup(

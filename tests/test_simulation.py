@@ -3,7 +3,7 @@
 from modelyard.plans import simulation
 from modelyard.plans.simulation_sql import AGENT_MESSAGES_SQL
 from modelyard.sources.releases import current_release
-from tests.helpers import assert_same_rows, raw_table, rows_of, sql_over, write_tables
+from tests.helpers import assert_same_rows, physical_plan, raw_table, rows_of, sql_over, write_tables
 
 
 def test_messages_equal_their_sql(spark, data_dir, sql):
@@ -33,3 +33,10 @@ def test_a_failed_call_is_a_silent_turn_and_equal_dialogues_are_continued_once(s
     contexts = current_release(spark, str(tmp_path)).read("contexts")
     assert rows_of(contexts) == [(conv_id, "\nuser: Hi\nZed: 2\nZed: 3\nAnn: 4") for conv_id in (1, 2)]
     assert calls.value == 4
+
+
+def test_contexts_that_measure_too_large_are_not_broadcast(spark, tmp_path):
+    openings = spark.range(300).selectExpr("id AS conv_id", "id || repeat('x', 50000) AS transcript")
+    openings.write.parquet(f"{tmp_path}/t")
+    continued = simulation.continue_dialogues(spark.read.parquet(f"{tmp_path}/t"), lambda *_: "yes", {"Ann": "Nod."}, 1)
+    assert "BroadcastHashJoin [opening" not in physical_plan(continued) and continued.count() == 300
