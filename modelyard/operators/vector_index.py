@@ -3,6 +3,8 @@
 A query visits its closest cells and is compared there with codes, not with vectors. Only the short list that comes out
 of this is joined to the original vectors, measured exactly and ranked. How many cells and how long a list it takes is
 measured once, when the index is built, against the true neighbours of some trial queries.
+
+When the lists of all queries together would outnumber the stored vectors, the originals go to the codes instead.
 """
 
 import math
@@ -13,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import total
 from modelyard.functions.matrices import to_matrix
 from modelyard.models.quantizer import CENTRES, CODE_BYTES, ProductQuantizer
 from modelyard.models.training import TrainingSet
 from modelyard.models.vector_cells import Cells, squared_distances
 from modelyard.operators import neighbours
-from modelyard.operators.joins import KeyFilter, lookup
-from modelyard.operators.neighbours import NEIGHBOURS, best_per_query, nearest_by_brute_force, nearest_in_groups
+from modelyard.operators.cell_search import QueryCrowds
+from modelyard.operators.joins import lookup
+from modelyard.operators.neighbours import NEIGHBOURS, best_per_query, nearest_by_brute_force
 from modelyard.operators.ordering import top_per_group
 from modelyard.operators.sampling import sample_exact
 from modelyard.runtime import materialize, small_table, task_count
@@ -144,18 +146,18 @@ class VectorIndex:
             return small_table(queries.sparkSession, [], FOUND_SCHEMA)
         listed = math.ceil(self.effort.shortlist * max(1, k / self.effort.k))
         probes = self.cells.closest("vector", self.effort.probes, min_members=listed)
-        asked = materialize(queries.select("query_id", "vector", probes.alias("cell")))
-        visits = asked.withColumn("cell", F.explode("cell"))
+        asked = QueryCrowds(queries.select("query_id", "vector", probes.alias("cells")))
         # The codes lie in the order of their cells, so a few queries read few of them.
-        visited = [str(cell) for (cell,) in visits.select("cell").distinct().collect()]
-        codes = self.codes.where(f"cell IN ({', '.join(visited) or 'NULL'})").withColumnRenamed("code", "vector")
-        shortlist = materialize(nearest_in_groups(visits, codes, "cell", listed, self.quantizer.decode))
-
-        wanted, _ = KeyFilter(shortlist, ["item_id"]).split(self.vectors)
-        originals = lookup(shortlist, wanted.withColumnRenamed("vector", "original"), ["item_id"])
-        gaps = F.zip_with("vector", "original", lambda own, other: F.pow(own.cast("double") - other, 2))
-        measured = originals.join(asked, "query_id").withColumn("distance", F.sqrt(total(gaps)))
-        return self._with_copies(best_per_query(measured.select("query_id", "item_id", "distance"), k), k)
+        visited = [str(cell) for (cell,) in asked.rows.select(F.explode("cells")).distinct().collect()]
+        codes = self.codes.where(f"cell IN ({', '.join(visited) or 'NULL'})")
+        if asked.size * listed > self.cells.members.sum():
+            items = materialize(codes.join(self.vectors.hint("shuffle_merge"), "item_id"))
+            measured = asked.search_codes(items, listed, k, self.quantizer.decode)
+        else:
+            compared = asked.search_cells(codes.withColumnRenamed("code", "vector"), listed, self.quantizer.decode)
+            shortlist = materialize(best_per_query(compared, listed).select("query_id", "item_id"))
+            measured = asked.search_listed(shortlist, self.vectors, k)
+        return self._with_copies(best_per_query(measured, k), k)
 
     def _with_copies(self, found: DataFrame, k: int) -> DataFrame:
         """Let the other ids of each item compete too. Only the ``k`` lowest can ever win."""
