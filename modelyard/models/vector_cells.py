@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from modelyard.functions.matrices import ROWS_PER_CALL, apply_to_vectors, score_vectors, to_matrix
 from modelyard.models.training import TrainingSet
@@ -83,6 +84,11 @@ class Cells:
 
         return _cell_lists(choose, vector)
 
+    def others(self, vector: str, radius: str) -> Column:
+        """The cells of :meth:`others_within`."""
+        packed = F.concat(F.col(vector).cast("array<double>"), F.array(radius))
+        return _cell_lists(lambda rows: self.others_within(rows[:, :-1], rows[:, -1]), packed)
+
     def others_within(self, vectors: np.ndarray, radii: np.ndarray) -> np.ndarray:
         """Per vector and cell: whether it is not the vector's own and may hold a point within its radius.
 
