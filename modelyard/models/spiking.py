@@ -71,13 +71,22 @@ class SpikingForecaster:
 
     def loss_and_gradient(self, windows: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean squared error, and its gradient with an arctangent's slope in place of the step's."""
-        inputs, targets = windows[:, :-1], windows[:, -1:]
-        currents, spikes, outputs = self._run(inputs)
-        slope = 2 * (outputs - targets) / len(inputs)
-        firing_slope = STEEPNESS / np.pi / (1 + (STEEPNESS * (currents - THRESHOLD)) ** 2)
-        current_slope = slope * self.network.layers[1][0].T * firing_slope
-        parts = (inputs.T @ current_slope, current_slope.sum(axis=0), spikes.T @ slope, slope.sum())
-        return float(np.mean((outputs - targets) ** 2)), np.concatenate(parts, axis=None)
+        (into_units, unit_bias), (readout, output_bias) = self.network.layers
+        inputs = np.ascontiguousarray(windows[:, :-1])
+        currents = inputs @ into_units
+        currents += unit_bias
+        spikes = (currents > THRESHOLD).astype(currents.dtype)
+        errors = spikes @ readout + output_bias - windows[:, -1:]
+        slope = 2 * errors / len(inputs)
+
+        # The currents become the slopes at them in place. Each unit's own factor comes after the sum over the windows.
+        currents -= THRESHOLD
+        currents *= currents
+        currents += STEEPNESS**-2
+        np.divide(slope, currents, out=currents)
+        factors = readout.T / (np.pi * STEEPNESS)
+        parts = (inputs.T @ currents * factors, currents.sum(axis=0) * factors, spikes.T @ slope, slope.sum())
+        return float(np.vdot(errors, errors)) / len(errors), np.concatenate(parts, axis=None)
 
     def __call__(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
         _, spikes, outputs = self._run(inputs)
