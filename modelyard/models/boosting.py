@@ -1,16 +1,20 @@
-"""A next-step forecaster of gradient-boosted regression trees, fitted and applied by MLlib."""
+"""A next-step forecaster of gradient-boosted regression trees, fitted by MLlib."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.matrices import MatrixModel, score_vectors, to_vectors
 from modelyard.functions.randomness import DEFAULT_SEED
-from modelyard.operators.timeseries import LagWindows
-from modelyard.runtime import shared_folder
+from modelyard.models.tree_tables import TreeTable
+from modelyard.operators.timeseries import LagWindows, unpack_windows
+from modelyard.runtime import scratch_path, shared_folder
 from modelyard.sources.releases import Release
 
 TREES = 20
@@ -22,18 +26,19 @@ MIN_LEAF_WINDOWS = 50
 RECENT_STEPS = 5
 
 
-def window_features(inputs: Column, length: int) -> Column:
-    """What the trees see of a window: the last value, the latest changes, and how it lies against its past.
+def window_features(inputs: np.ndarray) -> np.ndarray:
+    """What the trees see of each window: the last value, the latest changes, and how it lies against its past.
 
     That past is the mean of the last 4, 16, ... and all inputs, their least and their greatest, and how much
     the latest inputs moved.
     """
-    newest_first = [inputs[at] for at in reversed(range(length))]
-    last, changes = newest_first[0], [newer - older for newer, older in pairwise(newest_first[: RECENT_STEPS + 1])]
+    newest_first, length = inputs.T[::-1], inputs.shape[1]
+    last, recent = newest_first[0], newest_first[: RECENT_STEPS + 1]
+    changes = recent[:-1] - recent[1:]
     spans = [*(4**power for power in range(1, length.bit_length()) if 4**power < length), length]
-    levels = [*(sum(newest_first[:span]) / span for span in spans), F.array_min(inputs), F.array_max(inputs)]
-    movement = sum(map(F.abs, changes), F.lit(0.0))
-    return array_to_vector(F.array(last, *changes, *(last - level for level in levels), movement))
+    levels = [*(sum(newest_first[:span]) / span for span in spans), inputs.min(axis=1), inputs.max(axis=1)]
+    movement = sum(np.abs(changes), np.zeros(len(inputs)))
+    return np.column_stack([last, *changes, *(last - level for level in levels), movement])
 
 
 @dataclass(frozen=True)
@@ -52,19 +57,34 @@ class BoostedForecaster:
         cls, windows: LagWindows, trees: int = TREES, max_depth: int = MAX_DEPTH, step_size: float = STEP_SIZE
     ) -> "BoostedForecaster":
         """Fit by squared error to all training windows of all series. There must be at least one."""
-        inputs, length = F.col("inputs"), windows.length
-        change = (F.col("target") - inputs[length - 1]).alias("label")
-        training = windows.rows().where(F.col("split") == "train")
+        length = windows.length
+
+        def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run in (run for batch in batches for run in unpack_windows(batch["train"], length)):
+                features = to_vectors(window_features(run[:, :-1]))
+                yield pa.record_batch({"features": features, "label": run[:, -1] - run[:, -2]})
+
+        training = windows.runs().select("train").mapInArrow(examples, "features array<double>, label double")
         # MLlib cuts the lineage of its residuals there.
         shared_folder(training.sparkSession)
         shape = {"maxDepth": max_depth, "maxBins": BINS, "minInstancesPerNode": MIN_LEAF_WINDOWS}
         booster = GBTRegressor(lossType="squared", maxIter=trees, stepSize=step_size, seed=DEFAULT_SEED, **shape)
-        return cls(booster.fit(training.select(window_features(inputs, length).alias("features"), change)), length)
+        return cls(booster.fit(training.withColumn("features", array_to_vector(F.col("features")))), length)
+
+    def matrix_model(self, spark: SparkSession) -> MatrixModel:
+        """The scaled forecast for each row of a matrix of inputs, as a function that tasks can run."""
+        self.trees.save(path := scratch_path(spark, "boosted-trees"))
+        table, weights = TreeTable.load(spark, path, F.array("prediction")), self.trees.treeWeights
+
+        def forecast(inputs: np.ndarray) -> np.ndarray:
+            changes = table.leaf_values(window_features(inputs))
+            return inputs[:, -1] + sum(weight * change[:, 0] for weight, change in zip(weights, changes))
+
+        return forecast
 
     def with_output(self, rows: DataFrame, name: str = "output") -> DataFrame:
         """Add the scaled forecast for each row's ``inputs``."""
-        scored = self.trees.transform(rows.withColumn("features", window_features(F.col("inputs"), self.length)))
-        return scored.select(*rows.columns, (F.col("inputs")[self.length - 1] + F.col("prediction")).alias(name))
+        return rows.withColumn(name, score_vectors(self.matrix_model(rows.sparkSession), "inputs"))
 
     def save(self, release: Release) -> None:
         """Store the forecaster for :meth:`load`."""
