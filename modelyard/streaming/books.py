@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.text import or_empty
 from modelyard.models.encoders import TextEncoder, hashing_encoder
 from modelyard.plans.books import CHUNK_SCHEMA, PAGE_KEY, current_pages, index_pages
-from modelyard.runtime import cached
+from modelyard.runtime import cached, small_batches
 from modelyard.sources.stored_table import StoredTable, by_id_range
 from modelyard.sources.tables import SCHEMAS
 from modelyard.streaming.feeds import catch_up
@@ -36,5 +36,6 @@ def maintain_book_index(
             chunks.replace(changed, index_pages(whole_books, encoder))
         pages.merge(batch, PAGE_KEY, current_pages)
 
-    catch_up(extractions, state_dir, update)
+    with small_batches(spark):
+        catch_up(extractions, state_dir, update)
     return chunks.read()
